@@ -14,6 +14,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pyspark.sql.types import DateType, StructField, StructType
+
 from dwell.schemas import DEAD_LETTER, DEAD_LETTER_COLUMNS, RAW_COLUMNS, RAW_EVENT, SESSION
 
 
@@ -63,7 +65,7 @@ class EventStore:
         _ensure_table(spark, path, RAW_EVENT, ["event_date"])
 
     def appended(self) -> DataFrame:
-        schema = RAW_EVENT.add("event_date", "date")
+        schema = StructType(RAW_EVENT.fields + [StructField("event_date", DateType(), True)])
         return self.spark.read.schema(schema).parquet(self.path)
 
     def read(self) -> DataFrame:
