@@ -18,8 +18,14 @@ from dwell.functions.timeutil import local_date, local_day_start, local_hour_sta
 from dwell.operators.sessions import COMPLETED, KEY
 from dwell.schemas import DAILY_COLUMNS
 
-MINUTE = F.expr("INTERVAL 1 MINUTE")
-HOUR = F.expr("INTERVAL 1 HOUR")
+
+
+def _minute() -> Column:
+    return F.expr("INTERVAL 1 MINUTE")
+
+
+def _hour() -> Column:
+    return F.expr("INTERVAL 1 HOUR")
 
 
 def _last_instant() -> Column:
@@ -62,7 +68,7 @@ def _timed_rollup(sessions: DataFrame, bucket_of: callable, step: Column) -> Dat
 
 def usage_minute(sessions: DataFrame) -> DataFrame:
     """Usage, completed sessions and opens per key and UTC minute."""
-    return _timed_rollup(sessions, lambda ts: F.date_trunc("minute", ts), MINUTE)
+    return _timed_rollup(sessions, lambda ts: F.date_trunc("minute", ts), _minute())
 
 
 def usage_hourly(sessions: DataFrame, tz: str = "UTC") -> DataFrame:
@@ -71,7 +77,7 @@ def usage_hourly(sessions: DataFrame, tz: str = "UTC") -> DataFrame:
     ``bucket_start`` is the UTC instant at which the local hour begins, so a
     repeated daylight-saving hour gives two rows with the same ``local_hour``.
     """
-    out = _timed_rollup(sessions, lambda ts: local_hour_start(ts, tz), HOUR)
+    out = _timed_rollup(sessions, lambda ts: local_hour_start(ts, tz), _hour())
     return out.select(*KEY, "bucket_start", F.hour(local_ts(F.col("bucket_start"), tz)).alias("local_hour"),
                       "usage_us", "session_count", "open_count")
 
