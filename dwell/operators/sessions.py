@@ -44,9 +44,15 @@ def latest_instant(events: DataFrame) -> Column:
 
 
 def sessionize(events: DataFrame, as_of=None, debounce="5s", timeout="4h",
-               tiebreak: list[str] = DEFAULT_TIEBREAK, bucket=DEFAULT_BUCKET) -> DataFrame:
+               tiebreak: list[str] = DEFAULT_TIEBREAK, bucket=DEFAULT_BUCKET,
+               keep_extent: bool = False) -> DataFrame:
     """Sessions of ``events`` (columns ``event_id, occurred_at, event_type, device_id, app``
-    plus the ``tiebreak`` columns), one row per group, columns of the session table."""
+    plus the ``tiebreak`` columns), one row per group, columns of the session table.
+
+    ``keep_extent`` adds ``last_event_us`` (the group's last event) and
+    ``next_group_us`` (the key's next group start), which tell a stream when
+    a session can no longer change.
+    """
     as_of_col = instant(as_of) if as_of is not None else latest_instant(events)
     deb, tmo, width = micros(debounce), micros(timeout), micros(bucket)
 
@@ -104,6 +110,7 @@ def sessionize(events: DataFrame, as_of=None, debounce="5s", timeout="4h",
         F.max(F.when(F.col("_open"), F.col("_t"))).alias("_last_open_t"),
         F.count_if(F.col("_open")).alias("_opens"),
         F.max_by("_next_all", ordering).alias("_next_group_t"),
+        F.max("_t").alias("_last_t"),
     )
     as_of_us = F.unix_micros(as_of_col)
     status = (F.when(F.col("_opens") == 0, F.lit(UNMATCHED_CLOSE))
@@ -120,7 +127,10 @@ def sessionize(events: DataFrame, as_of=None, debounce="5s", timeout="4h",
         status.alias("status"),
         F.greatest(F.col("_opens") - 1, F.lit(0)).cast("int").alias("duplicate_opens"),
         F.to_date("_first.occurred_at").alias("session_date"),
+        F.col("_last_t").alias("last_event_us"), F.col("_next_group_t").alias("next_group_us"),
     )
+    if keep_extent:
+        return out.select(*SESSION_COLUMNS, "last_event_us", "next_group_us")
     return out.select(*SESSION_COLUMNS)
 
 
