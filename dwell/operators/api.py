@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from dwell.functions import contract as C
+from dwell.sources.tables import spread
 
 JSON_TIMESTAMP_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSS'Z'"
 
@@ -25,7 +26,7 @@ def admit(requests: DataFrame) -> DataFrame:
                .when(F.col("content_type").isNull() | (media != "application/json"), F.lit(415))
                .when(~F.col("_rec.valid"), F.lit(400))
                .otherwise(F.lit(202)))
-    out = requests.select("*", rec.alias("_rec")).withColumn("status", status)
+    out = spread(requests).select("*", rec.alias("_rec")).withColumn("status", status)
     return out.select("request_id", "received_at", "status",
                       *[F.col(f"_rec.{c}").alias(c) for c in C.EVENT_FIELD_NAMES])
 

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from dwell.functions import contract as C
 from dwell.schemas import RAW_COLUMNS
+from dwell.sources.tables import spread
 
 RECORD_ID = ["topic", "partition", "offset"]
 IDENTITY = ["event_id", "occurred_at"]
@@ -31,7 +32,7 @@ def check_records(envelopes: DataFrame, profile: str = "contract") -> DataFrame:
     ``"storage"`` applies the stored table's laxer rules.  Nothing is dropped.
     """
     rec = C.check_payload(_payload_text(), F.col("key"), profile)
-    out = envelopes.select("*", rec.alias("_rec"))
+    out = spread(envelopes).select("*", rec.alias("_rec"))
     return out.select(
         *envelopes.columns,
         "_rec.parsed", *[f"_rec.{c}" for c in C.EVENT_FIELD_NAMES], "_rec.violations", "_rec.valid",

@@ -22,7 +22,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from dwell.functions.ordering import DEFAULT_TIEBREAK, order_struct, sort_columns
+from dwell.config import checkpoint_root
+from dwell.functions.ordering import DEFAULT_TIEBREAK, sort_columns
 from dwell.functions.timeutil import instant, micros
 from dwell.schemas import SESSION_COLUMNS
 
@@ -61,7 +62,8 @@ def sessionize(events: DataFrame, as_of=None, debounce="5s", timeout="4h",
                 .select(*KEY, "event_id", "occurred_at", "event_type",
                         *[c for c in tiebreak if c != "event_id"])
                 .withColumn("_t", t_us)
-                .withColumn("_b", F.floor(t_us / F.lit(width)))
+                # Never null, so both uses of this frame plan (and share) one exchange.
+                .withColumn("_b", F.coalesce(F.floor(t_us / F.lit(width)), F.lit(0)))
                 .withColumn("_open", F.col("event_type") == "OPEN"))
 
     # Pass 1, inside each (key, bucket): neighbours, and group starts of every
@@ -73,23 +75,30 @@ def sessionize(events: DataFrame, as_of=None, debounce="5s", timeout="4h",
     ev = (ev.withColumn("_prev_t", F.lag("_t").over(w))
             .withColumn("_prev_open", F.lag("_open").over(w))
             .withColumn("_next_t", F.lead("_t").over(w))
+            .withColumn("_next_open", F.lead("_open").over(w))
             .withColumn("_inner", inner_start)
             .withColumn("_local", F.sum("_inner").over(
                 w.rowsBetween(Window.unboundedPreceding, Window.currentRow))))
+    # The event pass feeds the carry table and the group totals: materialise it
+    # once (reliably, in the shared checkpoint folder) instead of recomputing
+    # the scan, shuffle and sort for each consumer.
+    checkpoint_root(events.sparkSession)
+    ev = ev.checkpoint(eager=True)
 
     # Carry table, one row per (key, bucket): the bucket's edge events, the
-    # group-start flag of its first event, and the starts before it.
-    ordering = order_struct(tiebreak)
+    # group-start flag of its first event, and the starts before it.  Only
+    # fixed-width aggregates, so it is a hash aggregation with partial sums.
     edges = ev.groupBy(*KEY, "_b").agg(
         F.min("_t").alias("_first_t"),
-        F.min_by("_open", ordering).alias("_first_open"),
+        F.max(F.when(F.col("_prev_t").isNull(), F.col("_open"))).alias("_first_open"),
         F.max("_t").alias("_last_t"),
-        F.max_by("_open", ordering).alias("_last_open"),
+        F.max(F.when(F.col("_next_t").isNull(), F.col("_open"))).alias("_last_open"),
         F.sum("_inner").alias("_inner_starts"))
     wb = Window.partitionBy(*KEY).orderBy("_b")
     edges = (edges.withColumn("_before_t", F.lag("_last_t").over(wb))
                   .withColumn("_before_open", F.lag("_last_open").over(wb))
-                  .withColumn("_after_t", F.lead("_first_t").over(wb)))
+                  .withColumn("_after_t", F.lead("_first_t").over(wb))
+                  .withColumn("_after_open", F.lead("_first_open").over(wb)))
     edges = edges.withColumn("_first_start", _starts_group(
         F.col("_first_t"), F.col("_first_open"), F.col("_before_t"), F.col("_before_open"),
         deb, tmo).cast("int"))
@@ -97,21 +106,30 @@ def sessionize(events: DataFrame, as_of=None, debounce="5s", timeout="4h",
         F.col("_first_start") + F.col("_inner_starts")).over(
         wb.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)))
 
-    ev = ev.join(edges.select(*KEY, "_b", "_after_t", "_first_start", "_starts_before"),
+    ev = ev.join(edges.select(*KEY, "_b", "_after_t", "_after_open", "_first_start", "_starts_before"),
                  [*KEY, "_b"])
-    ev = (ev.withColumn("_group", F.col("_starts_before") + F.col("_first_start") + F.col("_local"))
-            .withColumn("_next_all", F.coalesce("_next_t", "_after_t")))
+    is_first = F.col("_prev_t").isNull()
+    next_t = F.coalesce("_next_t", "_after_t")
+    next_open = F.when(F.col("_next_t").isNull(), F.col("_after_open")).otherwise(F.col("_next_open"))
+    # The next event starts a group after this one (or there is none): this ends a group.
+    ends = next_t.isNull() | _starts_group(next_t, next_open, F.col("_t"), F.col("_open"), deb, tmo)
+    ev = ev.select("*",
+                   (F.col("_starts_before") + F.col("_first_start") + F.col("_local")).alias("_group"),
+                   F.when(is_first, F.col("_first_start") == 1).otherwise(F.col("_inner") == 1).alias("_start"),
+                   F.when(ends, next_t).alias("_next_group_at"))
 
-    first_ev = F.min_by(F.struct(F.col("event_id"), F.col("occurred_at")), ordering)
     groups = ev.groupBy(*KEY, "_group").agg(
-        first_ev.alias("_first"),
+        F.min("occurred_at").alias("_first_at"),
         F.min(F.when(F.col("_open"), F.col("occurred_at"))).alias("started_at"),
         F.max(F.when(~F.col("_open"), F.col("occurred_at"))).alias("ended_at"),
         F.max(F.when(F.col("_open"), F.col("_t"))).alias("_last_open_t"),
         F.count_if(F.col("_open")).alias("_opens"),
-        F.max_by("_next_all", ordering).alias("_next_group_t"),
+        F.max("_next_group_at").alias("_next_group_t"),
         F.max("_t").alias("_last_t"),
     )
+    # The session id is the id of the group's first event.
+    firsts = ev.filter("_start").select(*KEY, "_group", F.col("event_id").alias("_sid"))
+    groups = groups.join(firsts, [*KEY, "_group"])
     as_of_us = F.unix_micros(as_of_col)
     status = (F.when(F.col("_opens") == 0, F.lit(UNMATCHED_CLOSE))
                .when(F.col("ended_at").isNotNull(), F.lit(COMPLETED))
@@ -119,14 +137,14 @@ def sessionize(events: DataFrame, as_of=None, debounce="5s", timeout="4h",
                .when(as_of_us - F.col("_last_open_t") > F.lit(tmo), F.lit(ABANDONED))
                .otherwise(F.lit(ACTIVE)))
     out = groups.select(
-        F.col("_first.event_id").alias("session_id"),
-        F.col("_first.occurred_at").alias("first_event_at"),
+        F.col("_sid").alias("session_id"),
+        F.col("_first_at").alias("first_event_at"),
         *KEY, "started_at", "ended_at",
         F.when(F.col("_opens") > 0, F.unix_micros("ended_at") - F.unix_micros("started_at"))
          .alias("duration_us"),
         status.alias("status"),
         F.greatest(F.col("_opens") - 1, F.lit(0)).cast("int").alias("duplicate_opens"),
-        F.to_date("_first.occurred_at").alias("session_date"),
+        F.to_date("_first_at").alias("session_date"),
         F.col("_last_t").alias("last_event_us"), F.col("_next_group_t").alias("next_group_us"),
     )
     if keep_extent:

@@ -76,7 +76,9 @@ def usage_hourly_berlin(spark: SparkSession, data_dir: str) -> DataFrame:
 def usage_daily(spark: SparkSession, data_dir: str, tz: str = "UTC") -> DataFrame:
     """Daily rollup; stores the minute, hourly and daily tables and returns the daily one."""
     root = new_run_dir(spark, "rollups")
-    paths = write_rollups(stored_sessions(spark, data_dir), root, tz=tz)
+    # Sessions feed three tables: compute them once.
+    sessions = stored_sessions(spark, data_dir).checkpoint(eager=True)
+    paths = write_rollups(sessions, root, tz=tz)
     return spark.read.parquet(paths["usage_daily"]).select(*DAILY_COLUMNS)
 
 
