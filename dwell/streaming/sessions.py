@@ -59,13 +59,15 @@ class SessionStream:
         return self.spark.read.schema(SESSION).parquet(self.sessions_path)
 
     def _open_keys(self, batch_id: int) -> DataFrame | None:
+        """Keys with unfinished sessions after the latest batch before ``batch_id``, with
+        ``resume_us``: the first event of their earliest unfinished session."""
         if not table_exists(self.spark, self.open_path):
             return None
         opened = self.spark.read.parquet(self.open_path)
         latest = opened.filter(F.col("batch_id") < batch_id).agg(F.max("batch_id")).first()[0]
         if latest is None:
             return None
-        return opened.filter(F.col("batch_id") == latest).select(*KEY)
+        return opened.filter(F.col("batch_id") == latest).select(*KEY, "resume_us")
 
     # -- one micro-batch ------------------------------------------------------
     def _final(self, sessions: DataFrame, watermark_us: int | None) -> DataFrame:
@@ -77,17 +79,35 @@ class SessionStream:
         abandoned = (F.col("status") == ABANDONED) & (F.col("last_event_us") + F.lit(self.timeout_us) < wm)
         return sessions.filter(ended | superseded | abandoned)
 
-    def _emit(self, keys: DataFrame, as_of_us: int, watermark_us: int | None, batch_id: int) -> None:
-        stored = self.events.read().join(keys, KEY, "left_semi")
+    def _emit(self, bounds: DataFrame, as_of_us: int, watermark_us: int | None, batch_id: int) -> None:
+        """Sessionize each key of ``bounds`` from its ``resume_us`` on and emit what is final.
+
+        Sessions starting before a key's resume point are final and emitted
+        already; events within ``timeout + debounce`` before it are read as
+        context, since an older event cannot join a session starting there.
+        """
+        margin = self.timeout_us + micros(self.debounce)
+        bounds = bounds.groupBy(*KEY).agg(F.min("resume_us").alias("resume_us")).checkpoint(eager=True)
+        low = bounds.agg(F.min("resume_us")).first()[0]
+        if low is None:
+            return
+        first_date = F.to_date(F.timestamp_micros(F.lit(low - margin)))
+        stored = (self.events.read().filter(F.col("event_date") >= first_date)
+                      .join(bounds, KEY)
+                      .filter(F.unix_micros("occurred_at") >= F.col("resume_us") - F.lit(margin)))
         sessions = sessionize(stored, as_of=F.timestamp_micros(F.lit(as_of_us)), debounce=self.debounce,
-                              timeout=self.timeout, keep_extent=True).checkpoint(eager=True)
+                              timeout=self.timeout, keep_extent=True)
+        sessions = (sessions.join(bounds, KEY)
+                            .filter(F.unix_micros("first_event_at") >= F.col("resume_us"))
+                            .drop("resume_us").checkpoint(eager=True))
         final = self._final(sessions, watermark_us)
         new = final.select(*SESSION_COLUMNS).join(self.emitted().select("session_id", "first_event_at"),
                                                   ["session_id", "first_event_at"], "left_anti")
         new.write.mode("append").parquet(self.sessions_path)
         unfinished = sessions.join(final.select("session_id", "first_event_at"),
                                    ["session_id", "first_event_at"], "left_anti")
-        (unfinished.select(*KEY).distinct().withColumn("batch_id", F.lit(batch_id))
+        (unfinished.groupBy(*KEY).agg(F.min(F.unix_micros("first_event_at")).alias("resume_us"))
+                   .withColumn("batch_id", F.lit(batch_id))
                    .write.mode("overwrite").parquet(os.path.join(self.open_path, f"batch_id={batch_id}")))
 
     def handle(self, batch: DataFrame, batch_id: int) -> None:
@@ -101,11 +121,11 @@ class SessionStream:
         new_max = max(x for x in (prev_max, batch_max) if x is not None) if (prev_max or batch_max) else None
         if new_max is None:
             return
-        keys = rows.select(*KEY).distinct()
+        bounds = rows.groupBy(*KEY).agg(F.min(F.unix_micros("occurred_at")).alias("resume_us"))
         still_open = self._open_keys(batch_id)
         if still_open is not None:
-            keys = keys.unionByName(still_open).distinct()
-        self._emit(keys, new_max, new_max - self.lateness_us, batch_id)
+            bounds = bounds.unionByName(still_open)
+        self._emit(bounds, new_max, new_max - self.lateness_us, batch_id)
         if self._progress().filter(F.col("batch_id") == batch_id).isEmpty():
             self.spark.createDataFrame([(batch_id, new_max)], PROGRESS).write.mode("append").parquet(self.progress_path)
 
