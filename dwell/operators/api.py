@@ -9,7 +9,7 @@ order.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from dwell.functions import contract as C
@@ -56,14 +56,19 @@ def publish_records(accepted: DataFrame) -> DataFrame:
 def to_log_layout(records: DataFrame, topic: str, partitions: int) -> DataFrame:
     """Place records on ``partitions`` by device, offsets in arrival order within each.
 
-    The partition is a hash of the key (a device never spans two); offsets
-    come from a running count per partition, so ordering work is per
-    partition, never global.
+    The partition is a hash of the key (a device never spans two).  Offsets
+    are positions in (received_at, request_id) order, found in two levels:
+    row numbers inside (partition, hour) plus the counts of earlier hours from
+    a small per-(partition, hour) table, so no partition is ordered whole in
+    one task.
     """
-    from pyspark.sql import Window
     part = F.pmod(F.xxhash64("key"), F.lit(partitions)).cast("int")
-    placed = records.withColumn("partition", part)
-    w = Window.partitionBy("partition").orderBy("received_at", "request_id")
-    return placed.select("key", "value", F.lit(topic).alias("topic"), "partition",
-                         (F.row_number().over(w) - 1).cast("long").alias("offset"),
+    placed = records.withColumn("partition", part).withColumn("_h", F.date_trunc("hour", "received_at"))
+    counts = placed.groupBy("partition", "_h").agg(F.count(F.lit(1)).alias("_n"))
+    counts = counts.withColumn("_before", F.coalesce(F.sum("_n").over(
+        Window.partitionBy("partition").orderBy("_h").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)))
+    w = Window.partitionBy("partition", "_h").orderBy("received_at", "request_id")
+    ranked = placed.join(counts.select("partition", "_h", "_before"), ["partition", "_h"])
+    return ranked.select("key", "value", F.lit(topic).alias("topic"), "partition",
+                         (F.col("_before") + F.row_number().over(w) - 1).cast("long").alias("offset"),
                          F.col("received_at").alias("timestamp"), "request_id")

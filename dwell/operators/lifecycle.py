@@ -43,14 +43,14 @@ def first_event_id(raw: DataFrame) -> DataFrame:
 def recent_events(raw: DataFrame, n: int = 20) -> DataFrame:
     """Each device's ``n`` newest events, rank 1 the newest.
 
-    A top-n per device: ranked inside (device, UTC day) first, keeping at
-    most ``n`` per day, then ranked again per device over that short list, so
-    a busy device is never sorted whole in one task.
+    A top-n per device: ranked inside (device, UTC hour) first, keeping at
+    most ``n`` per hour, then ranked again per device over that short list,
+    so a busy device is never sorted whole in one task.
     """
     order = [F.col("occurred_at").desc(), F.col("received_at").desc(), F.col("event_id").desc()]
-    day = F.to_date("occurred_at")
-    pre = (raw.withColumn("_day", day)
-              .withColumn("_r", F.row_number().over(Window.partitionBy("device_id", "_day").orderBy(*order)))
+    hour = F.date_trunc("hour", "occurred_at")
+    pre = (raw.withColumn("_hour", hour)
+              .withColumn("_r", F.row_number().over(Window.partitionBy("device_id", "_hour").orderBy(*order)))
               .filter(F.col("_r") <= n))
     ranked = pre.withColumn("rank", F.row_number().over(Window.partitionBy("device_id").orderBy(*order)))
     return ranked.filter(F.col("rank") <= n).select(

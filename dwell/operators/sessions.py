@@ -179,30 +179,32 @@ def sessions_between(sessions: DataFrame, start, end) -> DataFrame:
     return sessions.filter(hit)
 
 
-def late_events(raw: DataFrame, lateness="1h") -> DataFrame:
+def late_events(raw: DataFrame, lateness="1h", offsets_per_bucket: int = 100_000) -> DataFrame:
     """Stored events received long after they occurred, or out of order for their device.
 
     Out of order: within a device, in log order (partition, offset), an event
-    occurring before the latest one seen earlier.  The running maximum is a
-    two-level scan per (device, partition), so one busy device does not land
-    in one task; rows without a log position are never out of order.
+    occurring before the latest one seen earlier.  One device's records share
+    a log partition, so the running maximum is two-level: windows per
+    (device, partition, offset bucket), plus a small table carrying each
+    bucket's maximum to the buckets after it.  Rows without a log position
+    are never out of order.
     """
     lat = micros(lateness)
     delay = F.unix_micros("received_at") - F.unix_micros("occurred_at")
     base = raw.select("event_id", "occurred_at", "device_id", "kafka_partition", "kafka_offset",
                       delay.alias("delay_us"))
-    positioned = base.filter(F.col("kafka_partition").isNotNull() & F.col("kafka_offset").isNotNull())
-    # Earlier rows: smaller partition, or same partition and smaller offset.
-    w_part = Window.partitionBy("device_id", "kafka_partition").orderBy("kafka_offset")
-    running = positioned.withColumn("_prior_in_part", F.max("occurred_at").over(
-        w_part.rowsBetween(Window.unboundedPreceding, -1)))
-    part_max = positioned.groupBy("device_id", "kafka_partition").agg(F.max("occurred_at").alias("_pmax"))
-    w_dev = Window.partitionBy("device_id").orderBy("kafka_partition")
-    part_max = part_max.withColumn("_prior_parts", F.max("_pmax").over(
+    positioned = (base.filter(F.col("kafka_partition").isNotNull() & F.col("kafka_offset").isNotNull())
+                      .withColumn("_ob", F.floor(F.col("kafka_offset") / F.lit(offsets_per_bucket))))
+    cell = ["device_id", "kafka_partition", "_ob"]
+    w_cell = Window.partitionBy(*cell).orderBy("kafka_offset")
+    running = positioned.withColumn("_prior_in_cell", F.max("occurred_at").over(
+        w_cell.rowsBetween(Window.unboundedPreceding, -1)))
+    cells = positioned.groupBy(*cell).agg(F.max("occurred_at").alias("_cmax"))
+    w_dev = Window.partitionBy("device_id").orderBy("kafka_partition", "_ob")
+    cells = cells.withColumn("_prior_cells", F.max("_cmax").over(
         w_dev.rowsBetween(Window.unboundedPreceding, -1)))
-    running = running.join(part_max.select("device_id", "kafka_partition", "_prior_parts"),
-                           ["device_id", "kafka_partition"])
-    prior = F.greatest("_prior_in_part", "_prior_parts")
+    running = running.join(cells.select(*cell, "_prior_cells"), cell)
+    prior = F.greatest("_prior_in_cell", "_prior_cells")
     ooo = running.select("event_id", "occurred_at",
                          F.coalesce(F.col("occurred_at") < prior, F.lit(False)).alias("out_of_order"))
     out = base.join(ooo, ["event_id", "occurred_at"], "left")
