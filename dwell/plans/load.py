@@ -54,8 +54,12 @@ def load_log(envelopes: DataFrame, store: EventStore, dead: DeadLetterStore,
     checked = ingest.check_records(envelopes, profile)
     letters = dead_letter_rows(checked, dead, known_dead, clock)
     with_retries(lambda: dead.append(letters), attempts)
-    added = ingest.to_raw_rows(ingest.new_events(ingest.first_records(checked), store.identities()),
-                               clock)
+    # First arrivals are materialised once; their time range then bounds the
+    # stored identities the anti-join has to read.
+    firsts = ingest.first_records(checked).checkpoint(eager=True)
+    span = firsts.agg(F.min(F.unix_micros("occurred_at")), F.max(F.unix_micros("occurred_at"))).first()
+    stored = store.identities() if span[0] is None else store.identities_between(span[0], span[1])
+    added = ingest.to_raw_rows(ingest.new_events(firsts, stored), clock)
     # Materialise before appending to the table the anti-join read.
     added = added.checkpoint(eager=True)
     with_retries(lambda: store.append(added), attempts)

@@ -79,6 +79,24 @@ class EventStore:
     def identities(self) -> DataFrame:
         return self.read().select("event_id", "occurred_at", "event_date")
 
+    def identities_between(self, first_us: int, last_us: int) -> DataFrame:
+        """Stored identities with ``occurred_at`` in [first_us, last_us].
+
+        The bound prunes whole date partitions of the appended table and
+        reaches base-table scans as a pushed filter (row-group skipping).
+        """
+        lo = F.to_date(F.timestamp_micros(F.lit(first_us)))
+        hi = F.to_date(F.timestamp_micros(F.lit(last_us)))
+        in_range = (F.col("occurred_at") >= F.timestamp_micros(F.lit(first_us))) & \
+            (F.col("occurred_at") <= F.timestamp_micros(F.lit(last_us)))
+        frames = [b.select("event_id", "occurred_at").filter(in_range) for b in self.base]
+        frames.append(self.appended().filter((F.col("event_date") >= lo) & (F.col("event_date") <= hi))
+                          .select("event_id", "occurred_at").filter(in_range))
+        out = frames[0]
+        for f in frames[1:]:
+            out = out.unionByName(f)
+        return out
+
     def append(self, rows: DataFrame) -> None:
         write_partitioned(with_event_date(rows.select(*RAW_COLUMNS)), self.path, "event_date",
                           ["device_id", "occurred_at"])
