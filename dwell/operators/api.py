@@ -24,11 +24,11 @@ def admit(requests: DataFrame) -> DataFrame:
     media = F.lower(F.trim(F.split(F.col("content_type"), ";").getItem(0)))
     status = (F.when(~F.col("token_ok"), F.lit(401))
                .when(F.col("content_type").isNull() | (media != "application/json"), F.lit(415))
-               .when(~F.col("_rec.valid"), F.lit(400))
+               .when(~F.col("valid"), F.lit(400))
                .otherwise(F.lit(202)))
-    out = spread(requests).select("*", rec.alias("_rec")).withColumn("status", status)
-    return out.select("request_id", "received_at", "status",
-                      *[F.col(f"_rec.{c}").alias(c) for c in C.EVENT_FIELD_NAMES])
+    # Checked once per request, after the spread (see ``check_records``).
+    out = spread(requests).select(*requests.columns, F.inline(F.array(rec))).withColumn("status", status)
+    return out.select("request_id", "received_at", "status", *C.EVENT_FIELD_NAMES)
 
 
 def admit_api_requests(requests: DataFrame) -> DataFrame:

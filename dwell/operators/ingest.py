@@ -32,13 +32,12 @@ def check_records(envelopes: DataFrame, profile: str = "contract") -> DataFrame:
     ``"storage"`` applies the stored table's laxer rules.  Nothing is dropped.
     """
     rec = C.check_payload(_payload_text(), F.col("key"), profile)
-    out = spread(envelopes).select("*", rec.alias("_rec"))
-    return out.select(
-        *envelopes.columns,
-        "_rec.parsed", *[f"_rec.{c}" for c in C.EVENT_FIELD_NAMES], "_rec.violations", "_rec.valid",
-        F.get(F.col("_rec.violations"), 0).alias("reason"),
-        "_rec.key_mismatch",
-    )
+    # The check's fields come out of a generator: evaluated once per row after
+    # the spread, and filters on them stay above it instead of being pushed
+    # (with the whole check copied in) down to the scan.
+    out = spread(envelopes).select(*envelopes.columns, F.inline(F.array(rec)))
+    return out.select(*envelopes.columns, "parsed", *C.EVENT_FIELD_NAMES, "violations", "valid",
+                      F.get(F.col("violations"), 0).alias("reason"), "key_mismatch")
 
 
 def decode_events(envelopes: DataFrame) -> DataFrame:
