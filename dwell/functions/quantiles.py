@@ -14,6 +14,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from dwell.config import checkpoint_root
+
 _SUB = 16  # buckets per doubling of magnitude
 
 
@@ -25,9 +27,12 @@ def _log_bucket(v: Column) -> Column:
 def exact_quantiles(df: DataFrame, group: list[str], value: str,
                     probs: dict[str, float]) -> DataFrame:
     """One row per group: ``n`` and, per name in ``probs``, the interpolated quantile."""
+    checkpoint_root(df.sparkSession)
+    # Distinct values with their counts feed both levels: materialise them once.
     counts = (df.filter(F.col(value).isNotNull())
                 .groupBy(*group, value).agg(F.count(F.lit(1)).alias("_c"))
-                .withColumn("_b", _log_bucket(F.col(value))))
+                .withColumn("_b", _log_bucket(F.col(value)))
+                .checkpoint(eager=True))
     buckets = counts.groupBy(*group, "_b").agg(F.sum("_c").alias("_bc"))
     wg = Window.partitionBy(*group).orderBy("_b")
     buckets = (buckets.withColumn("_before", F.coalesce(F.sum("_bc").over(

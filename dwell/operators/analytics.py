@@ -60,7 +60,7 @@ def open_counts(events: DataFrame, daily: DataFrame) -> DataFrame:
 
 def session_length_stats(sessions: DataFrame) -> DataFrame:
     """Count, mean, exact median and maximum of completed durations per key."""
-    done = sessions.filter(F.col("status") == COMPLETED)
+    done = sessions.filter(F.col("status") == COMPLETED).select(*KEY, "duration_us").checkpoint(eager=True)
     basic = done.groupBy(*KEY).agg(F.count(F.lit(1)).alias("sessions"),
                                    F.avg("duration_us").alias("mean_us"),
                                    F.max("duration_us").alias("max_us"))

@@ -135,7 +135,7 @@ def predict_busy_hours(dense_hourly: DataFrame, k: int = 3) -> DataFrame:
 def abnormal_sessions(sessions: DataFrame, threshold: float = 3.5) -> DataFrame:
     """Completed sessions whose duration is an outlier by median absolute deviation."""
     done = sessions.filter(F.col("status") == COMPLETED).select(
-        "session_id", "first_event_at", *KEY, "duration_us")
+        "session_id", "first_event_at", *KEY, "duration_us").checkpoint(eager=True)
     med = exact_quantiles(done, KEY, "duration_us", {"_med": 0.5}).select(*KEY, "_med")
     dev = done.join(med, KEY).withColumn("_abs", F.abs(F.col("duration_us") - F.col("_med")))
     mad = exact_quantiles(dev, KEY, "_abs", {"_mad": 0.5}).select(*KEY, "_mad")

@@ -140,9 +140,7 @@ nights AS (
 
 def _q(cte: str, body: str) -> str:
     """``WITH <cte> <body>``; a body starting with ',' adds more CTEs first."""
-    body = body.strip()
-    sep = "\n" if body.startswith(",") else "\n"
-    return "WITH " + cte.strip() + sep + body
+    return "WITH " + cte.strip() + "\n" + body.strip()
 
 
 SESSIONIZE_SQL = _q(SESSIONS_CTE, f"SELECT {SESSION_COLUMNS} FROM sessions")

@@ -9,11 +9,8 @@ each date, so device and time filters skip row groups.
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-
 from pyspark.sql.types import DateType, StructField, StructType
 
 from dwell.schemas import DEAD_LETTER, DEAD_LETTER_COLUMNS, RAW_COLUMNS, RAW_EVENT, SESSION
@@ -120,6 +117,3 @@ class DeadLetterStore:
 def read_sessions(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(SESSION).parquet(path)
 
-
-def join_path(*parts: str) -> str:
-    return os.path.join(*parts)

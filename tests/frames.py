@@ -66,14 +66,6 @@ def _norm(v):
     return v
 
 
-def rows_of(df: pd.DataFrame, columns: list[str]) -> list[tuple]:
-    out = []
-    for rec in df[columns].itertuples(index=False, name=None):
-        out.append(tuple(_norm(None if (not isinstance(x, (list, tuple, bytes, bytearray)) and pd.isna(x)) else x)
-                         for x in rec))
-    return sorted(out, key=lambda r: tuple((x is None, str(x)) for x in r))
-
-
 def spark_rows(sdf, columns: list[str]) -> list[tuple]:
     recs = [tuple(_norm(getattr(r, c)) for c in columns) for r in sdf.select(*columns).collect()]
     return sorted(recs, key=lambda r: tuple((x is None, str(x)) for x in r))
