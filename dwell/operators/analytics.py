@@ -274,3 +274,33 @@ def latest_session(sessions: DataFrame) -> DataFrame:
         F.struct("session_id", "started_at", "ended_at", "duration_us"),
         F.struct("ended_at", "started_at", "session_id")).alias("_s"))
     return best.select(*KEY, "_s.session_id", "_s.started_at", "_s.ended_at", "_s.duration_us")
+
+
+def usage_weekly(daily: DataFrame) -> DataFrame:
+    """ISO-week totals per key (weeks start on Monday) and the number of days with usage."""
+    week = F.date_trunc("week", F.col(DAY)).cast("date")
+    return daily.groupBy(*KEY, week.alias("week_start")).agg(
+        F.sum("usage_us").cast("long").alias("usage_us"),
+        F.sum("session_count").cast("long").alias("session_count"),
+        F.sum("open_count").cast("long").alias("open_count"),
+        F.count_if(F.col("usage_us") > 0).alias("active_days"),
+        F.max("max_session_us").alias("max_session_us"))
+
+
+def device_daily_summary(daily: DataFrame) -> DataFrame:
+    """Per device and day: total usage over apps, apps used, opens, longest session, top app."""
+    return (daily.groupBy("device_id", DAY).agg(
+                     F.sum("usage_us").cast("long").alias("usage_us"),
+                     F.count_if(F.col("usage_us") > 0).alias("apps_used"),
+                     F.sum("open_count").cast("long").alias("open_count"),
+                     F.max("max_session_us").alias("longest_session_us"),
+                     F.min_by("app", F.struct((-F.col("usage_us")).alias("_u"), F.col("app").alias("_a")))
+                      .alias("top_app")))
+
+
+def app_daily_reach(daily: DataFrame) -> DataFrame:
+    """Per app and day: devices that opened or used it, total usage and usage per such device."""
+    active = daily.filter((F.col("usage_us") > 0) | (F.col("open_count") > 0))
+    out = active.groupBy("app", DAY).agg(F.count(F.lit(1)).alias("devices"),
+                                         F.sum("usage_us").cast("long").alias("usage_us"))
+    return out.withColumn("usage_per_device_us", F.col("usage_us") / F.col("devices"))

@@ -73,3 +73,15 @@ def current_status(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def latest_session(spark: SparkSession, data_dir: str) -> DataFrame:
     return A.latest_session(stored_sessions(spark, data_dir))
+
+
+def usage_weekly(spark: SparkSession, data_dir: str) -> DataFrame:
+    return A.usage_weekly(daily(spark, data_dir))
+
+
+def device_daily_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    return A.device_daily_summary(daily(spark, data_dir))
+
+
+def app_daily_reach(spark: SparkSession, data_dir: str) -> DataFrame:
+    return A.app_daily_reach(daily(spark, data_dir))

@@ -368,6 +368,24 @@ SELECT time_bucket(INTERVAL 1 MINUTE, ts) AS window_start, count(*) AS records,
        count(DISTINCT key) + max(CASE WHEN key IS NULL THEN 1 ELSE 0 END) AS devices
 FROM r GROUP BY ALL"""
 
+USAGE_WEEKLY_SQL = _q(ROLLUPS_CTE, """
+SELECT device_id, app, CAST(date_trunc('week', local_date) AS DATE) AS week_start,
+       CAST(sum(usage_us) AS BIGINT) AS usage_us, CAST(sum(session_count) AS BIGINT) AS session_count,
+       CAST(sum(open_count) AS BIGINT) AS open_count, count(*) FILTER (WHERE usage_us > 0) AS active_days,
+       max(max_session_us) AS max_session_us
+FROM daily GROUP BY ALL""")
+
+DEVICE_DAILY_SUMMARY_SQL = _q(ROLLUPS_CTE, """
+SELECT device_id, local_date, CAST(sum(usage_us) AS BIGINT) AS usage_us,
+       count(*) FILTER (WHERE usage_us > 0) AS apps_used, CAST(sum(open_count) AS BIGINT) AS open_count,
+       max(max_session_us) AS longest_session_us, arg_min(app, (-usage_us, app)) AS top_app
+FROM daily GROUP BY ALL""")
+
+APP_DAILY_REACH_SQL = _q(ROLLUPS_CTE, """
+SELECT app, local_date, count(*) AS devices, CAST(sum(usage_us) AS BIGINT) AS usage_us,
+       sum(usage_us) / count(*) AS usage_per_device_us
+FROM daily WHERE usage_us > 0 OR open_count > 0 GROUP BY ALL""")
+
 REFERENCE_SQL: dict[str, str] = {
     "sessionize": SESSIONIZE_SQL,
     "incomplete_sessions": INCOMPLETE_SESSIONS_SQL,
@@ -402,4 +420,7 @@ REFERENCE_SQL: dict[str, str] = {
     "latency_stats": LATENCY_STATS_SQL,
     "usage_correlation": USAGE_CORRELATION_SQL,
     "throughput": THROUGHPUT_SQL,
+    "usage_weekly": USAGE_WEEKLY_SQL,
+    "device_daily_summary": DEVICE_DAILY_SUMMARY_SQL,
+    "app_daily_reach": APP_DAILY_REACH_SQL,
 }
