@@ -73,18 +73,19 @@ def night_usage(hourly: DataFrame) -> DataFrame:
     """Usage per night (22:00-06:00, dated by its evening) and its share of that day.
 
     A night's day is the 24 hours from 06:00 of its date.  Each key gets a row
-    for every date from its first usage to the last date of the table, and
-    the least-squares slope of night usage against the date in days.
+    for every date from its first date in the rollup to the rollup's last date
+    (UTC), and the least-squares slope of night usage against the date in days.
     """
     dated = hourly.withColumn("night_date", F.to_date(F.col("bucket_start") - F.expr("INTERVAL 6 HOURS")))
     is_night = (F.col("local_hour") >= 22) | (F.col("local_hour") < 6)
     per_day = dated.groupBy(*KEY, "night_date").agg(
         F.sum(F.when(is_night, F.col("usage_us")).otherwise(0)).alias("night_us"),
         F.sum("usage_us").alias("day_us"))
-    used = per_day.filter(F.col("day_us") > 0)
-    last = used.agg(F.max("night_date")).scalar()
-    spine = (used.groupBy(*KEY).agg(F.min("night_date").alias("_first"))
-                 .select(*KEY, F.explode(F.sequence(F.col("_first"), last)).alias("night_date")))
+    # Rows run from the key's first date in the rollup to the table's last date (UTC dates).
+    day = F.to_date("bucket_start")
+    last = hourly.agg(F.max(day)).scalar()
+    spine = (hourly.groupBy(*KEY).agg(F.min(day).alias("_first"))
+                   .select(*KEY, F.explode(F.sequence(F.col("_first"), last)).alias("night_date")))
     out = spine.join(per_day, [*KEY, "night_date"], "left").select(
         *KEY, "night_date",
         F.coalesce("night_us", F.lit(0)).cast("long").alias("night_us"),
