@@ -43,6 +43,12 @@ def build_session(master: str | None = None, app_name: str = "dwell",
     return builder.getOrCreate()
 
 
+def use_utc(spark: SparkSession) -> None:
+    """Run the session in UTC: event dates and hours are UTC unless a ``tz`` is given."""
+    if spark.conf.get("spark.sql.session.timeZone", "UTC") not in ("UTC", "Etc/UTC", "Z"):
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+
+
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder for written tables and checkpoints.
 

@@ -12,6 +12,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from dwell.config import use_utc
 from dwell.schemas import ENVELOPE, TABLE_SCHEMAS
 
 
@@ -22,6 +23,7 @@ def table_path(data_dir: str, name: str) -> str:
 def read_table(spark: SparkSession, data_dir: str, name: str,
                schema: StructType | None = None) -> DataFrame:
     """Read one named table of ``data_dir`` with its fixed schema."""
+    use_utc(spark)
     schema = schema or TABLE_SCHEMAS[name]
     return spark.read.schema(schema).parquet(table_path(data_dir, name))
 
@@ -49,6 +51,7 @@ def read_envelopes(spark: SparkSession, source: str, *, fmt: str = "parquet",
     only (``source`` is the topic name; brokers go in ``options``).  Any file
     format reads records already landed in the envelope layout.
     """
+    use_utc(spark)
     options = dict(options or {})
     if fmt == "kafka":
         options.setdefault("subscribe", source)
@@ -68,6 +71,7 @@ def read_envelopes(spark: SparkSession, source: str, *, fmt: str = "parquet",
 def read_stream_table(spark: SparkSession, data_dir: str, name: str,
                       max_files_per_trigger: int | None = None) -> DataFrame:
     """A named table of ``data_dir`` read as a file stream with its fixed schema."""
+    use_utc(spark)
     reader = spark.readStream.schema(TABLE_SCHEMAS[name]).format("parquet")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
