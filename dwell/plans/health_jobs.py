@@ -11,42 +11,52 @@ from dwell.sources.tables import read_table
 
 
 def latency_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Exact p50/p95/p99 of receive and write latency per source, and the share within 1 s."""
     return M.latency_stats(app_events(spark, data_dir))
 
 
 def latency_stats_approx(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate receive-latency percentiles per UTC day in one aggregation pass."""
     return M.latency_stats_approx(app_events(spark, data_dir))
 
 
 def daily_active_devices_approx(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimated distinct active devices per app and day (HyperLogLog)."""
     return M.daily_active_devices_approx(app_events(spark, data_dir))
 
 
 def throughput(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct log records and keys per one-minute window of broker time."""
     return M.throughput(usage_log(spark, data_dir))
 
 
 def error_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Dead-letter counts and rates by failure reason and hour."""
     return M.error_rates(check_records(usage_log(spark, data_dir)))
 
 
 def duplicate_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Redeliveries, conflicting payloads, reused ids and rows landed twice in the log."""
     return M.duplicate_stats(check_records(usage_log(spark, data_dir)))
 
 
 def session_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count and share of sessions by status."""
     return M.session_quality(stored_sessions(spark, data_dir))
 
 
 def reconcile_log(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per log partition: records stored, dead-lettered, duplicate or still pending (the lag)."""
     return M.reconcile(check_records(usage_log(spark, data_dir)), app_events(spark, data_dir),
                        read_table(spark, data_dir, "dlq_records"))
 
 
 def dead_letter_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The dead-letter topic by failure class and source partition, and how many now pass."""
     dlq = read_table(spark, data_dir, "dlq_records")
     return M.dead_letter_summary(dlq, check_records(dlq))
 
 
 def stored_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stored rows, devices, opens and closes per UTC date and source partition."""
     return M.stored_row_counts(app_events(spark, data_dir))

@@ -38,6 +38,7 @@ def lookup_event(spark: SparkSession, data_dir: str, event_id: str | None = None
 
 
 def recent_events(spark: SparkSession, data_dir: str, n: int = 20) -> DataFrame:
+    """The 20 newest stored events of every device."""
     return L.recent_events(app_events(spark, data_dir), n)
 
 
@@ -65,10 +66,12 @@ def apply_retention(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def anonymize_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stored events with salted SHA-256 pseudonyms and hour-truncated times, for sharing."""
     return L.anonymize(app_events(spark, data_dir))
 
 
 def admit_api_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each API request's outcome: accepted (202), invalid (400), unauthenticated (401) or wrong media type (415)."""
     return api.admit_api_requests(read_table(spark, data_dir, "api_requests"))
 
 

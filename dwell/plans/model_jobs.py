@@ -17,18 +17,22 @@ def _nights(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def daily_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One feature row per key and day using only past days, labelled with the next day's usage."""
     return Mo.daily_features(daily_series(spark, data_dir), _nights(spark, data_dir))
 
 
 def forecast_moving_average(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Next-day usage forecast: mean of the last seven days."""
     return Mo.forecast_moving_average(daily_series(spark, data_dir))
 
 
 def forecast_exp_smoothing(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Next-day usage forecast by simple exponential smoothing (alpha 0.3)."""
     return Mo.forecast_exp_smoothing(daily_series(spark, data_dir))
 
 
 def forecast_classical(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Seasonal-naive and AR(1) next-day forecasts per key."""
     return Mo.forecast_classical(daily_series(spark, data_dir))
 
 
@@ -44,18 +48,22 @@ def forecast_regression(spark: SparkSession, data_dir: str, cutoff: str = "2026-
 
 
 def predict_busy_hours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each weekday, the three hours with the highest mean usage per key."""
     return Mo.predict_busy_hours(A.dense_hourly(hourly(spark, data_dir), daily_series(spark, data_dir)))
 
 
 def abnormal_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Completed sessions whose duration is an outlier by median absolute deviation."""
     return Mo.abnormal_sessions(stored_sessions(spark, data_dir))
 
 
 def classify_days(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Device-days grouped into four usage patterns by k-means on standardised features."""
     return Mo.classify_days(daily_features(spark, data_dir), _nights(spark, data_dir))
 
 
 def night_change(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Welch's t of the last seven nights' usage against the seven before."""
     return Mo.night_change(_nights(spark, data_dir))
 
 

@@ -62,14 +62,17 @@ def sessions_between(spark: SparkSession, data_dir: str, start="2026-09-01T00:00
 
 
 def usage_minute(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Completed usage split across UTC minutes per key, with session and open counts."""
     return rollups.usage_minute(stored_sessions(spark, data_dir))
 
 
 def usage_hourly(spark: SparkSession, data_dir: str, tz: str = "UTC") -> DataFrame:
+    """Usage per key and local clock hour (UTC by default)."""
     return rollups.usage_hourly(stored_sessions(spark, data_dir), tz)
 
 
 def usage_hourly_berlin(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Usage per key and local clock hour in Europe/Berlin."""
     return usage_hourly(spark, data_dir, tz="Europe/Berlin")
 
 
@@ -83,10 +86,12 @@ def usage_daily(spark: SparkSession, data_dir: str, tz: str = "UTC") -> DataFram
 
 
 def densify_daily(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The daily series with a zero row for every idle day of every key."""
     return rollups.densify_daily(rollups.usage_daily(stored_sessions(spark, data_dir)))
 
 
 def late_events(spark: SparkSession, data_dir: str, lateness: str = "1h") -> DataFrame:
+    """Stored events received over an hour late, or out of order for their device."""
     return S.late_events(app_events(spark, data_dir), lateness)
 
 
