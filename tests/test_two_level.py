@@ -27,3 +27,29 @@ def test_log_offsets_are_dense_per_partition(spark, sf001):
     w = Window.partitionBy("partition").orderBy("offset")
     back = log.withColumn("_prev", F.lag("timestamp").over(w)).filter(F.col("_prev") > F.col("timestamp"))
     assert back.count() == 0
+
+
+def test_session_history_widens_over_chains_of_opens(spark):
+    import datetime as dt
+    import os
+    import tempfile
+
+    from dwell.operators.sessions import sessionize
+    from dwell.schemas import RAW_EVENT
+    from dwell.sources.store import EventStore
+
+    base = dt.datetime(2026, 8, 10, 22, 0)
+    # A made-up chain: OPENs every 4 s for 20 minutes, then a CLOSE; another key with one old event.
+    rows = [(f"c{i:04d}", base + dt.timedelta(seconds=4 * i), None, "OPEN", "app", "src", "dev", 0, i, None)
+            for i in range(300)]
+    rows.append(("close", base + dt.timedelta(seconds=1210), None, "CLOSE", "app", "src", "dev", 0, 300, None))
+    rows.append(("other", base - dt.timedelta(days=3), None, "OPEN", "app", "src", "dev2", 0, 0, None))
+    store = EventStore(spark, os.path.join(tempfile.mkdtemp(dir=spark.conf.get("spark.checkpoint.dir")), "raw"))
+    store.append(spark.createDataFrame(rows, RAW_EVENT))
+    lo = int((base + dt.timedelta(minutes=15) - dt.datetime(1970, 1, 1)).total_seconds() * 1e6)
+    bounds = spark.createDataFrame([("dev", "app", lo), ("dev2", "app", lo)], "device_id string, app string, lo_us long")
+    history = store.session_history(bounds, margin_us=35_000_000)
+    assert history.filter("device_id = 'dev'").count() == 301
+    assert history.filter("device_id = 'dev2'").count() == 0
+    s = sessionize(history, timeout="30s").collect()
+    assert [(r.status, r.duration_us, r.duplicate_opens) for r in s] == [("COMPLETED", 1_210_000_000, 299)]
