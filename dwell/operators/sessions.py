@@ -212,3 +212,17 @@ def late_events(raw: DataFrame, lateness="1h", offsets_per_bucket: int = 100_000
                      (F.col("delay_us") > F.lit(lat)).alias("late"),
                      F.coalesce("out_of_order", F.lit(False)).alias("out_of_order"))
     return out.filter(F.col("late") | F.col("out_of_order"))
+
+
+def session_gaps(events: DataFrame, as_of=None, debounce="5s", timeout="4h") -> DataFrame:
+    """Per session, the time from its last event to the start of the key's next session.
+
+    Measures how soon an app is opened again.  Uses the group edges the
+    sessionization already computes, so it costs no extra window; the last
+    session of a key has a null gap.
+    """
+    s = sessionize(events, as_of=as_of, debounce=debounce, timeout=timeout, keep_extent=True)
+    return s.select("session_id", "first_event_at", *KEY, "status",
+                    F.timestamp_micros("last_event_us").alias("last_event_at"),
+                    F.timestamp_micros("next_group_us").alias("next_session_at"),
+                    (F.col("next_group_us") - F.col("last_event_us")).alias("gap_us"))

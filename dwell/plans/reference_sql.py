@@ -383,6 +383,17 @@ SELECT app, local_date, count(*) AS devices, CAST(sum(usage_us) AS BIGINT) AS us
        sum(usage_us) / count(*) AS usage_per_device_us
 FROM daily WHERE usage_us > 0 OR open_count > 0 GROUP BY ALL""")
 
+SESSION_GAPS_SQL = _q(SESSIONS_CTE, """
+, ext AS (
+  SELECT g.device_id, g.app, g.session_id, g.first_event_at, l.last_t,
+         lead(g.first_t) OVER (PARTITION BY g.device_id, g.app ORDER BY g.g) AS next_t
+  FROM s_grp g JOIN (SELECT device_id, app, g, max(t) AS last_t FROM s_gr GROUP BY ALL) l USING (device_id, app, g)
+)
+SELECT s.session_id, s.first_event_at, s.device_id, s.app, s.status,
+       make_timestamp(e.last_t) AS last_event_at, make_timestamp(e.next_t) AS next_session_at,
+       e.next_t - e.last_t AS gap_us
+FROM sessions s JOIN ext e USING (device_id, app, session_id, first_event_at)""")
+
 REFERENCE_SQL: dict[str, str] = {
     "sessionize": SESSIONIZE_SQL,
     "incomplete_sessions": INCOMPLETE_SESSIONS_SQL,
@@ -418,6 +429,7 @@ REFERENCE_SQL: dict[str, str] = {
     "usage_correlation": USAGE_CORRELATION_SQL,
     "throughput": THROUGHPUT_SQL,
     "usage_weekly": USAGE_WEEKLY_SQL,
+    "session_gaps": SESSION_GAPS_SQL,
     "device_daily_summary": DEVICE_DAILY_SUMMARY_SQL,
     "app_daily_reach": APP_DAILY_REACH_SQL,
 }

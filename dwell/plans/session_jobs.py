@@ -161,3 +161,8 @@ def rebuild_sessions(spark: SparkSession, data_dir: str,
     rebuild(events, _date_list(*dates), sessions_path, run)
     chosen = [F.lit(str(d)).cast("date") for d in _date_list(*dates)]
     return read_sessions(spark, sessions_path).filter(F.col("session_date").isin(*chosen))
+
+
+def session_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per session, the gap from its last event to the key's next session start."""
+    return S.session_gaps(app_events(spark, data_dir))
