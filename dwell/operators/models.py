@@ -222,6 +222,14 @@ def classify_days(features: DataFrame, nights: DataFrame, k: int = 4, seed: int
         means = {r["cluster"]: [r[c] for c in zcols]
                  for r in assigned.groupBy("cluster").agg(*[F.avg(c).alias(c) for c in zcols]).collect()}
         centers = [means.get(i, centers[i]) for i in range(len(centers))]
+        for i in [i for i in range(len(centers)) if i not in means]:
+            # An emptied cluster restarts at the row farthest from its own cluster's mean.
+            own = F.lit(0.0)
+            for j, center in enumerate(centers):
+                d = sum((F.col(c) - F.lit(v)) ** 2 for c, v in zip(zcols, center))
+                own = F.when(F.col("cluster") == j, d).otherwise(own)
+            far = assigned.orderBy(own.desc(), "device_id", DAY).select(*zcols).first()
+            centers[i] = [far[c] for c in zcols]
         nxt = assigned.withColumn("_next", _assign(assigned, centers, zcols))
         stable = nxt.filter(F.col("_next") != F.col("cluster")).isEmpty()
         assigned = nxt.drop("cluster").withColumnRenamed("_next", "cluster").checkpoint(eager=True)
