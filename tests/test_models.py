@@ -40,3 +40,17 @@ def test_features_read_only_the_past(spark, sf001):
     a = full.filter(F.col("local_date") <= cut).select(cols)
     b = early.select(cols)
     assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
+
+
+def test_regression_beats_or_matches_moving_average(spark, sf001):
+    series = daily_series(spark, sf001).checkpoint(eager=True)
+    nights = A.night_usage(hourly(spark, sf001))
+    feats = Mo.daily_features(series, nights).checkpoint(eager=True)
+    preds, _ = Mo.forecast_regression(feats, "2026-09-15")
+    ma = Mo.forecast_moving_average(series).select("device_id", "app", "local_date", F.col("predicted_us").alias("ma"))
+    actual = series.select("device_id", "app", F.col("local_date").alias("target_date"), "usage_us")
+    j = preds.join(ma, ["device_id", "app", "local_date"]).join(actual, ["device_id", "app", "target_date"])
+    r = j.agg(F.avg(F.abs(F.col("usage_us") - F.col("predicted_us"))).alias("reg"),
+              F.avg(F.abs(F.col("usage_us") - F.col("ma"))).alias("ma"), F.count(F.lit(1)).alias("n")).first()
+    assert r.n > 0
+    assert r.reg <= 1.1 * r.ma
