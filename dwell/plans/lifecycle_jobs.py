@@ -84,7 +84,10 @@ def publish_accepted_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish accepted events as keyed records to a log folder; returns the records."""
     path = os.path.join(new_run_dir(spark, "published"), "log")
     log = api.to_log_layout(_published(spark, data_dir), API_TOPIC, API_PARTITIONS)
-    log.repartition("partition").sortWithinPartitions("partition", "offset").write.parquet(path)
+    # Range-partitioned on (partition, offset): files stay in log order and a busy
+    # partition is written by several tasks.
+    (log.repartitionByRange("partition", "offset").sortWithinPartitions("partition", "offset")
+        .write.partitionBy("partition").parquet(path))
     return spark.read.parquet(path).select("request_id", "key", "value")
 
 
