@@ -3,7 +3,6 @@
 import json
 
 import pytest
-from pyspark.sql import functions as F
 
 import contract_reference as R
 from dwell.operators import ingest
@@ -109,4 +108,3 @@ def test_decode_keeps_bytes_and_exact_text(spark):
     out = ingest.decode_events(spark.createDataFrame(rows, ENVELOPE)).first()
     assert out.app == "Instagram " and out.parsed and out.key_text == "iphone-personal"
     assert bytes(out.value) == with_(app="Instagram ").encode()
-    assert F is not None

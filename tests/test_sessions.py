@@ -87,3 +87,29 @@ def test_usage_is_conserved_across_grains(spark, sf001):
     total = s.filter("status = 'COMPLETED'").agg(F.sum("duration_us")).first()[0]
     for frame in (rollups.usage_minute(s), rollups.usage_hourly(s, "Europe/Berlin"), rollups.usage_daily(s, "Asia/Kolkata")):
         assert frame.agg(F.sum("usage_us")).first()[0] == total
+
+
+def test_hourly_in_berlin_matches_zoneinfo(spark, sf001):
+    import zoneinfo
+    from dwell.plans.common import stored_sessions
+    berlin = zoneinfo.ZoneInfo("Europe/Berlin")
+    s = stored_sessions(spark, sf001)
+    rows = rollups.usage_hourly(s, "Europe/Berlin").collect()
+    for r in rows:
+        local = r.bucket_start.replace(tzinfo=dt.timezone.utc).astimezone(berlin)
+        assert (local.hour, local.minute, local.second) == (r.local_hour, 0, 0)
+    # Brute force: split each completed session at every local hour boundary in Python.
+    want = {}
+    for x in s.filter("status = 'COMPLETED' AND duration_us > 0").collect():
+        t = x.started_at.replace(tzinfo=dt.timezone.utc)
+        end = x.ended_at.replace(tzinfo=dt.timezone.utc)
+        while t < end:
+            loc = t.astimezone(berlin)
+            start = (loc - dt.timedelta(minutes=loc.minute, seconds=loc.second,
+                                        microseconds=loc.microsecond)).astimezone(dt.timezone.utc)
+            nxt = min(end, start + dt.timedelta(hours=1))
+            key = (x.device_id, x.app, start.replace(tzinfo=None))
+            want[key] = want.get(key, 0) + int((nxt - t) / dt.timedelta(microseconds=1))
+            t = nxt
+    got = {(r.device_id, r.app, r.bucket_start): r.usage_us for r in rows if r.usage_us}
+    assert got == want
