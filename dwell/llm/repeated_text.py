@@ -22,7 +22,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from dwell.llm.common import small_side, small_slices, stage
+from dwell.llm.common import stage
 from dwell.llm.words import mix
 
 LENGTH = 50
@@ -55,22 +55,38 @@ def cut_by_hash(data: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
 
 def _hashes(shards: int):
     """Per batch of documents and shard: its hashes, and which of them several documents hold."""
-    def run(table: pa.Table) -> pa.Table:
-        per_text = [np.unique(cut_by_hash(text)[2]) for text in _bytes(table)]
-        values, counts = np.unique(np.concatenate(per_text), return_counts=True)
+    def run(texts: pa.Table, notes: pa.Table) -> pa.Table:
+        per_text = [np.unique(cut_by_hash(data)[2]) for _, data in _own_texts(texts, notes)]
+        values, counts = np.unique(np.concatenate([*per_text, np.empty(0, np.uint64)]), return_counts=True)
         shard = (values % np.uint64(shards)).astype(np.int64)
         order = np.argsort(shard, kind="stable")
         ends = np.cumsum(np.bincount(shard, minlength=shards))
         parts = [order[end - size:end] for end, size in zip(ends, np.diff(ends, prepend=0))]
         return pa.table({"shard": pa.array(range(shards), pa.int64()),
-                         "batch": pa.array([table["batch"][0].as_py()] * shards, pa.int64()),
+                         "batch": pa.array([_batch(texts, notes)] * shards, pa.int64()),
                          "hashes": pa.array([values[p].tobytes() for p in parts], pa.binary()),
                          "several": pa.array([(counts[p] > 1).tobytes() for p in parts], pa.binary())})
     return run
 
 
-def _bytes(table: pa.Table) -> Iterator[bytes]:
-    return (text.as_py() for chunk in table["text"].chunks for text in chunk)
+def _batch(*tables: pa.Table) -> int:
+    return next(t["batch"][0].as_py() for t in tables if t.num_rows)
+
+
+def _copies(notes: pa.Table) -> set[tuple[int, str]]:
+    """The documents of a batch whose text an earlier one has, with the checksum of that text."""
+    return {(c["doc_id"], c["content"]) for copies in notes["copies"].to_pylist() for c in copies or ()}
+
+
+def _own_texts(texts: pa.Table, notes: pa.Table) -> Iterator[tuple[int, bytes]]:
+    """The documents of a batch that can hold new strings, by id."""
+    copies = _copies(notes)
+    ids = {doc for doc, _ in copies}
+    known = ((doc, i) for i, doc in enumerate(texts["doc_id"].to_pylist()) if doc is not None)
+    for doc, i in sorted(known):
+        data = texts["text"][i].as_py()
+        if len(data) >= LENGTH and not (doc in ids and (doc, hashlib.sha256(data).hexdigest()) in copies):
+            yield doc, data
 
 
 def _repeated(table: pa.Table) -> pa.Table:
@@ -91,14 +107,14 @@ def _pieces(shards: int):
     """Per batch: the pieces with repeated hashes, packed by shard.
 
     Pieces that several documents of the batch hold are sent once, for the first; in the others they are
-    repeats already, which come back as spans of shard -1.
+    repeats already and need no comparing: they go to a shard below 0, one for each batch.
     """
-    def run(texts: pa.Table, repeated: pa.Table) -> pa.Table:
-        texts = texts.sort_by("doc_id")
-        wanted = np.sort(np.concatenate([np.frombuffer(h.as_py(), np.uint64) for h in repeated["hashes"]] or [np.empty(0, np.uint64)]))
+    def run(texts: pa.Table, notes: pa.Table) -> pa.Table:
+        batch = _batch(texts, notes)
+        wanted = np.sort(np.concatenate([np.frombuffer(h.as_py() or b"", np.uint64) for h in notes["hashes"]] or [np.empty(0, np.uint64)]))
         packed: dict[int, list[tuple[int, int, int, int, bytes]]] = {}
         seen: dict[tuple[int, bytes], int] = {}
-        for doc, data in zip(texts["doc_id"].to_pylist(), _bytes(texts)):
+        for doc, data in _own_texts(texts, notes):
             first, last, values = cut_by_hash(data)
             if not len(first) or not len(wanted):
                 continue
@@ -108,15 +124,15 @@ def _pieces(shards: int):
                 piece = data[start:end + LENGTH - 1]
                 holder = seen.setdefault((value, piece), doc)
                 if holder < doc:
-                    packed.setdefault(-1, []).append((doc, start, len(piece), 0, b""))
+                    packed.setdefault(-1 - batch, []).append((doc, start, len(piece), 0, b""))
                 else:
                     packed.setdefault(value % shards, []).append((doc, start, len(piece), value, piece))
-        rows = [(shard, *(np.array([p[i] for p in pieces], kind).tobytes() for i, kind in
+        rows = [(shard, batch, *(np.array([p[i] for p in pieces], kind).tobytes() for i, kind in
                           enumerate((np.int64, np.int64, np.int64, np.uint64))), b"".join(p[4] for p in pieces))
                 for shard, pieces in packed.items()]
-        kinds = (pa.int64(), *[pa.binary()] * 5)
+        kinds = (pa.int64(), pa.int64(), *[pa.binary()] * 5)
         return pa.table({name: pa.array([r[i] for r in rows], kind) for i, (name, kind) in enumerate(
-            zip(("shard", "docs", "starts", "lengths", "hashes", "text"), kinds))})
+            zip(("shard", "batch", "docs", "starts", "lengths", "hashes", "text"), kinds))})
     return run
 
 
@@ -152,11 +168,12 @@ def repeated_starts(pieces: list[bytes], docs: np.ndarray) -> list[np.ndarray]:
 
 
 def _compare(table: pa.Table) -> pa.Table:
-    """Within a shard: the spans of each piece that an earlier document holds."""
+    """Within a shard: what earlier documents hold of the pieces, packed by batch as it came."""
     docs, starts, lengths, hashes = (np.frombuffer(b"".join(table[c].to_pylist()), kind) for c, kind in (
         ("docs", np.int64), ("starts", np.int64), ("lengths", np.int64), ("hashes", np.uint64)))
-    if table["shard"][0].as_py() < 0:  # found within a batch
-        return _spans(docs, starts, starts + lengths)
+    source = np.repeat(np.arange(table.num_rows), [len(d.as_py()) // 8 for d in table["docs"]])
+    if table["shard"][0].as_py() < 0:  # settled within the batch
+        return _by_batch(table, source, docs, starts, starts + lengths)
     blob, ends = b"".join(table["text"].to_pylist()), np.cumsum(lengths)
     contents = np.fromiter((xxhash.xxh3_64_intdigest(blob[e - n:e]) for e, n in zip(ends.tolist(), lengths.tolist())),
                            np.uint64, len(ends))
@@ -166,28 +183,29 @@ def _compare(table: pa.Table) -> pa.Table:
     piece = np.cumsum(new_piece) - 1
     first = order[new_piece]
     later = docs[order] > docs[first[piece]]
-    found = [(docs[order[later]], starts[order[later]], (starts + lengths)[order[later]])]
+    whole = order[later]
+    found = [(source[whole], docs[whole], starts[whole], (starts + lengths)[whole])]
     # A hash with one content is settled; where contents differ, their strings are compared.
     group = np.cumsum(new_hash)[new_piece]
     differ = np.flatnonzero(np.bincount(group)[group] > 1)
     if len(differ):
         marks = repeated_starts([blob[ends[i] - lengths[i]:ends[i]] for i in first[differ]], docs[first[differ]])
-        by_piece = dict(zip(differ.tolist(), marks))
-        for row in np.flatnonzero(~later & np.isin(piece, differ)):
+        by_piece = {p: mark for p, mark in zip(differ.tolist(), marks) if mark.any()}
+        for row in np.flatnonzero(~later & np.isin(piece, list(by_piece))):
             edges = np.diff(np.concatenate(([0], by_piece[piece[row]].astype(np.int8), [0])))
             begin, end = np.flatnonzero(edges > 0), np.flatnonzero(edges < 0)
             i = order[row]
-            found.append((np.full(len(begin), docs[i]), starts[i] + begin, starts[i] + end + LENGTH - 1))
-    return _spans(*(np.concatenate(c) for c in zip(*found)))
+            found.append((np.full(len(begin), source[i]), np.full(len(begin), docs[i]), starts[i] + begin,
+                          starts[i] + end + LENGTH - 1))
+    return _by_batch(table, *(np.concatenate(c) for c in zip(*found)))
 
 
-def _spans(docs: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> pa.Table:
-    """One row per document with its spans packed."""
-    order = np.lexsort((starts, docs))
-    docs, spans = docs[order], np.column_stack((starts, ends))[order].astype(np.int64)
-    first = np.flatnonzero(np.concatenate(([True], docs[1:] != docs[:-1]))) if len(docs) else np.empty(0, np.int64)
-    return pa.table({"doc_id": pa.array(docs[first], pa.int64()),
-                     "spans": pa.array([s.tobytes() for s in np.split(spans, first[1:])][:len(first)], pa.binary())})
+def _by_batch(table: pa.Table, source: np.ndarray, *spans: np.ndarray) -> pa.Table:
+    """One row per row of ``table``: the documents, starts and ends of its spans."""
+    order = np.argsort(source, kind="stable")
+    packed = np.column_stack(spans).astype(np.int64)[order]
+    parts = np.split(packed, np.searchsorted(source[order], np.arange(1, table.num_rows)))
+    return pa.table({"batch": table["batch"], "spans": pa.array([p.tobytes() for p in parts], pa.binary())})
 
 
 def unite(spans: np.ndarray) -> np.ndarray:
@@ -198,25 +216,30 @@ def unite(spans: np.ndarray) -> np.ndarray:
     return np.column_stack((spans[new, 0], reach[np.append(np.flatnonzero(new)[1:] - 1, len(spans) - 1)]))
 
 
-def _keep_rest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in small_slices(batches):
-        rows = []
-        for doc, data, copy, packed in zip(*(batch[c].to_pylist() for c in ("doc_id", "text", "copy", "spans"))):
-            spans = np.empty((0, 2), np.int64)
-            if copy:
-                spans = np.array([[0, len(data)]])
-            elif packed:
-                spans = unite(np.frombuffer(b"".join(packed), np.int64).reshape(-1, 2))
-            kept, at = [], 0
-            for start, end in spans.tolist():
-                kept.append(data[at:start])
-                at = end
-            kept.append(data[at:])
-            rest = b"".join(kept)
-            rows.append((doc, len(data), len(data) - len(rest), len(spans), hashlib.sha256(rest).hexdigest(), rest))
-        yield pa.RecordBatch.from_arrays([pa.array([r[i] for r in rows], kind) for i, kind in enumerate(
-            (pa.int64(), pa.int64(), pa.int64(), pa.int64(), pa.string(), pa.binary()))],
-            names=["doc_id", "n_bytes", "n_removed", "n_spans", "kept_sha256", "kept"])
+def _keep_rest(texts: pa.Table, notes: pa.Table) -> pa.Table:
+    """Per document of a batch what is left after its repeats are united and cut out."""
+    copies = _copies(notes)
+    copied = {doc for doc, _ in copies}
+    spans = np.concatenate([np.frombuffer(s.as_py() or b"", np.int64).reshape(-1, 3) for s in notes["spans"]]
+                           or [np.empty((0, 3), np.int64)])
+    spans = spans[np.argsort(spans[:, 0], kind="stable")]
+    rows = []
+    for doc, text in zip(texts["doc_id"].to_pylist(), texts["text"]):
+        data, own = text.as_py(), np.empty((0, 2), np.int64)
+        if doc in copied and (doc, hashlib.sha256(data).hexdigest()) in copies:
+            own = np.array([[0, len(data)]])
+        elif doc is not None:
+            low, high = np.searchsorted(spans[:, 0], (doc, doc + 1))
+            own = unite(spans[low:high, 1:]) if high > low else own
+        kept, at = [], 0
+        for start, end in own.tolist():
+            kept.append(data[at:start])
+            at = end
+        rest = b"".join([*kept, data[at:]])
+        rows.append((doc, len(data), len(data) - len(rest), len(own), hashlib.sha256(rest).hexdigest(), rest))
+    kinds = (pa.int64(), pa.int64(), pa.int64(), pa.int64(), pa.string(), pa.binary())
+    names = ("doc_id", "n_bytes", "n_removed", "n_spans", "kept_sha256", "kept")
+    return pa.table({name: pa.array([r[i] for r in rows], kind) for i, (name, kind) in enumerate(zip(names, kinds))})
 
 
 def remove_repeats(docs: DataFrame) -> DataFrame:
@@ -230,22 +253,19 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     texts = docs.select("doc_id", F.encode(F.coalesce("text", F.lit("")), "UTF-8").alias("text"))
     signed = stage(texts.select("doc_id", F.sha2("text", 256).alias("content"), F.length("text").alias("n"))
                    .where(f"doc_id IS NOT NULL AND n >= {LENGTH}"), "text-contents")
-    firsts = signed.groupBy(F.col("content").alias("_content")).agg(F.min("doc_id").alias("_first"))
-    copies = stage(signed.join(firsts, (F.col("content") == F.col("_content")) & (F.col("doc_id") > F.col("_first")))
-                   .select(F.col("doc_id").alias("_copy"), F.col("content").alias("_content")).distinct(), "copies")
     total = signed.agg(F.sum("n")).first()[0] or 0
     batches, shards = max(1, -(-total // BATCH_BYTES)), max(1, -(-total // SHARD_BYTES))
-    own = (texts.where(f"doc_id IS NOT NULL AND length(text) >= {LENGTH}")
-           .join(small_side(copies), (F.col("doc_id") == F.col("_copy")) & (F.sha2("text", 256) == F.col("_content")), "left_anti")
-           .withColumn("batch", F.pmod(F.xxhash64("doc_id"), F.lit(batches))))
-    hashes = own.groupBy("batch").applyInArrow(_hashes(shards), "shard long, batch long, hashes binary, several binary")
+    batch = F.pmod(F.xxhash64("doc_id"), F.lit(batches)).alias("batch")
+    firsts = signed.groupBy(F.col("content").alias("_content")).agg(F.min("doc_id").alias("_first"))
+    copies = stage(signed.join(firsts, (F.col("content") == F.col("_content")) & (F.col("doc_id") > F.col("_first")))
+                   .groupBy(batch).agg(F.collect_set(F.struct("doc_id", "content")).alias("copies")), "copies")
+
+    dealt = texts.select(batch, "doc_id", "text").groupBy("batch")
+    hashes = dealt.cogroup(copies.groupBy("batch")).applyInArrow(
+        _hashes(shards), "shard long, batch long, hashes binary, several binary")
     repeated = stage(hashes.groupBy("shard").applyInArrow(_repeated, "batch long, hashes binary"), "repeated-hashes")
-    pieces = own.groupBy("batch").cogroup(repeated.groupBy("batch")).applyInArrow(
-        _pieces(shards), "shard long, docs binary, starts binary, lengths binary, hashes binary, text binary")
-    spans = stage(pieces.groupBy("shard").applyInArrow(_compare, "doc_id long, spans binary")
-                  .groupBy(F.col("doc_id").alias("_id")).agg(F.collect_list("spans").alias("spans")), "repeats")
-    return (texts.join(small_side(spans), F.col("doc_id") == F.col("_id"), "left")
-            .withColumn("content", F.sha2("text", 256))
-            .join(small_side(copies), (F.col("doc_id") == F.col("_copy")) & (F.col("content") == F.col("_content")), "left")
-            .select("doc_id", "text", F.col("_copy").isNotNull().alias("copy"), "spans")
-            .mapInArrow(_keep_rest, "doc_id long, n_bytes long, n_removed long, n_spans long, kept_sha256 string, kept binary"))
+    pieces = dealt.cogroup(repeated.unionByName(copies, allowMissingColumns=True).groupBy("batch")).applyInArrow(
+        _pieces(shards), "shard long, batch long, docs binary, starts binary, lengths binary, hashes binary, text binary")
+    spans = stage(pieces.groupBy("shard").applyInArrow(_compare, "batch long, spans binary"), "repeats")
+    return dealt.cogroup(spans.unionByName(copies, allowMissingColumns=True).groupBy("batch")).applyInArrow(
+        _keep_rest, "doc_id long, n_bytes long, n_removed long, n_spans long, kept_sha256 string, kept binary")
