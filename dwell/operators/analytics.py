@@ -220,10 +220,34 @@ def usage_in_periods(sessions: DataFrame, periods: DataFrame) -> DataFrame:
         "device_id", "label", "start_at", "end_at", piece.alias("_us"),
         F.when(first_shared, 1).otherwise(0).alias("_touch"))
     keys = ["device_id", "label", "start_at", "end_at"]
-    agg = hits.groupBy(*keys).agg(F.sum("_us").alias("usage_us"), F.sum("_touch").alias("sessions_touched"))
-    out = p.join(agg, keys, "left")
-    return out.select(*keys, F.coalesce("usage_us", F.lit(0)).cast("long").alias("usage_us"),
-                      F.coalesce("sessions_touched", F.lit(0)).cast("long").alias("sessions_touched"))
+    # Periods without a hit count as zero; grouping, unlike a join, also matches null labels.
+    idle = p.select(*keys, F.lit(0).cast("long").alias("_us"), F.lit(0).alias("_touch"))
+    return hits.unionByName(idle).groupBy(*keys).agg(
+        F.sum("_us").cast("long").alias("usage_us"), F.sum("_touch").cast("long").alias("sessions_touched"))
+
+
+def usage_by_source(events: DataFrame, sessions: DataFrame) -> DataFrame:
+    """Events, devices and usage per collector source and UTC day.
+
+    A completed session belongs to the source of its first OPEN and is split at midnight.  A day
+    with usage but no event of the source has 0 events and 0 devices.
+    """
+    day = F.to_date("occurred_at").alias("event_date")
+    counted = events.groupBy("source", day).agg(F.count(F.lit(1)).alias("events"),
+                                                F.count_distinct("device_id").alias("devices"))
+    opened = (events.filter(F.col("event_type") == "OPEN").groupBy(*KEY, F.col("occurred_at").alias("started_at"))
+              .agg(F.min_by("source", order_struct()).alias("source")))
+    last = F.timestamp_micros(F.unix_micros("ended_at") - 1)
+    spans = (sessions.filter((F.col("status") == COMPLETED) & (F.col("ended_at") > F.col("started_at")))
+             .join(opened, [*KEY, "started_at"])
+             .select("source", "started_at", "ended_at",
+                     F.explode(F.sequence(F.to_date("started_at"), F.to_date(last))).alias("event_date")))
+    inside = (F.unix_micros(F.least("ended_at", F.to_timestamp(F.date_add("event_date", 1))))
+              - F.unix_micros(F.greatest("started_at", F.to_timestamp("event_date"))))
+    used = spans.groupBy("source", "event_date").agg(F.sum(inside).alias("usage_us"))
+    both = counted.unionByName(used, allowMissingColumns=True)
+    return both.groupBy("source", "event_date").agg(
+        *[F.coalesce(F.sum(c), F.lit(0)).cast("long").alias(c) for c in ("events", "devices", "usage_us")])
 
 
 def high_usage_days(series: DataFrame, quantile: float = 0.9) -> DataFrame:

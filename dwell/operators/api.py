@@ -13,7 +13,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from dwell.functions import contract as C
-from dwell.sources.tables import spread
 
 JSON_TIMESTAMP_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSS'Z'"
 
@@ -26,8 +25,8 @@ def admit(requests: DataFrame) -> DataFrame:
                .when(F.col("content_type").isNull() | (media != "application/json"), F.lit(415))
                .when(~F.col("valid"), F.lit(400))
                .otherwise(F.lit(202)))
-    # Checked once per request, after the spread (see ``check_records``).
-    out = spread(requests).select(*requests.columns, F.inline(F.array(rec))).withColumn("status", status)
+    # Checked once per request (see ``check_records``).
+    out = requests.select(*requests.columns, F.inline(F.array(rec))).withColumn("status", status)
     return out.select("request_id", "received_at", "status", *C.EVENT_FIELD_NAMES)
 
 

@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 
 from dwell.functions import contract as C
 from dwell.schemas import RAW_COLUMNS
-from dwell.sources.tables import spread
 
 RECORD_ID = ["topic", "partition", "offset"]
 IDENTITY = ["event_id", "occurred_at"]
@@ -33,9 +32,9 @@ def check_records(envelopes: DataFrame, profile: str = "contract") -> DataFrame:
     """
     rec = C.check_payload(_payload_text(), F.col("key"), profile)
     # The check's fields come out of a generator: evaluated once per row after
-    # the spread, and filters on them stay above it instead of being pushed
+    # the scan, and filters on them stay above it instead of being pushed
     # (with the whole check copied in) down to the scan.
-    out = spread(envelopes).select(*envelopes.columns, F.inline(F.array(rec)))
+    out = envelopes.select(*envelopes.columns, F.inline(F.array(rec)))
     return out.select(*envelopes.columns, "parsed", *C.EVENT_FIELD_NAMES, "violations", "valid",
                       F.get(F.col("violations"), 0).alias("reason"), "key_mismatch")
 

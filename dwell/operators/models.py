@@ -194,13 +194,14 @@ def _assign(df: DataFrame, centers: list[list[float]], cols: list[str]) -> Colum
     return best_i
 
 
-def classify_days(features: DataFrame, nights: DataFrame, k: int = 4, seed: int = 7,
-                  max_rounds: int = 50) -> DataFrame:
+def classify_days(features: DataFrame, nights: DataFrame, k: int = 4, seed: int = 7) -> DataFrame:
     """Cluster device-days on standardised usage, opens and night share.
 
     MLlib's k-means seeds the centers; Lloyd rounds then run on the
     distributed rows (only the k centers come to the driver) until no
     assignment changes, so every row is nearest its own cluster's mean.
+    Each round lowers the distances, so this ends.  Fewer than ``k`` distinct
+    rows cannot make ``k`` clusters and are an error.
     """
     from pyspark.ml.clustering import KMeans
     from pyspark.ml.feature import VectorAssembler
@@ -214,11 +215,15 @@ def classify_days(features: DataFrame, nights: DataFrame, k: int = 4, seed: int
     z = _standardize(rows.select("device_id", DAY, *cols), cols).select("device_id", DAY, *[f"z_{c}" for c in cols])
     z = z.checkpoint(eager=True)
     zcols = [f"z_{c}" for c in cols]
+    distinct = z.select(*zcols).distinct().limit(k).count()
+    if distinct < k:
+        raise ValueError(f"{k} clusters need as many distinct days; there are {distinct}")
     vec = VectorAssembler(inputCols=zcols, outputCol="features").transform(z)
     km = KMeans(k=k, seed=seed, featuresCol="features").fit(vec)
     centers = [list(map(float, c)) for c in km.clusterCenters()]
     assigned = z.withColumn("cluster", _assign(z, centers, zcols))
-    for _ in range(max_rounds):
+    stable = False
+    while not stable:
         means = {r["cluster"]: [r[c] for c in zcols]
                  for r in assigned.groupBy("cluster").agg(*[F.avg(c).alias(c) for c in zcols]).collect()}
         centers = [means.get(i, centers[i]) for i in range(len(centers))]
@@ -233,6 +238,4 @@ def classify_days(features: DataFrame, nights: DataFrame, k: int = 4, seed: int
         nxt = assigned.withColumn("_next", _assign(assigned, centers, zcols))
         stable = nxt.filter(F.col("_next") != F.col("cluster")).isEmpty()
         assigned = nxt.drop("cluster").withColumnRenamed("_next", "cluster").checkpoint(eager=True)
-        if stable:
-            break
     return assigned.select("device_id", DAY, F.col("cluster").cast("int"))

@@ -104,3 +104,8 @@ def device_daily_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 def app_daily_reach(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per app and day: devices that used or opened it, total usage and usage per device."""
     return A.app_daily_reach(daily(spark, data_dir))
+
+
+def usage_by_source(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Usage and event counts per collector source and UTC day, to compare phones, tablets and desktops."""
+    return A.usage_by_source(app_events(spark, data_dir), stored_sessions(spark, data_dir))

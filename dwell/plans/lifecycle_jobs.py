@@ -51,17 +51,19 @@ def export_history(spark: SparkSession, data_dir: str, start="2026-09-01", end="
 
 
 def apply_retention(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Flag expired dates, then keep only retained dates in a date-partitioned copy of the store.
+    """Flag expired events and drop their date partitions from a store loaded in this run.
 
-    The copy is written partitioned by date; dropping expired dates is then a
-    partition-level delete (here: not writing them), never a row rewrite.
+    Only whole ``event_date`` folders go; the files of retained dates are not touched.
     """
-    flagged = L.apply_retention(app_events(spark, data_dir))
     store = os.path.join(new_run_dir(spark, "retention"), "raw")
-    kept = (app_events(spark, data_dir).join(flagged.filter(~F.col("expired")), ["event_id", "occurred_at"],
-                                             "left_semi")
-            .withColumn("event_date", F.to_date("occurred_at")))
-    write_partitioned(kept, store, "event_date", ["device_id", "occurred_at"], mode="overwrite")
+    write_partitioned(app_events(spark, data_dir).withColumn("event_date", F.to_date("occurred_at")),
+                      store, "event_date", ["device_id", "occurred_at"], mode="overwrite")
+    flagged = L.apply_retention(app_events(spark, data_dir))
+    expired = flagged.filter("expired").select("event_date").distinct().collect()
+    path_of = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
+    files = path_of(store).getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    for row in expired:
+        files.delete(path_of(f"{store}/event_date={row['event_date']}"), True)
     return flagged
 
 

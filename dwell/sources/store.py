@@ -98,46 +98,39 @@ class EventStore:
         write_partitioned(with_event_date(rows.select(*RAW_COLUMNS)), self.path, "event_date",
                           ["device_id", "occurred_at"])
 
-    def session_history(self, bounds: DataFrame, margin_us: int, max_rounds: int = 64) -> DataFrame:
+    def session_history(self, bounds: DataFrame, margin_us: int) -> DataFrame:
         """Stored events of each (device_id, app) in ``bounds`` from ``lo_us`` on, widened so that
         every session overlapping ``[lo_us, ...)`` is read whole.
 
-        An event with no other event within ``margin_us`` (timeout plus debounce)
-        before it always starts a session.  While a key has events in the band
-        of that width below its current bound, the bound moves to the earliest
-        of them; each round reads only that band, with date pruning.  Keys
-        still widening after ``max_rounds`` are read from their first event.
+        A session starts after any CLOSE, and with any event that has no other within ``margin_us``
+        (timeout plus debounce) before it.  So while a key has events in the band of that width below
+        its bound, the bound moves to just after the last CLOSE in the band, which settles it, or
+        else to the earliest event.  Each round reads only that band, with date pruning.  A CLOSE that
+        shares its instant with another event settles nothing, as their order is not told by time.
         """
         t = F.unix_micros("occurred_at")
         key = ["device_id", "app"]
         bound = bounds.select(*key, "lo_us").checkpoint(eager=True)
-        settled = None
-        for _ in range(max_rounds):
-            low = bound.agg(F.min("lo_us")).first()[0]
-            if low is None:
-                break
+        settled = bound.limit(0)
+        while (low := bound.agg(F.min("lo_us")).first()[0]) is not None:
             first_date = F.to_date(F.timestamp_micros(F.lit(low - margin_us)))
-            band = (self.read().filter(F.col("event_date") >= first_date).join(bound, key)
-                        .filter((t >= F.col("lo_us") - F.lit(margin_us)) & (t < F.col("lo_us")))
-                        .groupBy(*key).agg(F.min(t).alias("lo_us")).checkpoint(eager=True))
-            done = bound.join(band, key, "left_anti")
-            settled = done if settled is None else settled.unionByName(done)
-            bound = band
-            if band.isEmpty():
-                break
-        else:
-            settled = bound.withColumn("lo_us", F.lit(None).cast("long")) if settled is None else \
-                settled.unionByName(bound.withColumn("lo_us", F.lit(None).cast("long")))
-        if settled is None:
-            settled = bound
+            instants = (self.read().filter(F.col("event_date") >= first_date).join(bound, key)
+                            .filter((t >= F.col("lo_us") - F.lit(margin_us)) & (t < F.col("lo_us")))
+                            .groupBy(*key, t.alias("_t"))
+                            .agg(F.count(F.lit(1)).alias("_n"), F.min("event_type").alias("_type")))
+            closed = F.max(F.when((F.col("_n") == 1) & (F.col("_type") == "CLOSE"), F.col("_t")))
+            band = instants.groupBy(*key).agg(F.min("_t").alias("_first"), closed.alias("_closed")).checkpoint(eager=True)
+            done = (bound.join(band, key, "left_anti")
+                         .unionByName(band.filter(F.col("_closed").isNotNull())
+                                          .select(*key, (F.col("_closed") + 1).alias("lo_us"))))
+            settled = settled.unionByName(done)
+            bound = band.filter(F.col("_closed").isNull()).select(*key, F.col("_first").alias("lo_us"))
         settled = settled.checkpoint(eager=True)
-        span = settled.agg(F.min("lo_us"), F.count_if(F.col("lo_us").isNull())).first()
         events = self.read()
-        if span[0] is not None and span[1] == 0:
-            events = events.filter(F.col("event_date") >= F.to_date(F.timestamp_micros(F.lit(span[0]))))
-        return (events.join(settled, key)
-                      .filter(F.col("lo_us").isNull() | (t >= F.col("lo_us")))
-                      .drop("lo_us"))
+        earliest = settled.agg(F.min("lo_us")).first()[0]
+        if earliest is not None:
+            events = events.filter(F.col("event_date") >= F.to_date(F.timestamp_micros(F.lit(earliest))))
+        return events.join(settled, key).filter(t >= F.col("lo_us")).drop("lo_us")
 
 
 class DeadLetterStore:

@@ -28,20 +28,6 @@ def read_table(spark: SparkSession, data_dir: str, name: str,
     return spark.read.schema(schema).parquet(table_path(data_dir, name))
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """``df`` with at least the session's default parallelism, for CPU-heavy row work.
-
-    A large input already has many scan splits and is returned unchanged; a
-    small file read as one split is spread round-robin so that parsing does
-    not run on a single core.
-    """
-    spark = df.sparkSession
-    want = spark.sparkContext.defaultParallelism
-    if df.isStreaming or df.rdd.getNumPartitions() >= want:
-        return df
-    return df.repartition(want)
-
-
 def read_envelopes(spark: SparkSession, source: str, *, fmt: str = "parquet",
                    streaming: bool = False, options: dict[str, str] | None = None,
                    max_files_per_trigger: int | None = None) -> DataFrame:

@@ -13,21 +13,21 @@ from dwell.sources.store import DeadLetterStore, EventStore
 from dwell.sources.tables import read_table
 
 # Made-up events for the tests.
-EID = "7a10bddd-8e2c-4c89-bb41-8e03995a5c0d"
+EID = "c41f0e96-53ab-4d27-9f68-2be7d1a90c35"
 
 
 def payload(**kw):
-    body = {"eventId": EID, "occurredAt": "2026-08-10T12:00:00Z", "eventType": "OPEN", "app": "instagram",
-            "source": "ios-shortcuts", "deviceId": "iphone-personal"}
+    body = {"eventId": EID, "occurredAt": "2026-07-23T12:00:00Z", "eventType": "OPEN", "app": "chess-club",
+            "source": "desk-agent", "deviceId": "laptop-study"}
     body.update(kw)
     return json.dumps(body).encode()
 
 
 def env(spark, rows):
     import datetime as dt
-    base = dt.datetime(2026, 8, 10, 12, 0, 1)
+    base = dt.datetime(2026, 7, 23, 12, 0, 1)
     return spark.createDataFrame(
-        [(b"iphone-personal" if k is None else k, v, "raw", p, o, base + dt.timedelta(seconds=o))
+        [(b"laptop-study" if k is None else k, v, "raw", p, o, base + dt.timedelta(seconds=o))
          for (k, v, p, o) in rows], ENVELOPE)
 
 
@@ -42,15 +42,15 @@ def test_identity_rules(spark):
         (None, payload(), 0, 0),                                           # first arrival
         (None, payload(), 0, 1),                                           # redelivery
         (None, payload(eventId=EID.upper()), 1, 2),                        # same id, upper case
-        (None, payload(occurredAt="2026-08-10T20:00:00+08:00"), 1, 3),     # same instant, other offset
+        (None, payload(occurredAt="2026-07-23T20:00:00+08:00"), 1, 3),     # same instant, other offset
         (None, payload(app="other"), 0, 4),                                # same identity, other payload
-        (None, payload(occurredAt="2026-08-10T13:00:00Z"), 0, 5),          # id reused later: new identity
+        (None, payload(occurredAt="2026-07-23T13:00:00Z"), 0, 5),          # id reused later: new identity
         (b"someone-else", payload(eventId="8a10bddd-8e2c-4c89-bb41-8e03995a5c0d"), 0, 6),
     ]
     store, dead = stores(spark)
     added = load_log(env(spark, rows), store, dead).orderBy("occurred_at").collect()
     assert [(r.event_id, r.occurred_at.hour, r.app, r.kafka_offset) for r in added] == \
-        [(EID, 12, "instagram", 0), (EID, 13, "instagram", 5)]
+        [(EID, 12, "chess-club", 0), (EID, 13, "chess-club", 5)]
     letters = dead.read().collect()
     assert [(r.offset, r.reason) for r in letters] == [(6, "KEY_MISMATCH")]
 
@@ -65,8 +65,8 @@ def test_second_run_changes_nothing(spark):
 
 
 def test_stored_identities_are_skipped(spark):
-    stored = spark.createDataFrame([(EID, __import__("datetime").datetime(2026, 8, 10, 12), None, "OPEN", "x",
-                                     "y", "iphone-personal", None, None, None)], RAW_EVENT)
+    stored = spark.createDataFrame([(EID, __import__("datetime").datetime(2026, 7, 23, 12), None, "OPEN", "x",
+                                     "y", "laptop-study", None, None, None)], RAW_EVENT)
     store, dead = stores(spark, base=[stored])
     added = load_log(env(spark, [(None, payload(), 0, 0)]), store, dead)
     assert added.count() == 0
