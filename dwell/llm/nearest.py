@@ -12,7 +12,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dwell.llm.common import stage
@@ -124,7 +124,7 @@ def _search(k: int):
         vectors = np.frombuffer(b"".join(table["vector"].to_pylist()), np.float64).reshape(len(ids), -1)
         queries, query_ids = vectors[asks], ids[asks]
         order = np.flatnonzero(~asks)[np.argsort(ids[~asks], kind="stable")]
-        found: list[tuple[np.ndarray, ...]] = []
+        found: list[tuple[int, list[dict]]] = []
         if len(queries) and len(order):
             # Equal vectors are one candidate with a list of ids, so ties stay cheap.
             raw = np.ascontiguousarray(vectors[order]).view(f"V{vectors.shape[1] * 8}").ravel()
@@ -149,10 +149,12 @@ def _search(k: int):
                 own = theirs == query_ids[number]
                 scores, theirs = scores[~own], theirs[~own]
                 best = np.lexsort((theirs, -scores))[:k]
-                found.append((np.full(len(best), query_ids[number]), theirs[best], scores[best]))
-        columns = [np.concatenate(c) for c in zip(*found)] if found else [np.empty(0, np.int64)] * 2 + [np.empty(0)]
-        return pa.table({"query_id": pa.array(columns[0], pa.int64()), "vec_id": pa.array(columns[1], pa.int64()),
-                         "score": pa.array(columns[2], pa.float64())})
+                found.append((query_ids[number], [{"far": -s, "vec_id": v} for s, v in zip(
+                    scores[best].tolist(), theirs[best].tolist())]))
+        near_type = pa.list_(pa.struct([("far", pa.float64()), ("vec_id", pa.int64())]))
+        return pa.table({"query_id": pa.array([f[0] for f in found], pa.int64()),
+                         "part": pa.array([table["part"][0].as_py()] * len(found), pa.int32()),
+                         "near": pa.array([f[1] for f in found], near_type)})
     return run
 
 
@@ -205,8 +207,14 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, *, k: int = 20, r
         F.explode(F.sequence(F.lit(0).cast("long"), blocks.cast("long") - 1)).alias("block"),
         F.pmod(F.xxhash64("vec_id"), F.lit(query_blocks)).cast("int").alias("query_block"))
     found = (candidates.unionByName(routed).groupBy("part", "block", "query_block")
-             .applyInArrow(_search(k), "query_id long, vec_id long, score double"))
-    best = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
-    return (found.groupBy("query_id", "vec_id").agg(F.max("score").alias("score"))
-            .withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k)
-            .select("query_id", "rank", "vec_id", "score"))
+             .applyInArrow(_search(k), "query_id long, part int, near array<struct<far:double,vec_id:long>>"))
+
+    def best(lists: DataFrame, *key: str) -> DataFrame:
+        """Merge the lists of a key; negative scores sort the best first and ties by id."""
+        merged = F.array_sort(F.array_distinct(F.flatten(F.collect_list("near"))))
+        return lists.groupBy(*key).agg(F.slice(merged, 1, k).alias("near"))
+
+    # First within each part, then over the parts, so lists stay short.
+    return (best(best(found, "query_id", "part"), "query_id").select("query_id", F.posexplode("near").alias("_at", "_near"))
+            .select("query_id", (F.col("_at") + 1).alias("rank"), F.col("_near.vec_id").alias("vec_id"),
+                    (-F.col("_near.far")).alias("score")))
