@@ -11,6 +11,8 @@ combined before the shuffle.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -19,7 +21,6 @@ from dwell.operators.sessions import COMPLETED, KEY
 from dwell.schemas import DAILY_COLUMNS
 
 
-
 def _minute() -> Column:
     return F.expr("INTERVAL 1 MINUTE")
 
@@ -37,33 +38,31 @@ def _overlap_us(lo: Column, hi: Column) -> Column:
             - F.unix_micros(F.greatest(F.col("started_at"), lo)))
 
 
-def _spans(sessions: DataFrame) -> DataFrame:
-    return sessions.filter((F.col("status") == COMPLETED) & (F.col("duration_us") > 0))
+def _pieces(sessions: DataFrame, bucket_of: Callable[[Column], Column], bucket: str,
+            *step: Column) -> DataFrame:
+    """Sessions with an OPEN, one row per ``bucket`` they use; ``_first`` marks the one they start in."""
+    done = F.col("status") == COMPLETED
+    used = done & (F.col("duration_us") > 0)
+    first = bucket_of(F.col("started_at"))
+    last = F.when(used, bucket_of(_last_instant())).otherwise(first)
+    return (sessions.filter(F.col("started_at").isNotNull())
+                    .select(*KEY, "started_at", "ended_at", "duration_us", done.alias("_done"), used.alias("_used"),
+                            F.posexplode(F.sequence(first, last, *step)).alias("_pos", bucket))
+                    .withColumn("_first", F.col("_pos") == 0))
 
 
-def _starts(sessions: DataFrame) -> DataFrame:
-    return sessions.filter(F.col("started_at").isNotNull()).select(
-        *KEY, "started_at", "duration_us",
-        (F.col("status") == COMPLETED).alias("_completed"))
+def _totals(lo: Column, hi: Column) -> list[Column]:
+    """Usage inside [lo, hi), and the completed sessions and opens that start there."""
+    return [F.sum(F.when(F.col("_used"), _overlap_us(lo, hi)).otherwise(0)).cast("long").alias("usage_us"),
+            F.count_if(F.col("_first") & F.col("_done")).alias("session_count"),
+            F.count_if(F.col("_first")).alias("open_count")]
 
 
-def _timed_rollup(sessions: DataFrame, bucket_of: callable, step: Column) -> DataFrame:
-    spans = (_spans(sessions)
-             .select(*KEY, "started_at", "ended_at",
-                     F.explode(F.sequence(bucket_of(F.col("started_at")),
-                                          bucket_of(_last_instant()), step)).alias("bucket_start")))
-    usage = spans.select(*KEY, "bucket_start",
-                         _overlap_us(F.col("bucket_start"), F.col("bucket_start") + step).alias("usage_us"),
-                         F.lit(0).alias("session_count"), F.lit(0).alias("open_count"))
-    counts = _starts(sessions).select(
-        *KEY, bucket_of(F.col("started_at")).alias("bucket_start"), F.lit(0).cast("long").alias("usage_us"),
-        F.col("_completed").cast("int").alias("session_count"), F.lit(1).alias("open_count"))
-    return (usage.unionByName(counts)
-                 .groupBy(*KEY, "bucket_start")
-                 .agg(F.sum("usage_us").cast("long").alias("usage_us"),
-                      F.sum("session_count").cast("long").alias("session_count"),
-                      F.sum("open_count").cast("long").alias("open_count"))
-                 .filter((F.col("usage_us") != 0) | (F.col("session_count") != 0) | (F.col("open_count") != 0)))
+def _timed_rollup(sessions: DataFrame, bucket_of: Callable[[Column], Column], step: Column) -> DataFrame:
+    return (_pieces(sessions, bucket_of, "bucket_start", step)
+            .groupBy(*KEY, "bucket_start")
+            .agg(*_totals(F.col("bucket_start"), F.col("bucket_start") + step))
+            .filter((F.col("usage_us") != 0) | (F.col("session_count") != 0) | (F.col("open_count") != 0)))
 
 
 def usage_minute(sessions: DataFrame) -> DataFrame:
@@ -84,30 +83,12 @@ def usage_hourly(sessions: DataFrame, tz: str = "UTC") -> DataFrame:
 
 def usage_daily(sessions: DataFrame, tz: str = "UTC") -> DataFrame:
     """Usage and session statistics per key and local date of ``tz``."""
-    spans = (_spans(sessions)
-             .select(*KEY, "started_at", "ended_at",
-                     F.explode(F.sequence(local_date(F.col("started_at"), tz),
-                                          local_date(_last_instant(), tz))).alias("local_date")))
-    usage = spans.select(
-        *KEY, "local_date",
-        _overlap_us(local_day_start(F.col("local_date"), tz),
-                    local_day_start(F.date_add("local_date", 1), tz)).alias("usage_us"),
-        F.lit(0).alias("session_count"), F.lit(0).alias("open_count"),
-        F.lit(0).cast("long").alias("completed_duration_us"),
-        F.lit(None).cast("long").alias("max_session_us"))
-    starts = _starts(sessions).select(
-        *KEY, local_date(F.col("started_at"), tz).alias("local_date"),
-        F.lit(0).cast("long").alias("usage_us"),
-        F.col("_completed").cast("int").alias("session_count"), F.lit(1).alias("open_count"),
-        F.when(F.col("_completed"), F.col("duration_us")).otherwise(0).alias("completed_duration_us"),
-        F.when(F.col("_completed"), F.col("duration_us")).alias("max_session_us"))
-    out = (usage.unionByName(starts)
-                .groupBy(*KEY, "local_date")
-                .agg(F.sum("usage_us").cast("long").alias("usage_us"),
-                     F.sum("session_count").cast("long").alias("session_count"),
-                     F.sum("open_count").cast("long").alias("open_count"),
-                     F.sum("completed_duration_us").cast("long").alias("completed_duration_us"),
-                     F.max("max_session_us").alias("max_session_us")))
+    started = F.when(F.col("_first") & F.col("_done"), F.col("duration_us"))
+    out = (_pieces(sessions, lambda ts: local_date(ts, tz), "local_date")
+           .groupBy(*KEY, "local_date")
+           .agg(*_totals(local_day_start(F.col("local_date"), tz), local_day_start(F.date_add("local_date", 1), tz)),
+                F.coalesce(F.sum(started), F.lit(0)).cast("long").alias("completed_duration_us"),
+                F.max(started).alias("max_session_us")))
     nonzero = ((F.col("usage_us") != 0) | (F.col("session_count") != 0) | (F.col("open_count") != 0)
                | (F.col("completed_duration_us") != 0))
     return out.filter(nonzero).select(*DAILY_COLUMNS)

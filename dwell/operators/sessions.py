@@ -126,10 +126,9 @@ def sessionize(events: DataFrame, as_of=None, debounce="5s", timeout="4h",
         F.count_if(F.col("_open")).alias("_opens"),
         F.max("_next_group_at").alias("_next_group_t"),
         F.max("_t").alias("_last_t"),
+        # The session id is the id of the group's first event; rollups do not ask for it.
+        F.max(F.when(F.col("_start"), F.col("event_id"))).alias("_sid"),
     )
-    # The session id is the id of the group's first event.
-    firsts = ev.filter("_start").select(*KEY, "_group", F.col("event_id").alias("_sid"))
-    groups = groups.join(firsts, [*KEY, "_group"])
     as_of_us = F.unix_micros(as_of_col)
     status = (F.when(F.col("_opens") == 0, F.lit(UNMATCHED_CLOSE))
                .when(F.col("ended_at").isNotNull(), F.lit(COMPLETED))

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from dwell.operators import analytics as A
 from dwell.operators.rollups import usage_daily
-from dwell.plans.common import app_events, daily, daily_series, hourly, stored_sessions
+from dwell.plans.common import app_events, daily, daily_series, hourly, hours_and_series, stored_sessions
 from dwell.sources.tables import read_table
 
 
@@ -32,7 +32,7 @@ def session_length_stats(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def night_usage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Usage per night (22:00-06:00), its share of that day, and its trend per key."""
-    return A.night_usage(hourly(spark, data_dir))
+    return A.night_usage(hourly(spark, data_dir).checkpoint(eager=True))
 
 
 def weekend_vs_weekday(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -52,7 +52,7 @@ def rolling_usage(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def hourly_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Usage by hour of day per key: total, mean per series date and share of the key's total."""
-    return A.hourly_profile(hourly(spark, data_dir), daily_series(spark, data_dir))
+    return A.hourly_profile(*hours_and_series(spark, data_dir))
 
 
 def daily_trend(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -62,7 +62,7 @@ def daily_trend(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def usage_spikes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hours far above the same hour of day on the preceding week's dates."""
-    return A.usage_spikes(hourly(spark, data_dir), daily_series(spark, data_dir))
+    return A.usage_spikes(*hours_and_series(spark, data_dir))
 
 
 def usage_in_periods(spark: SparkSession, data_dir: str) -> DataFrame:

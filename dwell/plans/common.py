@@ -4,12 +4,14 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from dwell.config import checkpoint_root
 from dwell.operators.rollups import densify_daily, usage_daily, usage_hourly
 from dwell.operators.sessions import sessionize
 from dwell.sources.tables import read_table
 
 
 def app_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    checkpoint_root(spark)  # jobs keep what they use more than once below the shared folder
     return read_table(spark, data_dir, "app_events")
 
 
@@ -32,4 +34,12 @@ def hourly(spark: SparkSession, data_dir: str, tz: str = "UTC") -> DataFrame:
 
 def daily_series(spark: SparkSession, data_dir: str) -> DataFrame:
     """The regular UTC daily series of the stored events (idle days as zeros)."""
-    return densify_daily(daily(spark, data_dir))
+    return densify_daily(daily(spark, data_dir).checkpoint(eager=True))
+
+
+def hours_and_series(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+    """The hourly rollup and the daily series, both from one pass over the events."""
+    sessions = stored_sessions(spark, data_dir).select(
+        "device_id", "app", "started_at", "ended_at", "duration_us", "status").checkpoint(eager=True)
+    return (usage_hourly(sessions).checkpoint(eager=True),
+            densify_daily(usage_daily(sessions).checkpoint(eager=True)))

@@ -9,16 +9,22 @@ from pyspark.sql import functions as F
 
 from dwell.config import new_run_dir
 from dwell.operators import analytics as A, models as Mo
-from dwell.plans.common import daily_series, hourly, stored_sessions
+from dwell.plans.common import daily_series, hourly, hours_and_series, stored_sessions
 
 
 def _nights(spark: SparkSession, data_dir: str) -> DataFrame:
-    return A.night_usage(hourly(spark, data_dir))
+    return A.night_usage(hourly(spark, data_dir).checkpoint(eager=True))
+
+
+def _features_and_nights(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+    hours, series = hours_and_series(spark, data_dir)
+    nights = A.night_usage(hours)
+    return Mo.daily_features(series, nights), nights
 
 
 def daily_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """One feature row per key and day using only past days, labelled with the next day's usage."""
-    return Mo.daily_features(daily_series(spark, data_dir), _nights(spark, data_dir))
+    return _features_and_nights(spark, data_dir)[0]
 
 
 def forecast_moving_average(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -42,14 +48,14 @@ def forecast_regression(spark: SparkSession, data_dir: str, cutoff: str = "2026-
     feats = daily_features(spark, data_dir).checkpoint(eager=True)
     preds, _ = Mo.forecast_regression(feats, cutoff, os.path.join(run, f"model-cutoff={cutoff}"))
     path = os.path.join(run, "predictions")
-    (preds.withColumn("model", F.lit("regression")).write.partitionBy("model", "target_date")
+    (preds.withColumn("model", F.lit("regression")).repartitionByRange("target_date", "device_id").write.partitionBy("model", "target_date")
           .parquet(path))
     return spark.read.parquet(path).select("device_id", "app", "local_date", "target_date", "predicted_us")
 
 
 def predict_busy_hours(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each weekday, the three hours with the highest mean usage per key."""
-    return Mo.predict_busy_hours(A.dense_hourly(hourly(spark, data_dir), daily_series(spark, data_dir)))
+    return Mo.predict_busy_hours(A.dense_hourly(*hours_and_series(spark, data_dir)))
 
 
 def abnormal_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -59,7 +65,7 @@ def abnormal_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def classify_days(spark: SparkSession, data_dir: str) -> DataFrame:
     """Device-days grouped into four usage patterns by k-means on standardised features."""
-    return Mo.classify_days(daily_features(spark, data_dir), _nights(spark, data_dir))
+    return Mo.classify_days(*_features_and_nights(spark, data_dir))
 
 
 def night_change(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -77,7 +83,7 @@ def evaluate_forecasts(spark: SparkSession, data_dir: str) -> DataFrame:
     cl = Mo.forecast_classical(series).select(*ma.columns)
     preds = ma.unionByName(es).unionByName(cl)
     run = new_run_dir(spark, "forecasts")
-    preds.write.partitionBy("model", "local_date").parquet(os.path.join(run, "predictions"))
+    preds.repartitionByRange("model", "local_date", "device_id").write.partitionBy("model", "local_date").parquet(os.path.join(run, "predictions"))
     stored = spark.read.parquet(os.path.join(run, "predictions"))
     resid, summary = Mo.evaluate(stored, series)
     resid.write.partitionBy("model").parquet(os.path.join(run, "residuals"))

@@ -132,19 +132,19 @@ def rebuild(events: DataFrame, dates: list[dt.date], sessions_path: str, rollup_
     date_cols = [F.lit(str(d)).cast("date") for d in dates]
     while True:
         window = events.filter((t >= F.lit(lo)) & (t < F.lit(hi)))
-        sessions = S.sessionize(window, as_of=as_of, debounce=debounce, timeout=timeout)
+        sessions = S.sessionize(window, as_of=as_of, debounce=debounce, timeout=timeout,
+                                 keep_extent=True)
         if latest is None or hi > latest:
             break
-        # A session of the dates is final once its key has no event within
-        # the margin below the window's edge; otherwise widen the window.
-        near_edge = window.filter(t >= F.lit(hi - margin)).select(*S.KEY).distinct()
-        unsettled = (sessions.filter(F.col("session_date").isin(*date_cols)
-                                     & (F.col("status") != S.COMPLETED))
-                             .join(near_edge, S.KEY, "left_semi"))
+        # Only an unclosed session whose own last event lies within the margin
+        # below the window's edge can still change; otherwise stop widening.
+        unsettled = sessions.filter((F.col("session_date") <= F.lit(str(max(dates))).cast("date"))
+                                    & ~F.col("status").isin(S.COMPLETED, S.UNMATCHED_CLOSE)
+                                    & (F.col("last_event_us") >= F.lit(hi - margin)))
         if unsettled.isEmpty():
             break
         hi += hi - first
-    sessions = sessions.checkpoint(eager=True)
+    sessions = sessions.select(*SESSION_COLUMNS).checkpoint(eager=True)
     write_sessions(sessions.filter(F.col("session_date").isin(*date_cols)), sessions_path, "overwrite")
     write_rollups(sessions, rollup_root, mode="overwrite", dates=dates)
     return sessions.filter(F.col("session_date").isin(*date_cols))

@@ -15,6 +15,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from dwell.functions.timeutil import local_date
 from dwell.plans.session_jobs import write_rollups
 from dwell.schemas import SESSION, SESSION_COLUMNS
 from dwell.sources.store import _ensure_table
@@ -35,9 +36,9 @@ class RollupStream:
                     .join(self.stored().select("session_id", "first_event_at"),
                           ["session_id", "first_event_at"], "left_anti"))
         new.write.mode("append").parquet(self.sessions_path)
-        # Dates the batch touches: its sessions' start dates and every date a span covers.
-        last = F.to_date(F.timestamp_micros(F.unix_micros(F.coalesce("ended_at", "started_at")) - 1))
-        first = F.to_date(F.coalesce("started_at", "ended_at"))
+        # Local dates the batch touches: its sessions' start dates and every date a span covers.
+        last = local_date(F.timestamp_micros(F.unix_micros(F.coalesce("ended_at", "started_at")) - 1), self.tz)
+        first = local_date(F.coalesce("started_at", "ended_at"), self.tz)
         spans = batch.filter(F.col("started_at").isNotNull()).select(
             F.explode(F.sequence(first, F.greatest(first, last))).alias("d"))
         dates = sorted(r.d for r in spans.distinct().collect())

@@ -10,6 +10,7 @@ from dwell.operators.sessions import sessionize
 from dwell.plans import lifecycle_jobs
 from dwell.schemas import RAW_EVENT
 from dwell.sources.store import EventStore
+from dwell.streaming.rollups import RollupStream
 
 
 def at(day, hour, minute=0):
@@ -71,3 +72,11 @@ def test_too_few_days_for_the_clusters(spark):
     nights = spark.createDataFrame([], "device_id string, night_date date, night_us long")
     with pytest.raises(ValueError, match="distinct"):
         models.classify_days(features, nights)
+
+
+def test_streamed_rollup_uses_local_dates(spark, tmp_path):
+    """An evening in UTC is the next day in Kolkata."""
+    stored = events(spark, [(at(1, 20), "OPEN", "a"), (at(1, 21), "CLOSE", "a")])
+    stream = RollupStream(spark, str(tmp_path / "rollups"), tz="Asia/Kolkata")
+    stream.handle(sessionize(stored), 0)
+    assert [(r.local_date, r.usage_us) for r in stream.daily().collect()] == [(dt.date(2026, 7, 2), 3_600_000_000)]
