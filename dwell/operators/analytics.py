@@ -292,6 +292,34 @@ def current_status(events: DataFrame, as_of="2026-10-05T20:00:00Z", timeout="4h"
                        F.col("_last.occurred_at").alias("last_event_at"), in_use.alias("in_use"))
 
 
+def dashboard_snapshot(events: DataFrame, sessions: DataFrame, hourly: DataFrame, daily: DataFrame, now: Column) -> DataFrame:
+    """Per device at ``now``: apps in use, latest event and its delay, today's usage and latest session.
+
+    ``hourly`` and ``daily`` hold the rollup rows of today.  A device without usage today has zeros.
+    """
+    in_use = (current_status(events, now).filter("in_use").groupBy("device_id")
+              .agg(F.array_sort(F.collect_list("app")).alias("apps_in_use")))
+    newest = events.groupBy("device_id").agg(F.max(F.struct("occurred_at", "received_at")).alias("_last"))
+    today = daily.groupBy("device_id").agg(F.sum("usage_us").alias("usage_today_us"),
+                                           F.sum("open_count").alias("open_count_today"))
+    hours = hourly.groupBy("device_id").agg(F.array(*[
+        F.coalesce(F.sum(F.when(F.col("local_hour") == h, F.col("usage_us"))), F.lit(0).cast("long"))
+        for h in range(24)]).alias("usage_by_hour"))
+    latest = (sessions.filter(F.col("status") == COMPLETED).groupBy("device_id")
+              .agg(F.max_by("duration_us", F.struct("ended_at", "started_at")).alias("latest_duration_us")))
+    out = newest
+    for part in (in_use, today, hours, latest):
+        out = out.join(part, "device_id", "left")
+    zero = F.lit(0).cast("long")
+    return out.select(
+        "device_id", F.coalesce("apps_in_use", F.array().cast("array<string>")).alias("apps_in_use"),
+        F.col("_last.occurred_at").alias("last_event_at"),
+        (F.unix_micros("_last.received_at") - F.unix_micros("_last.occurred_at")).alias("last_delay_us"),
+        F.coalesce("usage_today_us", zero).alias("usage_today_us"),
+        F.coalesce("open_count_today", zero).alias("open_count_today"),
+        F.coalesce("usage_by_hour", F.array_repeat(zero, 24)).alias("usage_by_hour"), "latest_duration_us")
+
+
 def latest_session(sessions: DataFrame) -> DataFrame:
     """Most recent completed session per key, by end, then start, then id."""
     done = sessions.filter(F.col("status") == COMPLETED)

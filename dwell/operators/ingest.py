@@ -95,6 +95,16 @@ def first_records(checked: DataFrame) -> DataFrame:
                       F.col("offset").alias("kafka_offset"))
 
 
+def replayable_records(checked: DataFrame) -> DataFrame:
+    """Dead letters that pass every check now: the earliest per identity, at its position in the source log."""
+    first = _first_by_arrival(
+        checked.filter("valid"),
+        ["original_timestamp", "original_topic", "original_partition", "original_offset", *RECORD_ID],
+        ["event_type", "app", "source", "device_id", "original_partition", "original_offset"])
+    return first.select(*EVENT_FIELDS, F.col("original_partition").alias("kafka_partition"),
+                        F.col("original_offset").alias("kafka_offset"))
+
+
 def new_events(candidates: DataFrame, stored_identities: DataFrame) -> DataFrame:
     """Insert-if-absent: candidates whose identity the store does not hold."""
     return candidates.join(stored_identities.select(*IDENTITY), IDENTITY, "left_anti")

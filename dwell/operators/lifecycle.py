@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+import string
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from dwell.functions.contract import SLUG_PATTERN
 from dwell.functions.timeutil import instant
 from dwell.schemas import RAW_COLUMNS
 
@@ -78,3 +81,23 @@ def anonymize(raw: DataFrame, salt: str = "demo-salt", grain: str = "hour") -> D
                                 F.unix_micros("occurred_at").cast("string")), 256)
     return raw.select(event_key.alias("event_key"), device_hash.alias("device_hash"),
                       F.date_trunc(grain, "occurred_at").alias("occurred_at"), "event_type", "app")
+
+
+def repair_events(events: DataFrame) -> DataFrame:
+    """Events with ``status`` CLEAN, REPAIRED or QUARANTINED by their app, source and device id.
+
+    A repair trims blanks, tabs and line breaks and lower-cases A to Z.  It applies only if all three
+    fields are valid afterwards; a row that stays invalid, or holds a null there, keeps its values.
+    """
+    fields = ["app", "source", "device_id"]
+    repaired = {c: F.translate(F.btrim(F.col(c), F.lit(" \t\r\n")), string.ascii_uppercase, string.ascii_lowercase)
+                for c in fields}
+
+    def valid(values: list[Column]) -> Column:
+        app, source, device = (v.rlike(SLUG_PATTERN) for v in values)
+        return F.coalesce(app & source & device, F.lit(False))
+
+    status = (F.when(valid([F.col(c) for c in fields]), "CLEAN")
+               .when(valid(list(repaired.values())), "REPAIRED").otherwise("QUARANTINED"))
+    return events.withColumn("status", status).withColumns(
+        {c: F.when(F.col("status") == "REPAIRED", repaired[c]).otherwise(F.col(c)) for c in fields})

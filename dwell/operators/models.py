@@ -16,6 +16,8 @@ from dwell.functions.timeutil import date_lit
 from dwell.operators.sessions import COMPLETED, KEY
 
 DAY = "local_date"
+#: Per-key forecast models, preferred first.
+MODELS = ["moving_average", "exp_smoothing", "seasonal_naive", "ar1"]
 FEATURES = ["lag1_us", "lag7_us", "mean7_us", "std7_us", "open_count", "night_share", "weekday"]
 
 
@@ -98,6 +100,35 @@ def forecast_classical(series: DataFrame) -> DataFrame:
     return seasonal.unionByName(ar1)
 
 
+def daily_forecasts(series: DataFrame) -> DataFrame:
+    """The next-date forecasts of all four per-key models."""
+    columns = [*KEY, DAY, "target_date", "model", "predicted_us"]
+    smoothed = forecast_exp_smoothing(series).withColumn("model", F.lit("exp_smoothing"))
+    return (forecast_moving_average(series).select(*columns).unionByName(smoothed.select(*columns))
+            .unionByName(forecast_classical(series).select(*columns)))
+
+
+def next_day_forecast(series: DataFrame, tolerance: float = 1e-6) -> DataFrame:
+    """Each key's usage on the day after the series, by the model with the least mean absolute error.
+
+    Models within ``tolerance`` of the least error tie; the first of ``MODELS`` wins.  A series of one
+    day has no error to compare and takes exponential smoothing, the only model that needs one value.
+    """
+    target = F.date_add(series.agg(F.max(DAY)).scalar(), 1)
+    actual = series.select(*KEY, F.col(DAY).alias("target_date"), F.col("usage_us").alias("_actual"))
+    per_model = (daily_forecasts(series).filter(F.col("predicted_us").isNotNull())
+                 .join(actual, [*KEY, "target_date"], "left")
+                 .groupBy(*KEY, "model").agg(
+                     F.avg(F.abs(F.col("_actual") - F.col("predicted_us"))).alias("mae_us"),
+                     F.max(F.when(F.col("_actual").isNull(), F.col("predicted_us"))).alias("predicted_us")))
+    order = F.array_position(F.array(*[F.lit(m) for m in MODELS]), F.col("model"))
+    least = F.min("mae_us").over(Window.partitionBy(*KEY))
+    close = per_model.withColumn("_least", least).filter(
+        F.col("_least").isNull() | (F.col("mae_us") <= F.col("_least") * (1 + tolerance)))
+    best = close.groupBy(*KEY).agg(F.min_by(F.struct("model", "predicted_us", "mae_us"), order).alias("_best"))
+    return best.select(*KEY, target.alias("target_date"), "_best.*")
+
+
 def forecast_regression(features: DataFrame, cutoff: str = "2026-09-15", model_path: str | None = None):
     """One pooled linear model of the next date's usage, trained on labels known by ``cutoff``.
 

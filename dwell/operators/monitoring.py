@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from dwell.functions.quantiles import exact_quantiles
 from dwell.functions.timeutil import micros
 from dwell.operators.ingest import RECORD_ID
+from dwell.operators.sessions import ABANDONED, SUPERSEDED, UNMATCHED_CLOSE
 
 
 def latency_stats(raw: DataFrame, target="1s") -> DataFrame:
@@ -150,3 +151,30 @@ def stored_row_counts(raw: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("rows"), F.count_distinct("device_id").alias("devices"),
         F.count_if(F.col("event_type") == "OPEN").alias("opens"),
         F.count_if(F.col("event_type") == "CLOSE").alias("closes"))
+
+
+def collector_health(checked: DataFrame, sessions: DataFrame) -> DataFrame:
+    """Per device: log records, invalid and repeated ones, the latest record, and missed opens and closes.
+
+    A device is named by the record's key; records without a key belong to no device.  Devices found
+    on one side only have zeros, and no latest record, for the other.
+    """
+    records = (checked.filter(F.col("key").isNotNull())
+                      .select(*RECORD_ID, F.col("key").cast("string").alias("device_id"), "timestamp", "valid",
+                              "event_id", "occurred_at")
+                      .dropDuplicates(RECORD_ID))
+    identity = [F.when(F.col("valid"), F.col(c)) for c in ("event_id", "occurred_at")]
+    logged = records.groupBy("device_id").agg(
+        F.count(F.lit(1)).alias("records"), F.count_if(~F.col("valid")).alias("invalid"),
+        (F.count_if("valid") - F.count_distinct(*identity)).alias("redelivered"),
+        F.max("timestamp").alias("last_record_at"))
+    paired = sessions.groupBy("device_id").agg(
+        F.count(F.lit(1)).alias("sessions"),
+        F.count_if(F.col("status").isin(SUPERSEDED, ABANDONED)).alias("missed_closes"),
+        F.count_if(F.col("status") == UNMATCHED_CLOSE).alias("missed_opens"))
+    def total(name: str) -> Column:
+        return F.coalesce(name, F.lit(0)).cast("long").alias(name)
+
+    return logged.join(paired, "device_id", "full").select(
+        "device_id", total("records"), total("invalid"), total("redelivered"), "last_record_at",
+        total("sessions"), total("missed_closes"), total("missed_opens"))

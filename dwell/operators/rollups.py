@@ -13,7 +13,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from dwell.functions.timeutil import local_date, local_day_start, local_hour_start, local_ts
@@ -94,6 +94,27 @@ def usage_daily(sessions: DataFrame, tz: str = "UTC") -> DataFrame:
     return out.filter(nonzero).select(*DAILY_COLUMNS)
 
 
+def screen_time_daily(sessions: DataFrame) -> DataFrame:
+    """Per device and UTC date: time with any app open, time summed over apps, most apps open at once.
+
+    Sessions are cut at full hours, so each hour's open count starts from 0 and a busy device's day
+    spreads over 24 windows.  Opens and closes at one instant are summed before the window.
+    """
+    pieces = _pieces(sessions, lambda ts: F.date_trunc("hour", ts), "_hour", _hour()).filter("_used")
+    lo = F.unix_micros(F.greatest("started_at", "_hour"))
+    hi = F.unix_micros(F.least(F.col("ended_at"), F.col("_hour") + _hour()))
+    edges = pieces.select("device_id", "_hour", F.inline(F.array(
+        F.struct(lo.alias("_t"), F.lit(1).alias("_step")), F.struct(hi.alias("_t"), F.lit(-1).alias("_step")))))
+    w = Window.partitionBy("device_id", "_hour").orderBy("_t")
+    spans = (edges.groupBy("device_id", "_hour", "_t").agg(F.sum("_step").alias("_step"))
+                  .select("device_id", F.to_date("_hour").alias("local_date"), F.sum("_step").over(w).alias("_open"),
+                          (F.lead("_t").over(w) - F.col("_t")).alias("_us"))
+                  .filter("_open > 0"))
+    return spans.groupBy("device_id", "local_date").agg(
+        F.sum("_us").alias("screen_us"), F.sum(F.col("_open") * F.col("_us")).alias("app_usage_us"),
+        F.max("_open").cast("int").alias("max_open_apps"))
+
+
 def densify_daily(daily: DataFrame) -> DataFrame:
     """A row for every date of every key, from the key's first date to the table's last.
 

@@ -60,3 +60,8 @@ def dead_letter_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 def stored_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stored rows, devices, opens and closes per UTC date and source partition."""
     return M.stored_row_counts(app_events(spark, data_dir))
+
+
+def collector_health(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each device's collector works: last report, invalid and repeated records, missed events."""
+    return M.collector_health(check_records(usage_log(spark, data_dir)), stored_sessions(spark, data_dir))

@@ -105,3 +105,17 @@ def sessions_from_api(spark: SparkSession, data_dir: str) -> DataFrame:
     load_log(records, store, dead)
     events = store.read().withColumnRenamed("kafka_offset", "request_id")
     return sessionize(events, tiebreak=["request_id", "event_id"])
+
+
+def repair_stored_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write clean and repaired events to a new store by date and the rest to quarantine; returns both."""
+    run = new_run_dir(spark, "repair")
+    checked = L.repair_events(app_events(spark, data_dir)).withColumn("event_date", F.to_date("occurred_at"))
+    usable = F.col("status") != "QUARANTINED"
+    parts = []
+    for name, rows in (("raw", checked.filter(usable)), ("quarantine", checked.filter(~usable))):
+        path = os.path.join(run, name)
+        write_partitioned(rows, path, "event_date", ["device_id", "occurred_at"])
+        parts.append(spark.read.schema(checked.schema).parquet(path))
+    return parts[0].unionByName(parts[1]).select(
+        "event_id", "occurred_at", "event_type", "app", "source", "device_id", "status")

@@ -64,3 +64,13 @@ def load_log(envelopes: DataFrame, store: EventStore, dead: DeadLetterStore,
     added = added.checkpoint(eager=True)
     with_retries(lambda: store.append(added), attempts)
     return added
+
+
+def replay(dlq_records: DataFrame, store: EventStore, dead: DeadLetterStore) -> DataFrame:
+    """Append the valid, not yet stored events of a dead-letter topic; a second run adds nothing."""
+    checked = ingest.check_records(dlq_records)
+    dead.append(dead_letter_rows(checked, dead, None))
+    # Materialise before appending to the table the anti-join read.
+    added = ingest.to_raw_rows(ingest.new_events(ingest.replayable_records(checked), store.identities())).checkpoint(eager=True)
+    store.append(added)
+    return added

@@ -76,15 +76,18 @@ def night_change(spark: SparkSession, data_dir: str) -> DataFrame:
 def evaluate_forecasts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store forecasts by model and date and their residuals; returns per-model errors."""
     series = daily_series(spark, data_dir).checkpoint(eager=True)
-    ma = Mo.forecast_moving_average(series).select("device_id", "app", "local_date", "target_date", "model",
-                                                   "predicted_us")
-    es = Mo.forecast_exp_smoothing(series).withColumn("model", F.lit("exp_smoothing")) \
-        .select(*ma.columns)
-    cl = Mo.forecast_classical(series).select(*ma.columns)
-    preds = ma.unionByName(es).unionByName(cl)
+    preds = Mo.daily_forecasts(series)
     run = new_run_dir(spark, "forecasts")
     preds.repartitionByRange("model", "local_date", "device_id").write.partitionBy("model", "local_date").parquet(os.path.join(run, "predictions"))
     stored = spark.read.parquet(os.path.join(run, "predictions"))
     resid, summary = Mo.evaluate(stored, series)
     resid.write.partitionBy("model").parquet(os.path.join(run, "residuals"))
     return summary
+
+
+def next_day_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Usage on the day after the data ends, by each key's best model so far; stored apart from facts."""
+    path = os.path.join(new_run_dir(spark, "next-day"), "predictions")
+    forecast = Mo.next_day_forecast(daily_series(spark, data_dir).checkpoint(eager=True))
+    forecast.write.parquet(path)
+    return spark.read.schema(forecast.schema).parquet(path)

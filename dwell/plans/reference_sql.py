@@ -394,7 +394,45 @@ SELECT s.session_id, s.first_event_at, s.device_id, s.app, s.status,
        e.next_t - e.last_t AS gap_us
 FROM sessions s JOIN ext e USING (device_id, app, session_id, first_event_at)""")
 
+SCREEN_TIME_DAILY_SQL = _q(SESSIONS_CTE, """
+, pieces AS (
+  SELECT device_id, CAST(d AS DATE) AS local_date, greatest(epoch_us(started_at), epoch_us(d)) AS lo,
+         least(epoch_us(ended_at), epoch_us(d) + 86400000000) AS hi
+  FROM (SELECT *, unnest(generate_series(date_trunc('day', started_at), ended_at - INTERVAL 1 MICROSECOND,
+                                         INTERVAL 1 DAY)) AS d
+        FROM sessions WHERE status = 'COMPLETED' AND duration_us > 0)
+), edges AS (
+  SELECT device_id, local_date, t, sum(step) AS step
+  FROM (SELECT device_id, local_date, lo AS t, 1 AS step FROM pieces
+        UNION ALL SELECT device_id, local_date, hi, -1 FROM pieces) GROUP BY ALL
+), spans AS (
+  SELECT device_id, local_date, sum(step) OVER w AS open, lead(t) OVER w - t AS us
+  FROM edges WINDOW w AS (PARTITION BY device_id, local_date ORDER BY t)
+)
+SELECT device_id, local_date, CAST(sum(us) AS BIGINT) AS screen_us, CAST(sum(open * us) AS BIGINT) AS app_usage_us,
+       CAST(max(open) AS INTEGER) AS max_open_apps
+FROM spans WHERE open > 0 GROUP BY ALL""")
+
+REPAIR_STORED_EVENTS_SQL = """
+WITH fixed AS (
+  SELECT *, lower(trim(app, E' \\t\\r\\n')) AS a, lower(trim(source, E' \\t\\r\\n')) AS s,
+         lower(trim(device_id, E' \\t\\r\\n')) AS d, '[a-z0-9][a-z0-9._-]{0,99}' AS slug
+  FROM app_events
+), judged AS (
+  SELECT *, CASE WHEN regexp_full_match(app, slug) AND regexp_full_match(source, slug)
+                      AND regexp_full_match(device_id, slug) THEN 'CLEAN'
+                 WHEN regexp_full_match(a, slug) AND regexp_full_match(s, slug) AND regexp_full_match(d, slug)
+                 THEN 'REPAIRED' ELSE 'QUARANTINED' END AS status
+  FROM fixed
+)
+SELECT event_id, occurred_at, event_type, CASE status WHEN 'REPAIRED' THEN a ELSE app END AS app,
+       CASE status WHEN 'REPAIRED' THEN s ELSE source END AS source,
+       CASE status WHEN 'REPAIRED' THEN d ELSE device_id END AS device_id, status
+FROM judged"""
+
 REFERENCE_SQL: dict[str, str] = {
+    "screen_time_daily": SCREEN_TIME_DAILY_SQL,
+    "repair_stored_events": REPAIR_STORED_EVENTS_SQL,
     "sessionize": SESSIONIZE_SQL,
     "incomplete_sessions": INCOMPLETE_SESSIONS_SQL,
     "sessions_between": SESSIONS_BETWEEN_SQL,

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from dwell.config import new_run_dir
 from dwell.functions.timeutil import micros
-from dwell.operators import rollups, sessions as S
+from dwell.operators import analytics as A, rollups, sessions as S
 from dwell.plans.common import app_events, stored_sessions
 from dwell.plans.ingest_jobs import stored_events_after_load
 from dwell.schemas import DAILY_COLUMNS, SESSION_COLUMNS
@@ -166,3 +166,21 @@ def rebuild_sessions(spark: SparkSession, data_dir: str,
 def session_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per session, the gap from its last event to the key's next session start."""
     return S.session_gaps(app_events(spark, data_dir))
+
+
+def screen_time_daily(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Time each device was really in use per UTC day, counting overlapping apps once."""
+    return rollups.screen_time_daily(stored_sessions(spark, data_dir))
+
+
+def dashboard_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Everything the dashboard shows per device at the latest event, from stored sessions and rollups."""
+    run = new_run_dir(spark, "dashboard")
+    events, sessions_path = app_events(spark, data_dir), os.path.join(run, "sessions")
+    write_sessions(S.sessionize(events), sessions_path)
+    sessions = read_sessions(spark, sessions_path)
+    paths = write_rollups(sessions, run)
+    now = S.latest_instant(events)
+    hourly = spark.read.parquet(paths["usage_hourly"]).filter(F.col("bucket_date") == F.to_date(now))
+    daily = spark.read.parquet(paths["usage_daily"]).filter(F.col("local_date") == F.to_date(now))
+    return A.dashboard_snapshot(events, sessions, hourly, daily, now)
