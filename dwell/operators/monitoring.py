@@ -110,6 +110,8 @@ def session_quality(sessions: DataFrame) -> DataFrame:
 def reconcile(checked: DataFrame, raw: DataFrame, dlq_records: DataFrame) -> DataFrame:
     """Per log partition: every distinct record as stored, dead-lettered, duplicate or pending."""
     recs = checked.select(*RECORD_ID, "valid", "event_id", "occurred_at").dropDuplicates(RECORD_ID)
+    # Records without an id take their position instead: it matches no event, and they spread over all tasks.
+    recs = recs.withColumn("event_id", F.coalesce("event_id", F.concat_ws(":", *RECORD_ID)))
     stored_pos = (raw.filter(F.col("kafka_offset").isNotNull())
                      .select(F.col("kafka_partition").alias("partition"),
                              F.col("kafka_offset").alias("offset")).distinct()

@@ -1,4 +1,4 @@
-"""Screen time, collector health, repair, replay, next-day forecasts and the dashboard: hand-worked cases."""
+"""Screen time, collector and log health, repair, replay, next-day forecasts and the dashboard: hand-worked cases."""
 
 import datetime as dt
 import json
@@ -61,6 +61,31 @@ def test_collector_health(spark):
                     "attic": (0, 0, 0, None, 1, 0, 1)}
 
 
+def mixed_log(spark):
+    """One event landed twice, sent again, sent with another app, and its id used again; a bad type; a good event."""
+    values = [payload(1), payload(1), payload(1), payload(1, app="drums"), payload(1, occurredAt="2026-07-01T12:00:00Z"),
+              payload(1, eventType="PAUSE"), payload(2)]
+    return spark.createDataFrame([(b"den-tv", value, "log", 0, offset, at(1, 12 if offset == 6 else 11))
+                                  for value, offset in zip(values, [1, 1, 2, 3, 4, 5, 6])], ENVELOPE)
+
+
+def test_error_rates_and_duplicates(spark):
+    checked = check_records(mixed_log(spark))
+    assert [tuple(r) for r in monitoring.error_rates(checked).collect()] == [(at(1, 11), "BAD_EVENT_TYPE", 1, 5, 0.2)]
+    assert monitoring.duplicate_stats(checked).first().asDict() == {
+        "valid_records": 5, "identities": 3, "redeliveries": 2, "conflicting": 1, "reused_ids": 1, "landed_twice": 1}
+
+
+def test_reconcile_accounts_for_every_record(spark):
+    broken = spark.createDataFrame([(b"den-tv", b"{", "log", 0, 7, at(1, 12))], ENVELOPE)
+    stored = spark.createDataFrame([("00000000-0000-4000-8000-000000000001", at(1, 10, 1), at(1, 11), "OPEN", "chess-club",
+                                     "desk-agent", "den-tv", 0, 1, at(1, 11))], RAW_EVENT)
+    dlq = spark.createDataFrame([(b"den-tv", b"", "dead", 0, 1, at(2, 1), "log", 0, 5, at(1, 11), "Outage", None)], DLQ_RECORD)
+    row = monitoring.reconcile(check_records(mixed_log(spark).unionByName(broken)), stored, dlq).first()
+    assert row.asDict() == {"partition": 0, "records": 7, "stored": 1, "dead_lettered": 1, "duplicate": 2, "pending": 3,
+                            "first_offset": 1, "last_offset": 7, "last_stored_offset": 1}
+
+
 def test_repair_fixes_case_and_edges_only(spark):
     apps = ["12", " Mailbox\n", "-x", "É", "", "a b", "A" * 101, None]
     out = lifecycle.repair_events(events(spark, [(at(1, 1), "OPEN", app, "Den-TV" if app == "a b" else "den-tv")
