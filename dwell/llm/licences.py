@@ -1,8 +1,9 @@
 """Find licence notices with a trained paragraph classifier.
 
-A logistic regression on hashed word n-grams names the licence family of each paragraph or ``unknown``.
-How sure it must be is calibrated on paragraphs of the corpus, and each find is confirmed by comparing
-the paragraph with the family's templates.
+A logistic regression on hashed word n-grams names the licence family of each line or ``unknown``.
+How sure it must be is calibrated on lines of the corpus, and each find is confirmed by comparing
+the line with the family's templates.  Notices that are wrapped over several lines, also behind comment
+marks, are found in windows around the line breaks of each paragraph.
 """
 
 from __future__ import annotations
@@ -51,10 +52,12 @@ TEMPLATES: dict[str, tuple[str, ...]] = {
 UNKNOWN = "unknown"
 CLASSES = (UNKNOWN, *TEMPLATES)
 BITS = 16
-#: Longer paragraphs are read in windows of so many words, each starting half a window later.
+#: Longer lines are read in windows of so many words, each starting half a window later.
 WINDOW = 60
+#: Words read before and after a line break, so that short notices too fill much of a window.
+REACHES = (6, 12, 20, 30)
 _TOKEN = re.compile(r"\w+|\n")
-_NEWLINE = word_hashes(["\n"])[0]
+_WORD = re.compile(r"\w+")
 
 
 def _features(hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -63,9 +66,8 @@ def _features(hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return (ngram_hashes(hashes, 1) >> shift).astype(np.int64), (ngram_hashes(hashes, 2) >> shift).astype(np.int64)
 
 
-def _windows(hashes: np.ndarray) -> list[tuple[int, int]]:
-    """First and last (exclusive) token of every paragraph, or of its windows."""
-    ends = np.append(np.flatnonzero(hashes == _NEWLINE), len(hashes))
+def _windows(ends: np.ndarray) -> list[tuple[int, int]]:
+    """First and last (exclusive) word of every line, or of its windows; ``ends`` has the end of each line."""
     windows, start = [], 0
     for end in ends.tolist():
         first = start
@@ -74,7 +76,24 @@ def _windows(hashes: np.ndarray) -> list[tuple[int, int]]:
             first += WINDOW // 2
         if end > first:
             windows.append((first, end))
-        start = end + 1
+        start = end
+    return windows
+
+
+def _wrapped_windows(ends: np.ndarray) -> list[tuple[int, int]]:
+    """Windows around the line breaks within paragraphs, which end at lines without words.
+
+    Of breaks that are much closer than a window is wide, one is enough.
+    """
+    new = np.diff(ends, prepend=0) > 0
+    bounds = np.concatenate([[0], ends[~new], ends[-1:]])  # of paragraphs, in order
+    breaks = np.setdiff1d(ends[new], bounds)
+    after = np.searchsorted(bounds, breaks)
+    low, high = bounds[after - 1], bounds[after]
+    windows = []
+    for reach in REACHES:
+        some = np.unique(breaks // (reach // 3), return_index=True)[1]
+        windows += zip(np.maximum(low, breaks - reach)[some].tolist(), np.minimum(high, breaks + reach)[some].tolist())
     return windows
 
 
@@ -88,6 +107,14 @@ def template_similarity(family: str, words: list[str]) -> float:
     return max(len(template & pairs) / len(template) for template in _PAIRS[family])
 
 
+def _matching_part(family: str, words: list[str]) -> tuple[int, int]:
+    """From the first to the last (exclusive) word that the words share with the most similar template."""
+    pairs = list(zip(words, words[1:]))
+    template = max(_PAIRS[family], key=lambda t: len(t.intersection(pairs)) / len(t))
+    shared = [i for i, pair in enumerate(pairs) if pair in template]
+    return shared[0], shared[-1] + 2
+
+
 @dataclass(frozen=True)
 class LicenceModel:
     weights: np.ndarray
@@ -112,26 +139,48 @@ class LicenceModel:
         """(family, start, end, probability, similarity) of each notice, places in code points."""
         low = (text or "").lower()
         tokens = _TOKEN.findall(low)
-        hashes = word_hashes(tokens)
-        windows = _windows(hashes)
-        if not windows:
+        words = [t for t in tokens if t != "\n"]
+        if not words:
             return []
+        hashes = word_hashes(words)
+        breaks = np.flatnonzero(np.fromiter((t == "\n" for t in tokens), bool, len(tokens)))
+        ends = np.append(breaks - np.arange(len(breaks)), len(words))
+        found: list[tuple[str, int, int, float, float]] = []
+        for family, start, end, chance, similarity in self._confirmed(words, hashes, _windows(ends)):
+            if found and found[-1][0] == family and found[-1][2] > start:  # overlapping windows
+                last = found.pop()
+                start, chance, similarity = last[1], max(last[3], chance), max(last[4], similarity)
+            found.append((family, start, end, chance, similarity))
+        wrapped = []
+        for family, start, end, chance, similarity in self._confirmed(words, hashes, _wrapped_windows(ends)):
+            first, last = _matching_part(family, words[start:end])
+            wrapped.append((family, start + first, start + last, chance, similarity))
+        # The most similar windows first; the others around the same notice overlap with them.
+        taken = np.zeros(len(words), bool)
+        for _, start, end, _, _ in found:
+            taken[start:end] = True
+        for notice in sorted(wrapped, key=lambda w: (-w[4], -w[3], w[1])):
+            if not taken[notice[1]:notice[2]].any():
+                taken[notice[1]:notice[2]] = True
+                found.append(notice)
+        if not found:
+            return []
+        places = [m.span() for m in _WORD.finditer(text if len(text) == len(low) else low)]
+        return [(family, places[start][0], places[end - 1][1], chance, similarity)
+                for family, start, end, chance, similarity in sorted(found, key=lambda n: n[1:3])]
+
+    def _confirmed(self, words: list[str], hashes: np.ndarray, windows: list[tuple[int, int]]
+                   ) -> Iterator[tuple[str, int, int, float, float]]:
+        """(family, first word, end, probability, similarity) of the windows that hold a notice."""
+        if not windows:
+            return
         chances = self.probabilities(hashes, windows)
         best = chances.argmax(axis=1)
-        found: list[tuple[str, int, int, float, float]] = []
-        places = None
         for i in np.flatnonzero((best > 0) & (chances.max(axis=1) >= self.least_probability)):
             (start, end), family = windows[i], CLASSES[best[i]]
-            similarity = template_similarity(family, tokens[start:end])
-            if similarity < self.least_similarity:
-                continue
-            places = places or [m.span() for m in _TOKEN.finditer(text if len(text) == len(low) else low)]
-            notice = (family, places[start][0], places[end - 1][1], float(chances[i].max()), similarity)
-            if found and found[-1][0] == family and found[-1][2] > notice[1]:  # overlapping windows
-                last = found.pop()
-                notice = (family, last[1], notice[2], max(last[3], notice[3]), max(last[4], similarity))
-            found.append(notice)
-        return found
+            similarity = template_similarity(family, words[start:end])
+            if similarity >= self.least_similarity:
+                yield family, start, end, float(chances[i].max()), similarity
 
 
 def _examples(paragraphs: list[list[str]], rng: np.random.Generator, variants: int):
@@ -149,19 +198,20 @@ def _examples(paragraphs: list[list[str]], rng: np.random.Generator, variants: i
 
 def learn_licences(docs: DataFrame, *, sample_documents: int = 600, variants: int = 60, epochs: int = 4,
                    false_alarms: float = 0.001, seed: int = 11) -> LicenceModel:
-    """Train on the templates and on paragraphs of at most ``sample_documents`` documents, first in hash order.
+    """Train on the templates and on lines of at most ``sample_documents`` documents, first in hash order.
 
-    Paragraphs that match a template are left out of the unknown class.  A fifth of the paragraphs is
-    held out to set the least probability: at most a share of ``false_alarms`` of them reaches it.
+    Lines that match a template, alone or with their neighbours, are left out of the unknown class.  A
+    fifth of the lines is held out to set the least probability: at most a share of ``false_alarms`` of them reaches it.
     """
     texts = docs.select("doc_id", "text").where(F.col("text").isNotNull())
     chosen = texts.orderBy(F.xxhash64("doc_id"), "doc_id").limit(sample_documents).select("text").toArrow()
     paragraphs = []
     for text in chosen["text"].to_pylist():
-        for line in text.lower().split("\n"):
-            words = re.findall(r"\w+", line)[:WINDOW]
-            if words and all(template_similarity(f, words) < 0.5 for f in TEMPLATES):
-                paragraphs.append(words)
+        lines = [[], *(_WORD.findall(line) for line in text.lower().split("\n")), []]
+        for before, line, after in zip(lines, lines[1:], lines[2:]):
+            near = before[-WINDOW:] + line[:WINDOW] + (after[:WINDOW] if len(line) <= WINDOW else [])
+            if line and all(template_similarity(f, near) < 0.5 for f in TEMPLATES):
+                paragraphs.append(line[:WINDOW])
     rng = np.random.default_rng(seed)
     held_out, known = paragraphs[::5], [p for i, p in enumerate(paragraphs) if i % 5]
     prepared = []
