@@ -1,9 +1,10 @@
 r"""Find personal data, and the terms that would still give it away once it is removed.
 
 Emails, IP addresses, payment cards and phone numbers are found by pattern.  Then the corpus tells
-how much each word discloses: a word that stands mostly in documents with personal data carries, by
-pointwise mutual information, most of the information that such data is there.  Words above the
-threshold are generalised along with the data itself.
+how much each word discloses, by pointwise mutual information: a name that mostly stands with one
+person's email carries most of the information in that email, and a word that stands mostly in
+documents with personal data carries most of the information that such data is there.  Words above
+the threshold are generalised in all documents, also where the data itself is not given.
 
 All steps are built-in Spark expressions.
 """
@@ -13,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from dwell.llm.common import replace_spans, stage
+from dwell.llm.common import replace_spans, small_side, stage
 
 KINDS = ("email", "ip", "card", "phone")
 TERM = "term"
@@ -84,52 +85,95 @@ def _words(text: Column) -> Column:
     return F.array_distinct(F.regexp_extract_all(F.lower(plain), F.lit(_WORD), F.lit(0)))
 
 
-def disclosing_terms(texts: DataFrame, holders: DataFrame, *, threshold: float, least_documents: int,
-                     least_values: int) -> DataFrame:
+def _values(text: Column, spans: Column) -> Column:
+    """Hashes of the distinct values in a text; case and the way numbers are grouped don't count."""
+    def value(span: Column) -> Column:
+        found = F.substring(text, span["start"] + 1, span["end"] - span["start"])
+        return F.xxhash64(span["kind"], F.when(span["kind"] >= 2, _digits(found)).otherwise(F.lower(found)))
+
+    return F.array_distinct(F.transform(spans, value))
+
+
+def _distinct_texts(searched: DataFrame) -> DataFrame:
+    """One row of each text (``row``, ``text``)."""
+    repeated = (searched.groupBy(F.xxhash64("text").alias("_text")).agg(F.min("row").alias("_first"), F.count(F.lit(1)).alias("_n"))
+                .where("_n > 1").drop("_n"))
+    return (searched.join(small_side(stage(repeated, "repeated-texts")), F.xxhash64("text") == F.col("_text"), "left")
+            .where(F.col("_first").isNull() | (F.col("row") == F.col("_first"))).drop("_text", "_first"))
+
+
+def _pointing_terms(holders: DataFrame, counts: DataFrame, total: int, threshold: float, least_together: int) -> DataFrame:
+    """``term, disclosure`` of the words that point to one value (see ``disclosing_terms``)."""
+    values = holders.select("row", F.explode("values").alias("value"))
+    known = (values.groupBy(F.col("value").alias("_value")).agg(F.count(F.lit(1)).alias("n_value"))
+             .where((F.col("n_value") >= least_together) & (F.col("n_value") < total)))
+    shared = (values.join(small_side(stage(known, "shared-values")), F.col("value") == F.col("_value"))
+              .groupBy(F.col("row").alias("_row")).agg(F.collect_list(F.struct("value", "n_value")).alias("shared")))
+    pairs = (holders.join(small_side(stage(shared, "value-places")), F.col("row") == F.col("_row"))
+             .select(F.explode(_words(F.col("text"))).alias("term"), "shared")
+             .select("term", F.explode("shared").alias("of"))
+             .groupBy("term", "of").agg(F.count(F.lit(1)).alias("together")).where(F.col("together") >= least_together))
+    p, q = F.col("of.n_value") / total, F.col("together") / F.col("n")
+    rest = F.when(q < 1, (1 - q) * F.log((1 - q) / (1 - p))).otherwise(0.0)
+    return (pairs.join(counts, F.xxhash64("term") == F.col("_hash"))
+            # Chernoff's bound: so many meetings by chance are expected less than once in total**2 pairs.
+            .where((q > p) & (F.col("n") * (q * F.log(q / p) + rest) >= 2 * F.log(F.lit(total))))
+            .groupBy("term").agg(F.max(F.log(q / p) / -F.log(p)).alias("disclosure")).where(F.col("disclosure") >= threshold))
+
+
+def disclosing_terms(texts: DataFrame, *, threshold: float, least_documents: int, least_values: int,
+                     least_together: int) -> DataFrame:
     """``term, disclosure`` of the words that reveal personal data.
 
-    ``texts`` is the corpus and ``holders`` the documents with ``spans``.  With p the share of holders in
-    the corpus and q their share among documents with the word, the word discloses
-    ``log(q / p) / -log(p)`` of the information in "there is personal data": 0 if it is independent, 1 if
-    it never occurs without.  The word must meet at least ``least_documents`` holders and about
-    ``least_values`` different values, so that copies of one document do not make all its words telling.
+    ``texts`` has the distinct texts of the corpus with their ``row`` and ``spans``, so copies of a
+    document count once.  With p the share of texts that hold some value and q their share among texts
+    with the word, the word discloses ``log(q / p) / -log(p)`` of the information in the value: 0 if it
+    is independent, 1 if it never occurs without.  Word and value must meet in at least
+    ``least_together`` texts and more often than by chance.
+
+    The same is asked of "there is personal data", with p the share of all texts with ``spans``.  Such a
+    word must meet at least ``least_documents`` of them and about ``least_values`` different values.
     """
-    first = F.element_at("spans", 1)
-    value = F.substring("text", first["start"] + 1, first["end"] - first["start"])
-    slot = F.pmod(F.xxhash64(value), F.lit(64)).cast("int")  # one of 64 bits stands for each value
-    near = (holders.select(slot.alias("slot"), F.explode(_words(F.col("text"))).alias("term"))
-            .groupBy("term").agg(F.count(F.lit(1)).alias("n_near"),
-                                 F.bit_count(F.bit_or(F.expr("shiftleft(1L, slot)"))).alias("values"))
-            .where((F.col("n_near") >= least_documents) & (F.col("values") >= least_values)))
+    holders = texts.where(F.size("spans") > 0).withColumn("values", _values(F.col("text"), F.col("spans")))
     # Words are counted by hash: partial sums per task are all that moves.
-    counts = (texts.select(F.explode(_words(F.col("text"))).alias("word"))
-              .groupBy(F.xxhash64("word").alias("_hash")).agg(F.count(F.lit(1)).alias("n")))
-    share = holders.count() / max(1, texts.count())
+    counts = stage(texts.select(F.explode(_words(F.col("text"))).alias("word"))
+                   .groupBy(F.xxhash64("word").alias("_hash")).agg(F.count(F.lit(1)).alias("n")), "word-counts")
+    total = texts.count()
+    pointing = _pointing_terms(holders, counts, max(1, total), threshold, least_together)
+    share = holders.count() / max(1, total)
     if not 0 < share < 1:
-        return near.select("term", F.lit(0.0).alias("disclosure")).limit(0)
+        return pointing
+    # One of 64 bits stands for each value.
+    slots = F.aggregate("values", F.lit(0).cast("long"), lambda bits, v: bits.bitwiseOR(
+        F.call_function("shiftleft", F.lit(1).cast("long"), F.pmod(v, F.lit(64)).cast("int"))))
+    near = (holders.select(slots.alias("slots"), F.explode(_words(F.col("text"))).alias("term"))
+            .groupBy("term").agg(F.count(F.lit(1)).alias("n_near"), F.bit_count(F.bit_or("slots")).alias("values"))
+            .where((F.col("n_near") >= least_documents) & (F.col("values") >= least_values)))
     told = F.log(F.col("n_near") / F.col("n") / share) / -F.log(F.lit(share))
-    return (near.join(counts, F.xxhash64("term") == F.col("_hash"))
-            .select("term", told.alias("disclosure")).where(F.col("disclosure") >= threshold))
+    general = (near.join(counts, F.xxhash64("term") == F.col("_hash"))
+               .select("term", told.alias("disclosure")).where(F.col("disclosure") >= threshold))
+    return pointing.unionByName(general).groupBy("term").agg(F.max("disclosure").alias("disclosure"))
 
 
 def find_personal_data(docs: DataFrame, *, threshold: float = 0.8, least_documents: int = 20,
-                       least_values: int = 10) -> DataFrame:
+                       least_values: int = 10, least_together: int = 3) -> DataFrame:
     """``doc_id, spans, sanitised`` for every row of ``docs`` (``doc_id``, ``text``).
 
     ``spans`` is ordered by start, then by kind: ``KINDS`` found by pattern, then ``term`` for words that
-    disclose personal data and stand in a document that has some.  ``sanitised`` is the text with all of
-    them replaced, or null where the text has none and stands as it is.  A null text counts as empty.
+    disclose personal data, in whatever document they stand.  ``sanitised`` is the text with all of them
+    replaced, or null where the text has none and stands as it is.  A null text counts as empty.
+
+    Edited copies of a document are different texts, and rare words that they share with a value point
+    to it; remove near copies first if that is not wanted.
     """
     text = F.coalesce("text", F.lit(""))
-    texts = docs.select("doc_id", text.alias("text"))
-    searched = stage(texts.withColumn("spans", pattern_spans(F.col("text")))
-                     .withColumn("text", F.when(F.size("spans") > 0, F.col("text")))
+    searched = stage(docs.select("doc_id", text.alias("text")).withColumn("spans", pattern_spans(F.col("text")))
                      .withColumn("row", F.monotonically_increasing_id()), "personal-data")
-    holders = searched.where(F.size("spans") > 0)
-    terms = stage(disclosing_terms(texts, holders, threshold=threshold, least_documents=least_documents,
-                                   least_values=least_values), "disclosing-terms")
-    told = (holders.select("row", F.explode(_words(F.col("text"))).alias("term")).join(terms, "term")
-            .groupBy(F.col("row").alias("_row")).agg(F.array_join(F.array_sort(F.collect_set("term")), "|").alias("words")))
+    terms = stage(disclosing_terms(_distinct_texts(searched), threshold=threshold, least_documents=least_documents,
+                                   least_values=least_values, least_together=least_together), "disclosing-terms")
+    told = stage(searched.select("row", F.explode(_words(F.col("text"))).alias("term")).join(small_side(terms), "term")
+                 .groupBy(F.col("row").alias("_row")).agg(F.array_join(F.array_sort(F.collect_set("term")), "|").alias("words")),
+                 "told-documents")
     pattern = F.concat(F.lit(r"(?iu)(?<!\p{L})(?:"), F.col("words"), F.lit(r")(?!\p{L})"))
     outside = F.filter(_matches(F.col("text"), pattern, len(KINDS), lambda m: m.isNotNull()),
                        lambda t: ~F.exists("spans", lambda s: (s["start"] < t["end"]) & (t["start"] < s["end"])))
@@ -138,6 +182,6 @@ def find_personal_data(docs: DataFrame, *, threshold: float = 0.8, least_documen
     named = F.transform("spans", lambda s: F.struct(
         F.element_at(F.array(*map(F.lit, (*KINDS, TERM))), s["kind"] + 1).alias("kind"),
         s["start"].alias("start"), s["end"].alias("end")))
-    return (searched.join(told, F.col("row") == F.col("_row"), "left").withColumn("spans", everything)
+    return (searched.join(small_side(told), F.col("row") == F.col("_row"), "left").withColumn("spans", everything)
             .select("doc_id", named.alias("spans"),
                     F.when(F.size("spans") > 0, replace_spans(F.col("text"), named, lambda s: s["kind"])).alias("sanitised")))
