@@ -18,6 +18,11 @@ from dwell.llm.near_duplicates import near_duplicates
 from dwell.llm.secret_scan import scan_versions
 
 
+def numbered(docs: DataFrame, name: str) -> DataFrame:
+    """``docs`` with ``_row``, a number of its own for each row; written, so that it stays the same."""
+    return stage(docs.withColumn("_row", F.monotonically_increasing_id()), name)
+
+
 def known_languages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents in a language that the labelled ones teach; texts that are null or without letters go."""
     return keep_identified(docs, learn_profiles(docs))
@@ -51,8 +56,10 @@ def no_secrets(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame
 
 def mixed(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Each document as often as the mix takes it, numbered by ``copy`` from 1."""
-    copies = mix_sources(docs).groupBy(F.col("doc_id").alias("_id")).agg(F.min("copies").alias("_copies"))
-    return (docs.join(copies.where("_copies > 0"), F.col("doc_id").eqNullSafe(F.col("_id")))
+    rows = numbered(docs, "mix-input")
+    copies = (mix_sources(rows, keep=("_row",)).where("copies > 0")
+              .select(F.col("_row").alias("_of"), F.col("copies").alias("_copies")))
+    return (rows.join(copies, F.col("_row") == F.col("_of"))
             .withColumn("copy", F.explode(F.sequence(F.lit(1), F.col("_copies"))))
             .select(*docs.columns, "copy"))
 

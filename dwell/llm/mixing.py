@@ -55,7 +55,7 @@ def _rank_in_source(documents: DataFrame, seed: int, cells: int) -> DataFrame:
     within one document.  Running sums go over hash cells first and then within a cell, so no
     window holds more than one ``cells``-th of a source.
     """
-    hashed = (documents.withColumn("_h", F.xxhash64("doc_id", F.lit(seed)))
+    hashed = (documents.withColumn("_h", F.xxhash64("_own", F.lit(seed)))
               .withColumn("_cell", F.pmod("_h", F.lit(cells))))
     cell_sizes = hashed.groupBy("source", "_cell").agg(F.sum("size").alias("_words"))
     over_cells = Window.partitionBy("source").orderBy("_cell").rowsBetween(
@@ -74,15 +74,18 @@ def _rank_in_source(documents: DataFrame, seed: int, cells: int) -> DataFrame:
 
 
 def mix_sources(docs: DataFrame, weights: tuple[int, ...] = (3, 1, 2), share: float = 1.5,
-                max_repeats: int = 2, seed: int = 17, cells: int = 4096) -> DataFrame:
+                max_repeats: int = 2, seed: int = 17, cells: int = 4096, keep: tuple[str, ...] = ()) -> DataFrame:
     """Per document how often the mix takes it.
 
     Returns ``doc_id, source, size, source_size, target, copies, taken``; ``size`` counts words
     separated by ASCII white space and ``taken`` is ``size * copies``.  A null or empty text has size
-    0 and no copies.  Repeated rows are mixed as separate documents.  Reruns give the same mix.
+    0 and no copies.  Repeated rows are mixed as separate documents.  Reruns give the same mix.  The
+    columns in ``keep`` are passed on, so that a caller can tell rows with equal or null ids apart.
     """
     size: Column = F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("long")
-    sizes = stage(docs.select("doc_id", "source", size.alias("size")), "mix-sizes")
+    # Documents without an id are drawn by their text.
+    own = F.coalesce(F.col("doc_id").cast("long"), F.xxhash64("text"))
+    sizes = stage(docs.select("doc_id", "source", size.alias("size"), own.alias("_own"), *keep), "mix-sizes")
     targets = source_targets(sizes, weights, share, max_repeats).withColumnRenamed("source", "_of")
     # One row per source; the planner broadcasts it only below its size limit.
     joined = (sizes.join(targets, F.col("source").eqNullSafe(F.col("_of"))).drop("_of"))
@@ -92,4 +95,4 @@ def mix_sources(docs: DataFrame, weights: tuple[int, ...] = (3, 1, 2), share: fl
     copies = F.when(F.col("size") > 0, F.floor("_rate") + extra).otherwise(0).cast("int")
     return (drawn.withColumn("copies", copies)
             .select("doc_id", "source", "size", "source_size", "target", "copies",
-                    (F.col("size") * F.col("copies")).alias("taken")))
+                    (F.col("size") * F.col("copies")).alias("taken"), *keep))
