@@ -29,10 +29,15 @@ def known_languages(spark: SparkSession, docs: DataFrame, data_dir: str) -> Data
 
 
 def one_of_each(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """One document of each group of near copies, that with the least id; rows without an id stay."""
-    classes = near_duplicates(docs).where(F.col("doc_id") != F.col("class_id"))
-    copies = stage(classes.select("doc_id").distinct(), "near-copies")
-    return docs.join(small_side(copies), "doc_id", "left_anti").select(*docs.columns)
+    """One row of each group of near copies, that with the least id; rows without an id come last."""
+    rows = numbered(docs, "near-input")
+    classes = (near_duplicates(rows.select(F.col("_row").alias("doc_id"), "text")).where("n_links > 0")
+               .select(F.col("doc_id").alias("_of"), "class_id"))
+    members = stage(rows.select("_row", "doc_id").join(classes, F.col("_row") == F.col("_of")).drop("_of"), "near-members")
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "_row"))
+    kept = members.groupBy("class_id").agg(first.alias("first")).select(F.col("first._row").alias("_row"))
+    copies = stage(members.select("_row").join(kept, "_row", "left_anti"), "near-copies")
+    return rows.join(small_side(copies), "_row", "left_anti").select(*docs.columns)
 
 
 def no_benchmark(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
