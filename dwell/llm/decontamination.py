@@ -2,7 +2,8 @@
 
 By the pigeonhole principle, a passage with at most ``k`` edits that is cut into ``k + 1`` pieces keeps
 at least one piece intact.  One pass over each text finds exact pieces; around every hit, Myers'
-bit-parallel algorithm computes the edit distance of the whole passage.
+bit-parallel algorithm computes the edit distance of the whole passage.  Short passages, which a few
+edits would turn into others, must stand unchanged and as whole words.
 """
 
 from __future__ import annotations
@@ -20,6 +21,10 @@ from pyspark.sql import functions as F
 from dwell.llm.common import small_slices
 
 _WORD = re.compile(r"\w+")
+#: Shorter passages (in normalised characters) are only found unchanged.
+SHORT = 32
+#: Thai to Myanmar and Khmer, kana and ideographs: written without blanks, so words may end anywhere.
+_UNSPACED = re.compile(r"[฀-໿က-႟ក-៿々-ヿ㐀-鿿豈-﫿\U00020000-\U0003ffff]")
 
 
 def normalise(text: str | None) -> str:
@@ -65,11 +70,18 @@ def char_places(passage: str) -> dict[str, int]:
     return dict(places)
 
 
+def word_boundary(text: str, place: int) -> bool:
+    """Whether a word of the normalised text may start or end before the character at ``place``."""
+    around = text[max(0, place - 1):place + 1]
+    return place in (0, len(text)) or " " in around or _UNSPACED.search(around) is not None
+
+
 class PassageFinder:
     """All passages of one block of items, ready to be found in texts."""
 
     def __init__(self, items: list[tuple[int, str]], error_rate: float):
-        self.items = [(item, text, int(len(text) * error_rate), char_places(text)) for item, text in items]
+        self.items = [(item, text, int(len(text) * error_rate) if len(text) >= SHORT else 0, char_places(text))
+                      for item, text in items]
         pieces: dict[str, list[tuple[int, int]]] = defaultdict(list)
         for number, (_, text, errors, _) in enumerate(self.items):
             for offset, piece in cut(text, errors):
@@ -79,8 +91,8 @@ class PassageFinder:
             self.automaton.add_word(piece, (len(piece), uses))
         self.automaton.make_automaton()
 
-    def find(self, text: str | None) -> list[tuple[int, int]]:
-        """(item, distance) for each passage that is in the text within its error budget."""
+    def find(self, text: str | None) -> list[tuple[int, int, int]]:
+        """(item, distance, length of the passage) for each passage that is in the text within its error budget."""
         text = normalise(text)
         if not self.items or not text:
             return []
@@ -91,13 +103,17 @@ class PassageFinder:
         found = []
         for number, at in starts.items():
             item, passage, errors, places = self.items[number]
+            if len(passage) < SHORT:
+                if any(word_boundary(text, start) and word_boundary(text, start + len(passage)) for start in at):
+                    found.append((item, 0, len(passage)))
+                continue
             if passage in text:
-                found.append((item, 0))
+                found.append((item, 0, len(passage)))
                 continue
             distances = [myers_distance(passage, text[low:high], places)
                          for low, high in self._windows(sorted(at), len(passage), errors)]
             if min(distances) <= errors:
-                found.append((item, min(distances)))
+                found.append((item, min(distances), len(passage)))
         return sorted(found)
 
     @staticmethod
@@ -122,16 +138,17 @@ def passage_blocks(benchmark: DataFrame, least_length: int, block_chars: int) ->
     for block in range(blocks):
         rows = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == block).collect()
         passages = [(row["item_id"], normalise(row["text"])) for row in rows]
-        yield benchmark.sparkSession.sparkContext.broadcast([p for p in passages if len(p[1]) >= least_length])
+        yield benchmark.sparkSession.sparkContext.broadcast([p for p in passages if len(p[1]) >= max(1, least_length)])
 
 
-def find_leaks(docs: DataFrame, benchmark: DataFrame, *, error_rate: float = 0.07, least_length: int = 32,
+def find_leaks(docs: DataFrame, benchmark: DataFrame, *, error_rate: float = 0.07, least_length: int = 1,
                block_chars: int = 4_000_000) -> DataFrame:
-    """``doc_id, item_id, distance`` for each benchmark item that a document holds, edits allowed.
+    """``doc_id, item_id, distance, length`` for each benchmark item that a document holds, edits allowed.
 
-    An item may differ by ``error_rate`` edits per character of its normalised text.  Items shorter
-    than ``least_length`` characters are too common to prove a leak and take no part, nor do null
-    texts.  The items go to the executors in blocks of about ``block_chars`` characters, one pass over
+    An item may differ by ``error_rate`` edits per character of its normalised text, and one of fewer
+    than ``SHORT`` characters not at all.  ``length`` is that of the normalised item: a text may hold a
+    very short one by chance, which the caller can judge, or leave out items below ``least_length``.
+    Null texts take no part.  The items go to the executors in blocks of about ``block_chars`` characters, one pass over
     the documents for each block, so a large benchmark needs more passes but no more memory.  Documents
     with a null id are reported with it; an item or document that occurs twice is reported once.
     """
@@ -144,17 +161,21 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, *, error_rate: float = 0.0
                 hits = [(doc, *hit) for doc, text in zip(batch["doc_id"].to_pylist(), batch["text"].to_pylist())
                         for hit in finder.find(text)]
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array([h[i] for h in hits], kind) for i, kind in enumerate((pa.int64(), pa.int64(), pa.int32()))],
-                    names=["doc_id", "item_id", "distance"])
+                    [pa.array([h[i] for h in hits], kind) for i, kind in enumerate((pa.int64(), pa.int64(), pa.int32(), pa.int32()))],
+                    names=["doc_id", "item_id", "distance", "length"])
 
-        part = docs.select("doc_id", "text").mapInArrow(search, "doc_id long, item_id long, distance int")
+        part = docs.select("doc_id", "text").mapInArrow(search, "doc_id long, item_id long, distance int, length int")
         found = part if found is None else found.unionByName(part)
-    return found.groupBy("doc_id", "item_id").agg(F.min("distance").alias("distance"))
+    return found.groupBy("doc_id", "item_id").agg(
+        F.min("distance").alias("distance"), F.min_by("length", "distance").alias("length"))
 
 
-def without_leaks(docs: DataFrame, benchmark: DataFrame, *, error_rate: float = 0.07, least_length: int = 32,
+def without_leaks(docs: DataFrame, benchmark: DataFrame, *, error_rate: float = 0.07, least_length: int = 1,
                   block_chars: int = 4_000_000) -> DataFrame:
-    """The rows of ``docs`` with all their columns, without those that hold a benchmark item (``find_leaks``)."""
+    """The rows of ``docs`` with all their columns, without those that hold a benchmark item (``find_leaks``).
+
+    Documents with very short items go too; a higher ``least_length`` keeps them.
+    """
     for shared in passage_blocks(benchmark, least_length, block_chars):
 
         def keep(batches: Iterator[pa.RecordBatch], shared=shared) -> Iterator[pa.RecordBatch]:

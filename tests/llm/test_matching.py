@@ -107,6 +107,18 @@ def test_leaks_with_edits_are_found(spark):
     assert find_leaks(docs, bench.limit(0)).count() == 0
 
 
+def test_short_leaks_are_found_as_whole_words(spark):
+    texts = ["Quiz: what is the capital of France? Paris", "what is the capital of Frances", "what is the capitol of France",
+             "请问法国的首都是哪里呢", "rows of 3 cats", "rows of 33 cats", "33 rows, 3"]
+    docs = spark.createDataFrame([(i, t, "", "") for i, t in enumerate(texts)], DOCS)
+    bench = spark.createDataFrame([(1, "What is the capital of France?"), (2, "法国的首都是哪里？"), (3, "3"), (4, "?!")],
+                                  "item_id long, text string")
+    found = {tuple(r) for r in find_leaks(docs, bench).collect()}
+    assert found == {(0, 1, 0, 29), (3, 2, 0, 8), (4, 3, 0, 1), (6, 3, 0, 1)}
+    assert {r.doc_id for r in without_leaks(docs, bench).collect()} == {1, 2, 5}
+    assert {r.doc_id for r in without_leaks(docs, bench, least_length=5).collect()} == {1, 2, 4, 5, 6}
+
+
 def test_neighbours_recall_and_ties(spark):
     rng = np.random.default_rng(2)
     centres = rng.normal(size=(12, 16))
