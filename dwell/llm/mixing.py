@@ -2,7 +2,10 @@
 
 Everything is built-in Spark expressions.  Tokens are summed per source, each source gets a target
 from its weight, and the ratio of the two is its repetition rate.  A document is emitted
-``floor(rate)`` times, plus one hash-seeded Bernoulli copy with the rate's fraction as probability.
+``floor(rate)`` times.  The rate's fraction is met by one more copy of the documents that come first in
+hash order: those whose middle lies in that fraction of the source's words.  Unlike independent draws,
+this meets the target within one document, but a document with more than twice the fraction of its
+source's words never gets the extra copy.
 """
 
 from __future__ import annotations
