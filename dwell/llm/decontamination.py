@@ -24,7 +24,7 @@ _WORD = re.compile(r"\w+")
 #: Shorter passages (in normalised characters) are only found unchanged.
 SHORT = 32
 #: Thai to Myanmar and Khmer, kana and ideographs: written without blanks, so words may end anywhere.
-_UNSPACED = re.compile(r"[฀-໿က-႟ក-៿々-ヿ㐀-鿿豈-﫿\U00020000-\U0003ffff]")
+_UNSPACED = re.compile(r"[\u0e00-\u0eff\u1000-\u109f\u1780-\u17ff\u3005-\u30ff\u3400-\u9fff\uf900-\ufaff\U00020000-\U0003ffff]")
 
 
 def normalise(text: str | None) -> str:
