@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dwell.llm import (decontamination, language, licences, mixing, near_duplicates, nearest, personal_data,
-                       quality, repeated_text, secret_scan)
+from dwell.llm import (alignment, decontamination, fill_in_middle, language, licences, mixing, near_duplicates, nearest,
+                       personal_data, quality, repeated_text, secret_scan, simhash)
 from dwell.llm.common import fold, read
 
 
@@ -83,3 +85,27 @@ def licence_notices(spark: SparkSession, data_dir: str) -> DataFrame:
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much of every document repeats earlier documents, and a checksum of what is left."""
     return repeated_text.remove_repeats(read(spark, data_dir, "documents")).drop("kept")
+
+
+def matched_tokens(spark: SparkSession, data_dir: str, tokenizers: str | None = None) -> DataFrame:
+    """How the tokens of two tokenizers match in every document, and how common their links are.
+
+    ``tokenizers`` is the folder of the vocabulary files, by default that of ``TOKENIZER_DIR``.
+    """
+    folder = tokenizers or os.environ["TOKENIZER_DIR"]
+    aligned = alignment.align_tokens(read(spark, data_dir, "documents"), os.path.join(folder, "byte_bpe_50k.json"),
+                                     os.path.join(folder, "piece_bpe_32k.model"))
+    digest = F.when(F.col("groups") == "", "").otherwise(F.sha2("groups", 256))
+    return alignment.judge_links(aligned.withColumn("groups_sha256", digest).drop("groups"))
+
+
+def middles_to_fill(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document cut and rearranged for filling in the middle, with checksums of the result and of the way back."""
+    made = fill_in_middle.fill_in_middle(read(spark, data_dir, "documents"))
+    return made.select("doc_id", "n", "form", "prefix_chars", "middle_chars", F.sha2("output", 256).alias("output_sha256"),
+                       F.sha2(fill_in_middle.restored(F.col("output"), F.col("form")), 256).alias("restored_sha256"))
+
+
+def alike_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The SimHash fingerprint of every document, and the least document that is connected to it."""
+    return simhash.simhash_duplicates(read(spark, data_dir, "documents"))
