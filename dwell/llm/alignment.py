@@ -28,9 +28,9 @@ from pyspark.sql import functions as F
 from dwell.llm.common import stage
 
 #: Bytes of text whose tokens are matched at a time; a longer text is matched by itself.
-TEXT_BYTES = 2_000_000
+TEXT_BYTES = 500_000
 #: Links in a block of documents; a document with more is a block by itself.
-BLOCK_LINKS = 2_000_000
+BLOCK_LINKS = 1_000_000
 #: How byte-level vocabularies cut a text before merging.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
