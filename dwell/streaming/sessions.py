@@ -1,27 +1,25 @@
 """Sessions built continuously from an event stream.
 
-Events are read in arrival order.  The stream's event-time progress is the
-latest ``occurred_at`` seen in earlier micro-batches; an event older than
-that minus ``lateness`` is too late and left to :func:`rebuild`.  After each
-micro-batch the keys it touched, plus keys still holding an unfinished
-session, are sessionized again over their stored events, and sessions that
-can no longer change are emitted once:
+Events are read in arrival order.  An event that occurred more than ``lateness`` before the latest one
+received earlier is too late and left to :func:`rebuild`.  This is judged row by row, so it does not
+depend on how the input falls into micro-batches.  After each micro-batch the keys it touched, plus keys
+still holding an unfinished session, are sessionized again over their stored events, and sessions that no
+event within ``lateness`` can change any more are emitted once:
 
 - COMPLETED and UNMATCHED_CLOSE once their last event is below the watermark;
 - SUPERSEDED once the next session's start is below it;
 - ABANDONED once ``timeout`` after the last OPEN is below it (the timer).
 
-The state (accepted events, progress, keys with unfinished sessions, emitted
-sessions) lives in tables, each step skips what a retried batch already
-wrote, and :meth:`SessionStream.flush` emits what is final once the input
-has ended.
+The state (accepted events, progress, keys with unfinished sessions, emitted sessions) lives in tables,
+and each step skips what a retried batch already wrote.  A run that stops can be resumed; only
+:meth:`SessionStream.end_input` declares that nothing more will come and emits what is final then.
 """
 
 from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
@@ -32,7 +30,27 @@ from dwell.schemas import RAW_COLUMNS, SESSION, SESSION_COLUMNS
 from dwell.sources.store import EventStore, _ensure_table
 from dwell.streaming.runner import run_batches, table_exists
 
-PROGRESS = StructType([StructField("batch_id", LongType()), StructField("max_us", LongType())])
+#: Up to each batch: the last arrival, the latest event, and the latest event among earlier arrivals.
+PROGRESS = StructType([StructField(name, LongType()) for name in ("batch_id", "received_us", "max_us", "before_us")])
+
+
+def on_time(rows: DataFrame, lateness, seen: Row | None = None, cell="1m") -> DataFrame:
+    """``rows`` without those that occurred over ``lateness`` before the latest event received earlier.
+
+    ``seen`` (a row of ``PROGRESS``) stands for what came before ``rows``.  The running maximum is taken
+    within ``cell`` of arrival time and carried over from cell to cell, so no window holds all rows.
+    """
+    rows = (rows.withColumn("_t", F.unix_micros("occurred_at")).withColumn("_r", F.unix_micros("received_at"))
+                .withColumn("_cell", F.floor(F.col("_r") / F.lit(micros(cell)))))
+    cells = rows.groupBy("_cell").agg(F.max("_t").alias("_most")).select(
+        "_cell", F.max("_most").over(Window.orderBy("_cell").rowsBetween(Window.unboundedPreceding, -1)).alias("_cells_before"))
+    within = Window.partitionBy("_cell").orderBy("_r").rangeBetween(Window.unboundedPreceding, -1)
+    carried = F.lit(None).cast("long") if seen is None else (
+        F.when(F.col("_r") > seen.received_us, F.lit(seen.max_us)).otherwise(F.lit(seen.before_us).cast("long")))
+    latest = F.greatest("_before", "_cells_before", carried)
+    return (rows.withColumn("_before", F.max("_t").over(within)).join(cells, "_cell")
+                .filter(latest.isNull() | (F.col("_t") >= latest - F.lit(micros(lateness))))
+                .drop("_t", "_r", "_cell", "_before", "_cells_before"))
 
 
 class SessionStream:
@@ -40,7 +58,7 @@ class SessionStream:
         self.spark = spark
         self.root = root
         self.debounce, self.timeout = debounce, timeout
-        self.lateness_us, self.timeout_us = micros(lateness), micros(timeout)
+        self.lateness, self.timeout_us = lateness, micros(timeout)
         self.events = EventStore(spark, os.path.join(root, "events"))
         self.progress_path = os.path.join(root, "progress")
         self.sessions_path = os.path.join(root, "sessions")
@@ -52,8 +70,20 @@ class SessionStream:
     def _progress(self) -> DataFrame:
         return self.spark.read.schema(PROGRESS).parquet(self.progress_path)
 
-    def _max_before(self, batch_id: int):
-        return self._progress().filter(F.col("batch_id") < batch_id).agg(F.max("max_us")).first()[0]
+    def _seen(self, batch_id: int) -> Row | None:
+        """The progress up to the latest batch before ``batch_id``."""
+        return self._progress().filter(F.col("batch_id") < batch_id).orderBy(F.desc("batch_id")).first()
+
+    def _advance(self, batch: DataFrame, batch_id: int, seen: Row | None) -> Row | None:
+        received, occurred = F.unix_micros("received_at"), F.unix_micros("occurred_at")
+        last = batch.agg(F.max(received)).first()[0]
+        if last is None:
+            return seen
+        latest, earlier = batch.agg(F.max(occurred), F.max(F.when(received < last, occurred))).first()
+        if seen is not None:
+            earlier = _greatest(earlier, seen.max_us if last > seen.received_us else seen.before_us)
+            latest, last = max(latest, seen.max_us), max(last, seen.received_us)
+        return Row(batch_id=batch_id, received_us=last, max_us=latest, before_us=earlier)
 
     def emitted(self) -> DataFrame:
         return self.spark.read.schema(SESSION).parquet(self.sessions_path)
@@ -111,35 +141,35 @@ class SessionStream:
                    .write.mode("overwrite").parquet(os.path.join(self.open_path, f"batch_id={batch_id}")))
 
     def handle(self, batch: DataFrame, batch_id: int) -> None:
-        prev_max = self._max_before(batch_id)
-        rows = batch.select(*RAW_COLUMNS)
-        if prev_max is not None:
-            rows = rows.filter(F.unix_micros("occurred_at") >= F.lit(prev_max - self.lateness_us))
-        rows = rows.checkpoint(eager=True)
-        self.events.append(rows.join(self.events.identities(), ["event_id", "occurred_at"], "left_anti"))
-        batch_max = rows.agg(F.max(F.unix_micros("occurred_at"))).first()[0]
-        new_max = max(x for x in (prev_max, batch_max) if x is not None) if (prev_max or batch_max) else None
-        if new_max is None:
+        seen = self._seen(batch_id)
+        batch = batch.select(*RAW_COLUMNS).checkpoint(eager=True)
+        now = self._advance(batch, batch_id, seen)
+        if now is None:
             return
+        rows = on_time(batch, self.lateness, seen).checkpoint(eager=True)
+        first, last = rows.agg(F.min(F.unix_micros("occurred_at")), F.max(F.unix_micros("occurred_at"))).first()
+        if first is not None:
+            known = self.events.identities_between(first, last)
+            self.events.append(rows.join(known, ["event_id", "occurred_at"], "left_anti"))
         bounds = rows.groupBy(*KEY).agg(F.min(F.unix_micros("occurred_at")).alias("resume_us"))
         still_open = self._open_keys(batch_id)
         if still_open is not None:
             bounds = bounds.unionByName(still_open)
-        self._emit(bounds, new_max, new_max - self.lateness_us, batch_id)
+        self._emit(bounds, now.max_us, now.max_us - micros(self.lateness), batch_id)
         if self._progress().filter(F.col("batch_id") == batch_id).isEmpty():
-            self.spark.createDataFrame([(batch_id, new_max)], PROGRESS).write.mode("append").parquet(self.progress_path)
+            progress = now.asDict() | {"batch_id": batch_id}
+            self.spark.createDataFrame([progress], PROGRESS).write.mode("append").parquet(self.progress_path)
 
-    def flush(self) -> None:
-        """After the input has ended: emit every session with a final status as of the last event."""
-        last = self._progress().agg(F.max("batch_id"), F.max("max_us")).first()
-        if last[0] is None:
-            return
-        keys = self._open_keys(last[0] + 1)
+    def end_input(self) -> None:
+        """Declare that no more events will come: emit every session with a final status as of the last event."""
+        last = self._seen(1 << 62)
+        keys = None if last is None else self._open_keys(last.batch_id + 1)
         if keys is not None:
-            self._emit(keys, last[1], None, last[0] + 1)
+            self._emit(keys, last.max_us, None, last.batch_id + 1)
+
+    def run(self, events: DataFrame, checkpoint: str, **trigger):
+        return run_batches(events, self.handle, checkpoint, **trigger)
+
 
-    def run(self, events: DataFrame, checkpoint: str, flush: bool = True, **trigger):
-        query = run_batches(events, self.handle, checkpoint, **trigger)
-        if flush and trigger.get("available_now", True):
-            self.flush()
-        return query
+def _greatest(*values: int | None) -> int | None:
+    return max((value for value in values if value is not None), default=None)
