@@ -14,9 +14,9 @@ from pyspark.sql import functions as F
 
 from dwell.functions.ordering import order_struct
 from dwell.functions.quantiles import exact_quantiles
-from dwell.functions.timeutil import instant, local_date, micros
+from dwell.functions.timeutil import instant, local_date, local_day_start, micros
 from dwell.operators.rollups import usage_daily
-from dwell.operators.sessions import COMPLETED, KEY, sessionize
+from dwell.operators.sessions import COMPLETED, KEY, sessions_reaching
 
 DAY = "local_date"
 
@@ -30,9 +30,14 @@ def _day_number(col: str) -> Column:
 
 
 def usage_today(events: DataFrame, as_of="2026-10-05T20:00:00Z", tz: str = "UTC") -> DataFrame:
-    """Usage, opens and completed sessions per key on the local date of ``as_of``."""
+    """Usage, opens and completed sessions per key on the local date of ``as_of``.
+
+    Reads the events of that day and of the sessions that reach into it.
+    """
     at = instant(as_of)
-    daily = usage_daily(sessionize(events, as_of=at), tz)
+    known = events.filter(F.col("occurred_at") <= at)
+    day = sessions_reaching(known, local_day_start(local_date(at, tz), tz), F.timestamp_micros(F.unix_micros(at) + 1))
+    daily = usage_daily(day, tz)
     return (daily.filter(F.col(DAY) == local_date(at, tz))
                  .select(*KEY, DAY, "usage_us", "open_count", "session_count"))
 
@@ -73,7 +78,7 @@ def night_usage(hourly: DataFrame) -> DataFrame:
     """Usage per night (22:00-06:00, dated by its evening) and its share of that day.
 
     A night's day is the 24 hours from 06:00 of its date.  Each key gets a row
-    for every date from its first date in the rollup to the rollup's last date
+    for every date from its first date with usage to the rollup's last date
     (UTC), and the least-squares slope of night usage against the date in days.
     """
     dated = hourly.withColumn("night_date", F.to_date(F.col("bucket_start") - F.expr("INTERVAL 6 HOURS")))
@@ -81,10 +86,9 @@ def night_usage(hourly: DataFrame) -> DataFrame:
     per_day = dated.groupBy(*KEY, "night_date").agg(
         F.sum(F.when(is_night, F.col("usage_us")).otherwise(0)).alias("night_us"),
         F.sum("usage_us").alias("day_us"))
-    # Rows run from the key's first date in the rollup to the table's last date (UTC dates).
     day = F.to_date("bucket_start")
     last = hourly.agg(F.max(day)).scalar()
-    spine = (hourly.groupBy(*KEY).agg(F.min(day).alias("_first"))
+    spine = (hourly.filter(F.col("usage_us") > 0).groupBy(*KEY).agg(F.min(day).alias("_first"))
                    .select(*KEY, F.explode(F.sequence(F.col("_first"), last)).alias("night_date")))
     out = spine.join(per_day, [*KEY, "night_date"], "left").select(
         *KEY, "night_date",
@@ -235,11 +239,13 @@ def usage_by_source(events: DataFrame, sessions: DataFrame) -> DataFrame:
     day = F.to_date("occurred_at").alias("event_date")
     counted = events.groupBy("source", day).agg(F.count(F.lit(1)).alias("events"),
                                                 F.count_distinct("device_id").alias("devices"))
-    opened = (events.filter(F.col("event_type") == "OPEN").groupBy(*KEY, F.col("occurred_at").alias("started_at"))
-              .agg(F.min_by("source", order_struct()).alias("source")))
+    # A completed session is named after its first event, which is its first OPEN.
+    opened = (events.filter(F.col("event_type") == "OPEN")
+              .groupBy(F.col("event_id").alias("session_id"), F.col("occurred_at").alias("first_event_at"))
+              .agg(F.min("source").alias("source")))
     last = F.timestamp_micros(F.unix_micros("ended_at") - 1)
     spans = (sessions.filter((F.col("status") == COMPLETED) & (F.col("ended_at") > F.col("started_at")))
-             .join(opened, [*KEY, "started_at"])
+             .join(opened, ["session_id", "first_event_at"])
              .select("source", "started_at", "ended_at",
                      F.explode(F.sequence(F.to_date("started_at"), F.to_date(last))).alias("event_date")))
     inside = (F.unix_micros(F.least("ended_at", F.to_timestamp(F.date_add("event_date", 1))))

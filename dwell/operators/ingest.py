@@ -13,7 +13,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from dwell.functions import contract as C
-from dwell.schemas import RAW_COLUMNS
 
 RECORD_ID = ["topic", "partition", "offset"]
 IDENTITY = ["event_id", "occurred_at"]
@@ -90,9 +89,9 @@ def first_records(checked: DataFrame) -> DataFrame:
     valid = checked.filter("valid")
     out = _first_by_arrival(
         valid, ["timestamp", "partition", "offset"],
-        ["event_type", "app", "source", "device_id", "partition", "offset"])
+        ["event_type", "app", "source", "device_id", "partition", "offset", "timestamp"])
     return out.select(*EVENT_FIELDS, F.col("partition").alias("kafka_partition"),
-                      F.col("offset").alias("kafka_offset"))
+                      F.col("offset").alias("kafka_offset"), F.col("timestamp").alias("logged_at"))
 
 
 def replayable_records(checked: DataFrame) -> DataFrame:
@@ -111,13 +110,13 @@ def new_events(candidates: DataFrame, stored_identities: DataFrame) -> DataFrame
 
 
 def to_raw_rows(events: DataFrame, clock: Column | None = None) -> DataFrame:
-    """Rows of the stored table: load time as ``received_at`` and ``created_at``."""
+    """Rows of the stored table: load time as ``received_at`` and ``created_at``; ``logged_at`` stays if known."""
     now = clock if clock is not None else F.current_timestamp()
     return events.select(
         "event_id", "occurred_at", now.alias("received_at"), "event_type", "app", "source",
         "device_id", F.col("kafka_partition").cast("int"), F.col("kafka_offset").cast("long"),
-        now.alias("created_at"),
-    ).select(*RAW_COLUMNS)
+        now.alias("created_at"), *[c for c in events.columns if c == "logged_at"],
+    )
 
 
 def failed_records(checked: DataFrame, already: DataFrame | None = None) -> DataFrame:

@@ -178,6 +178,69 @@ def sessions_between(sessions: DataFrame, start, end) -> DataFrame:
     return sessions.filter(hit)
 
 
+def session_history(events: DataFrame, bounds: DataFrame, margin_us: int) -> DataFrame:
+    """Events (with ``event_date``) of each key in ``bounds`` from ``lo_us`` on, widened so that every
+    session overlapping ``[lo_us, ...)`` is read whole.
+
+    A session starts after any CLOSE, and with any event that has no other within ``margin_us``
+    (timeout plus debounce) before it.  So while a key has events in the band of that width below
+    its bound, the bound moves to just after the last CLOSE in the band, which settles it, or
+    else to the earliest event.  Each round reads only that band, with date pruning.  A CLOSE that
+    shares its instant with another event settles nothing, as their order is not told by time.
+    """
+    t = F.unix_micros("occurred_at")
+
+    def since(us: int) -> Column:
+        start = F.timestamp_micros(F.lit(us))
+        return (F.col("event_date") >= F.to_date(start)) & (F.col("occurred_at") >= start)
+
+    bound = bounds.select(*KEY, "lo_us").checkpoint(eager=True)
+    settled = bound.limit(0)
+    while (low := bound.agg(F.min("lo_us")).first()[0]) is not None:
+        instants = (events.filter(since(low - margin_us)).join(bound, KEY)
+                          .filter((t >= F.col("lo_us") - F.lit(margin_us)) & (t < F.col("lo_us")))
+                          .groupBy(*KEY, t.alias("_t"))
+                          .agg(F.count(F.lit(1)).alias("_n"), F.min("event_type").alias("_type")))
+        closed = F.max(F.when((F.col("_n") == 1) & (F.col("_type") == "CLOSE"), F.col("_t")))
+        band = instants.groupBy(*KEY).agg(F.min("_t").alias("_first"), closed.alias("_closed")).checkpoint(eager=True)
+        done = (bound.join(band, KEY, "left_anti")
+                     .unionByName(band.filter(F.col("_closed").isNotNull())
+                                      .select(*KEY, (F.col("_closed") + 1).alias("lo_us"))))
+        settled = settled.unionByName(done)
+        bound = band.filter(F.col("_closed").isNull()).select(*KEY, F.col("_first").alias("lo_us"))
+    settled = settled.checkpoint(eager=True)
+    earliest = settled.agg(F.min("lo_us")).first()[0]
+    if earliest is not None:
+        events = events.filter(since(earliest))
+    return events.join(settled, KEY).filter(t >= F.col("lo_us")).drop("lo_us")
+
+
+def sessions_reaching(events: DataFrame, start, end, debounce="5s", timeout="4h") -> DataFrame:
+    """Sessions that can overlap [start, end), equal to those of a full run but built from nearby events.
+
+    A session that reaches into the period has an event at most ``timeout + debounce`` before it, which
+    names the keys to read.  At the upper end a chain of repeated opens can keep a session going; the
+    window grows until no session that began in time can still change at its edge.  ``as_of`` is the
+    latest of all ``events``.  Sessions around the period come along; filter them as needed.
+    """
+    margin, t = micros(timeout) + micros(debounce), F.unix_micros("occurred_at")
+    latest, low, high = events.agg(F.max(t), F.unix_micros(F.first(instant(start))), F.unix_micros(F.first(instant(end)))).first()
+    if latest is None or low is None:
+        return sessionize(events, debounce=debounce, timeout=timeout)
+    near = (F.col("occurred_at") >= F.timestamp_micros(F.lit(low - margin))) & (F.col("occurred_at") < F.timestamp_micros(F.lit(high)))
+    keys = events.filter(near).select(*KEY, F.lit(low).alias("lo_us")).distinct()
+    history = session_history(events.withColumn("event_date", F.to_date("occurred_at")), keys, margin)
+    edge = high + margin
+    while True:
+        window = history.filter(F.col("occurred_at") < F.timestamp_micros(F.lit(edge)))
+        sessions = sessionize(window, F.timestamp_micros(F.lit(latest)), debounce, timeout, keep_extent=True)
+        open_at_edge = ((F.unix_micros("first_event_at") < high) & ~F.col("status").isin(COMPLETED, UNMATCHED_CLOSE)
+                        & (F.col("last_event_us") >= edge - margin))
+        if edge > latest or sessions.filter(open_at_edge).isEmpty():
+            return sessions.select(*SESSION_COLUMNS)
+        edge += edge - low
+
+
 def late_events(raw: DataFrame, lateness="1h", offsets_per_bucket: int = 100_000) -> DataFrame:
     """Stored events received long after they occurred, or out of order for their device.
 

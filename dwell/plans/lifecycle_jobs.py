@@ -12,7 +12,6 @@ from dwell.operators import api, lifecycle as L
 from dwell.plans.common import app_events
 from dwell.plans.load import load_log
 from dwell.operators.sessions import sessionize
-from dwell.schemas import RAW_COLUMNS
 from dwell.sources.store import DeadLetterStore, EventStore, write_partitioned
 from dwell.sources.tables import read_table
 
@@ -47,7 +46,7 @@ def export_history(spark: SparkSession, data_dir: str, start="2026-09-01", end="
     path = os.path.join(new_run_dir(spark, "export"), "events")
     rows = L.export_window(app_events(spark, data_dir), start, end)
     write_partitioned(rows, path, "event_date", ["device_id", "occurred_at"], mode="overwrite")
-    return spark.read.parquet(path).select(*RAW_COLUMNS, "event_date")
+    return spark.read.schema(rows.schema).parquet(path)
 
 
 def apply_retention(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -90,7 +89,7 @@ def publish_accepted_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     # partition is written by several tasks.
     (log.repartitionByRange("partition", "offset").sortWithinPartitions("partition", "offset")
         .write.partitionBy("partition").parquet(path))
-    return spark.read.parquet(path).select("request_id", "key", "value")
+    return spark.read.schema(log.schema).parquet(path).select("request_id", "key", "value")
 
 
 def sessions_from_api(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -11,25 +11,37 @@ run over the same records changes neither table.
 from __future__ import annotations
 
 import time
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from dwell.config import new_run_dir
 from dwell.operators import ingest
-from dwell.schemas import DEAD_LETTER_COLUMNS
+from dwell.schemas import DEAD_LETTER_COLUMNS, RAW_COLUMNS
 from dwell.sources.store import DeadLetterStore, EventStore
 
 
-def with_retries(action, attempts: int = 3, wait_s: float = 1.0):
-    """Run ``action``; on failure retry up to ``attempts - 1`` more times, ``wait_s`` apart."""
+def with_retries(action: Callable[[int], None], attempts: int = 3, wait_s: float = 1.0) -> None:
+    """Run ``action(attempt)``; on failure retry up to ``attempts - 1`` more times, ``wait_s`` apart."""
     for attempt in range(attempts):
         try:
-            return action()
+            return action(attempt)
         except Exception:
             if attempt == attempts - 1:
                 raise
             time.sleep(wait_s)
-    return None
+
+
+def checked_once(envelopes: DataFrame, profile: str = "contract") -> DataFrame:
+    """The checked records, written once for all their readers; only failing ones keep their bytes."""
+    checked = ingest.check_records(envelopes, profile)
+    failed = ~F.col("valid")
+    rows = checked.select(*ingest.RECORD_ID, "timestamp", *[F.when(failed, F.col(c)).alias(c) for c in ("key", "value")],
+                          "valid", "reason", "violations", *ingest.EVENT_FIELDS)
+    path = new_run_dir(envelopes.sparkSession, "checked")
+    rows.write.parquet(path)
+    return envelopes.sparkSession.read.schema(rows.schema).parquet(path)
 
 
 def dead_letter_rows(checked: DataFrame, dead: DeadLetterStore | None,
@@ -49,20 +61,35 @@ def dead_letter_rows(checked: DataFrame, dead: DeadLetterStore | None,
 
 def load_log(envelopes: DataFrame, store: EventStore, dead: DeadLetterStore,
              known_dead: DataFrame | None = None, clock: Column | None = None,
-             profile: str = "contract", attempts: int = 3) -> DataFrame:
-    """Load ``envelopes`` once; returns the rows appended to ``store`` (materialised)."""
-    checked = ingest.check_records(envelopes, profile)
-    letters = dead_letter_rows(checked, dead, known_dead, clock)
-    with_retries(lambda: dead.append(letters), attempts)
+             profile: str = "contract", attempts: int = 3, earlier_wins: bool = False,
+             before_append: Callable[[DataFrame], None] | None = None) -> DataFrame:
+    """Load ``envelopes`` once; returns the rows appended to ``store`` (materialised).
+
+    With ``earlier_wins``, a record that precedes the one an earlier load into ``store`` took for the same
+    identity takes its place, so the order of loads does not matter.  Base tables are never changed.
+    ``before_append`` is called with the new rows, if there are any, before they are stored.
+    """
+    checked = checked_once(envelopes, profile)
+    letters = dead_letter_rows(checked, dead, known_dead, clock).checkpoint(eager=True)
+    if not letters.isEmpty():
+        with_retries(lambda attempt: dead.append(letters if not attempt else letters.join(
+            dead.read().select(*ingest.RECORD_ID), ingest.RECORD_ID, "left_anti")), attempts)
     # First arrivals are materialised once; their time range then bounds the
     # stored identities the anti-join has to read.
     firsts = ingest.first_records(checked).checkpoint(eager=True)
-    span = firsts.agg(F.min(F.unix_micros("occurred_at")), F.max(F.unix_micros("occurred_at"))).first()
-    stored = store.identities() if span[0] is None else store.identities_between(span[0], span[1])
-    added = ingest.to_raw_rows(ingest.new_events(firsts, stored), clock)
+    first, last = firsts.agg(F.min(F.unix_micros("occurred_at")), F.max(F.unix_micros("occurred_at"))).first()
+    if first is None:
+        return ingest.to_raw_rows(firsts, clock)
     # Materialise before appending to the table the anti-join read.
-    added = added.checkpoint(eager=True)
-    with_retries(lambda: store.append(added), attempts)
+    added = ingest.to_raw_rows(ingest.new_events(firsts, store.identities_between(first, last)), clock).checkpoint(eager=True)
+    if earlier_wins:
+        store.put_earlier(ingest.to_raw_rows(firsts, clock), first, last)
+    if not added.isEmpty():
+        if before_append:
+            before_append(added.select(*RAW_COLUMNS))
+        # A failed attempt may have stored a part of the rows.
+        with_retries(lambda attempt: store.append(added if not attempt else ingest.new_events(
+            added, store.identities_between(first, last))), attempts)
     return added
 
 

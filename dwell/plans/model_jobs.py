@@ -50,7 +50,7 @@ def forecast_regression(spark: SparkSession, data_dir: str, cutoff: str = "2026-
     path = os.path.join(run, "predictions")
     (preds.withColumn("model", F.lit("regression")).repartitionByRange("target_date", "device_id").write.partitionBy("model", "target_date")
           .parquet(path))
-    return spark.read.parquet(path).select("device_id", "app", "local_date", "target_date", "predicted_us")
+    return spark.read.schema(preds.schema).parquet(path)
 
 
 def predict_busy_hours(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -79,7 +79,7 @@ def evaluate_forecasts(spark: SparkSession, data_dir: str) -> DataFrame:
     preds = Mo.daily_forecasts(series)
     run = new_run_dir(spark, "forecasts")
     preds.repartitionByRange("model", "local_date", "device_id").write.partitionBy("model", "local_date").parquet(os.path.join(run, "predictions"))
-    stored = spark.read.parquet(os.path.join(run, "predictions"))
+    stored = spark.read.schema(preds.schema).parquet(os.path.join(run, "predictions"))
     resid, summary = Mo.evaluate(stored, series)
     resid.write.partitionBy("model").parquet(os.path.join(run, "residuals"))
     return summary

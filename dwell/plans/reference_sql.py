@@ -124,7 +124,7 @@ series AS (
 nights AS (
   SELECT k.device_id, k.app, CAST(d AS DATE) AS night_date,
          CAST(coalesce(x.night_us, 0) AS BIGINT) AS night_us, CAST(coalesce(x.day_us, 0) AS BIGINT) AS day_us
-  FROM (SELECT device_id, app, min(CAST(bucket_start AS DATE)) AS first_date FROM hourly GROUP BY ALL) k,
+  FROM (SELECT device_id, app, min(CAST(bucket_start AS DATE)) AS first_date FROM hourly WHERE usage_us > 0 GROUP BY ALL) k,
        LATERAL (SELECT unnest(generate_series(CAST(k.first_date AS TIMESTAMP),
                   CAST((SELECT max(CAST(bucket_start AS DATE)) FROM hourly) AS TIMESTAMP), INTERVAL 1 DAY)) AS d)
   LEFT JOIN (SELECT device_id, app, CAST(bucket_start - INTERVAL 6 HOUR AS DATE) AS night_date,

@@ -9,38 +9,37 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dwell.config import new_run_dir
-from dwell.functions.timeutil import micros
+from dwell.functions.timeutil import date_lit
 from dwell.operators import analytics as A, rollups, sessions as S
 from dwell.plans.common import app_events, stored_sessions
 from dwell.plans.ingest_jobs import stored_events_after_load
-from dwell.schemas import DAILY_COLUMNS, SESSION_COLUMNS
-from dwell.sources.store import read_sessions, write_partitioned
+from dwell.schemas import SESSION_COLUMNS
+from dwell.sources.store import read_rollup, read_sessions, replace_dates, write_partitioned
 
 DEFAULT_REBUILD_DATES = ("2026-09-20", "2026-09-23")
 
 
-def write_sessions(df: DataFrame, path: str, mode: str = "append") -> None:
+def write_sessions(df: DataFrame, path: str) -> None:
     """Store sessions partitioned by ``session_date``, clustered by key and time."""
-    write_partitioned(df.select(*SESSION_COLUMNS), path, "session_date",
-                      ["device_id", "app", "first_event_at"], mode)
-
-
-def write_rollups(sessions: DataFrame, root: str, mode: str = "append", tz: str = "UTC",
-                  dates: list[dt.date] | None = None) -> dict[str, str]:
-    """Store minute, hourly and daily rollups of ``sessions`` under ``root``, by date."""
-    minute = rollups.usage_minute(sessions).withColumn("bucket_date", F.to_date("bucket_start"))
-    hourly = rollups.usage_hourly(sessions, tz).withColumn("bucket_date", F.to_date("bucket_start"))
-    daily = rollups.usage_daily(sessions, tz)
-    if dates is not None:
-        keep = [F.lit(str(d)).cast("date") for d in dates]
-        minute = minute.filter(F.col("bucket_date").isin(*keep))
-        hourly = hourly.filter(F.col("bucket_date").isin(*keep))
-        daily = daily.filter(F.col("local_date").isin(*keep))
-    paths = {name: os.path.join(root, name) for name in ("usage_minute", "usage_hourly", "usage_daily")}
-    write_partitioned(minute, paths["usage_minute"], "bucket_date", ["device_id", "app", "bucket_start"], mode)
-    write_partitioned(hourly, paths["usage_hourly"], "bucket_date", ["device_id", "app", "bucket_start"], mode)
-    write_partitioned(daily, paths["usage_daily"], "local_date", ["device_id", "app"], mode)
-    return paths
+    write_partitioned(df.select(*SESSION_COLUMNS), path, "session_date", ["device_id", "app", "first_event_at"])
+
+
+def write_rollups(sessions: DataFrame, root: str, tz: str = "UTC", dates: list[dt.date] | None = None) -> None:
+    """Store minute, hourly and daily rollups of ``sessions`` under ``root``, by date.
+
+    With ``dates``, only those dates are written, in place of what is stored there.
+    """
+    tables = {"usage_minute": rollups.usage_minute(sessions), "usage_hourly": rollups.usage_hourly(sessions, tz),
+              "usage_daily": rollups.usage_daily(sessions, tz)}
+    for name, rows in tables.items():
+        by, order = ("local_date", ["device_id", "app"]) if name == "usage_daily" else (
+            "bucket_date", ["device_id", "app", "bucket_start"])
+        if by == "bucket_date":
+            rows = rows.withColumn(by, F.to_date("bucket_start"))
+        if dates is None:
+            write_partitioned(rows, os.path.join(root, name), by, order)
+        else:
+            replace_dates(rows, os.path.join(root, name), by, order, dates)
 
 
 def sessionize(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -57,8 +56,8 @@ def incomplete_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sessions_between(spark: SparkSession, data_dir: str, start="2026-09-01T00:00:00Z",
                      end="2026-09-08T00:00:00Z") -> DataFrame:
-    """Sessions overlapping [start, end)."""
-    return S.sessions_between(stored_sessions(spark, data_dir), start, end)
+    """Sessions overlapping [start, end), built from the events around that period only."""
+    return S.sessions_between(S.sessions_reaching(app_events(spark, data_dir), start, end), start, end)
 
 
 def usage_minute(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -81,8 +80,8 @@ def usage_daily(spark: SparkSession, data_dir: str, tz: str = "UTC") -> DataFram
     root = new_run_dir(spark, "rollups")
     # Sessions feed three tables: compute them once.
     sessions = stored_sessions(spark, data_dir).checkpoint(eager=True)
-    paths = write_rollups(sessions, root, tz=tz)
-    return spark.read.parquet(paths["usage_daily"]).select(*DAILY_COLUMNS)
+    write_rollups(sessions, root, tz=tz)
+    return read_rollup(spark, root, "usage_daily")
 
 
 def densify_daily(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -100,8 +99,8 @@ def daily_usage_from_log(spark: SparkSession, data_dir: str) -> DataFrame:
     events, run = stored_events_after_load(spark, data_dir, "daily_usage_from_log")
     sessions_path = os.path.join(run, "sessions")
     write_sessions(S.sessionize(events), sessions_path)
-    paths = write_rollups(read_sessions(spark, sessions_path), run)
-    return spark.read.parquet(paths["usage_daily"]).select(*DAILY_COLUMNS)
+    write_rollups(read_sessions(spark, sessions_path), run)
+    return read_rollup(spark, run, "usage_daily")
 
 
 def _date_list(first: str | dt.date, last: str | dt.date) -> list[dt.date]:
@@ -113,41 +112,14 @@ def rebuild(events: DataFrame, dates: list[dt.date], sessions_path: str, rollup_
             debounce="5s", timeout="4h") -> DataFrame:
     """Recompute sessions and rollups of ``dates`` from ``events``, overwriting only those dates.
 
-    Reads only a window around the dates.  Events more than ``timeout +
-    debounce`` before the first date cannot join a session starting on it, so
-    that lower margin is exact.  At the upper end a chain of repeated opens
-    can keep a session going; the window grows until no session of the dates
-    ends within ``timeout`` of its edge.  ``as_of`` stays the latest event of
-    the whole table, as in a full run.
+    Reads only the events around the dates; ``as_of`` stays the latest event of the whole table, as in a
+    full run.
     """
-    margin = micros(timeout) + micros(debounce)
-    day = 86_400_000_000
-    first = (min(dates) - dt.date(1970, 1, 1)).days * day
-    end = (max(dates) - dt.date(1970, 1, 1)).days * day + day
-    as_of = S.latest_instant(events)
-    latest = events.agg(F.max(F.unix_micros("occurred_at"))).first()[0]
-    t = F.unix_micros("occurred_at")
-    # One extra day below so sessions crossing into the first date add their usage.
-    lo, hi = first - margin - day, end + margin
-    date_cols = [F.lit(str(d)).cast("date") for d in dates]
-    while True:
-        window = events.filter((t >= F.lit(lo)) & (t < F.lit(hi)))
-        sessions = S.sessionize(window, as_of=as_of, debounce=debounce, timeout=timeout,
-                                 keep_extent=True)
-        if latest is None or hi > latest:
-            break
-        # Only an unclosed session whose own last event lies within the margin
-        # below the window's edge can still change; otherwise stop widening.
-        unsettled = sessions.filter((F.col("session_date") <= F.lit(str(max(dates))).cast("date"))
-                                    & ~F.col("status").isin(S.COMPLETED, S.UNMATCHED_CLOSE)
-                                    & (F.col("last_event_us") >= F.lit(hi - margin)))
-        if unsettled.isEmpty():
-            break
-        hi += hi - first
-    sessions = sessions.select(*SESSION_COLUMNS).checkpoint(eager=True)
-    write_sessions(sessions.filter(F.col("session_date").isin(*date_cols)), sessions_path, "overwrite")
-    write_rollups(sessions, rollup_root, mode="overwrite", dates=dates)
-    return sessions.filter(F.col("session_date").isin(*date_cols))
+    after = max(dates) + dt.timedelta(days=1)
+    sessions = S.sessions_reaching(events, str(min(dates)), str(after), debounce, timeout).checkpoint(eager=True)
+    replace_dates(sessions, sessions_path, "session_date", ["device_id", "app", "first_event_at"], dates)
+    write_rollups(sessions, rollup_root, dates=dates)
+    return sessions.filter(F.col("session_date").isin(*map(date_lit, dates)))
 
 
 def rebuild_sessions(spark: SparkSession, data_dir: str,
@@ -179,8 +151,8 @@ def dashboard_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
     events, sessions_path = app_events(spark, data_dir), os.path.join(run, "sessions")
     write_sessions(S.sessionize(events), sessions_path)
     sessions = read_sessions(spark, sessions_path)
-    paths = write_rollups(sessions, run)
+    write_rollups(sessions, run)
     now = S.latest_instant(events)
-    hourly = spark.read.parquet(paths["usage_hourly"]).filter(F.col("bucket_date") == F.to_date(now))
-    daily = spark.read.parquet(paths["usage_daily"]).filter(F.col("local_date") == F.to_date(now))
+    hourly = read_rollup(spark, run, "usage_hourly").filter(F.col("bucket_date") == F.to_date(now))
+    daily = read_rollup(spark, run, "usage_daily").filter(F.col("local_date") == F.to_date(now))
     return A.dashboard_snapshot(events, sessions, hourly, daily, now)

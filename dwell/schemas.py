@@ -72,8 +72,18 @@ SESSION = _struct(
 )
 SESSION_COLUMNS = [f.name for f in SESSION.fields]
 
-DAILY_COLUMNS = ["device_id", "app", "local_date", "usage_us", "session_count",
-                 "open_count", "completed_duration_us", "max_session_us"]
+_TOTALS = [("usage_us", LongType()), ("session_count", LongType()), ("open_count", LongType())]
+_KEY = [("device_id", StringType()), ("app", StringType())]
+
+# The stored rollups, each with the date it is partitioned by.
+ROLLUPS: dict[str, StructType] = {
+    "usage_minute": _struct(*_KEY, ("bucket_start", TimestampType()), *_TOTALS, ("bucket_date", DateType())),
+    "usage_hourly": _struct(*_KEY, ("bucket_start", TimestampType()), ("local_hour", IntegerType()), *_TOTALS,
+                            ("bucket_date", DateType())),
+    "usage_daily": _struct(*_KEY, ("local_date", DateType()), *_TOTALS, ("completed_duration_us", LongType()),
+                           ("max_session_us", LongType())),
+}
+DAILY_COLUMNS = ROLLUPS["usage_daily"].names
 
 TABLE_SCHEMAS: dict[str, StructType] = {
     "usage_log": ENVELOPE,

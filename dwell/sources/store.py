@@ -9,11 +9,16 @@ each date, so device and time filters skip row groups.
 
 from __future__ import annotations
 
+import datetime as dt
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DateType, StructField, StructType
+from pyspark.sql.types import DateType, StructField, StructType, TimestampType
 
-from dwell.schemas import DEAD_LETTER, DEAD_LETTER_COLUMNS, RAW_COLUMNS, RAW_EVENT, SESSION
+from dwell.functions.timeutil import date_lit, local_date
+from dwell.operators.sessions import session_history
+from dwell.schemas import DEAD_LETTER, DEAD_LETTER_COLUMNS, RAW_COLUMNS, RAW_EVENT, ROLLUPS, SESSION, SESSION_COLUMNS
 
 
 def _ensure_table(spark: SparkSession, path: str, schema, partition_by: list[str] | None) -> None:
@@ -52,6 +57,25 @@ def write_partitioned(df: DataFrame, path: str, date_col: str, sort_cols: list[s
     writer.parquet(path)
 
 
+def replace_dates(df: DataFrame, path: str, date_col: str, sort_cols: list[str], dates: list[dt.date]) -> None:
+    """Write ``df`` over the partitions of ``dates``, also over those it has no rows for.
+
+    Spark only replaces partitions that get a row, so a date without one gets a row of nulls, which
+    :func:`read_rollup` and :class:`SessionStore` leave out.
+    """
+    if not dates:
+        return
+    df = df.filter(F.col(date_col).isin(*map(date_lit, dates))).checkpoint(eager=True)
+    present = {row[0] for row in df.select(date_col).distinct().collect()}
+    absent = df.sparkSession.createDataFrame([(d,) for d in dates if d not in present], f"{date_col} date")
+    write_partitioned(df.unionByName(absent, allowMissingColumns=True), path, date_col, sort_cols, "overwrite")
+
+
+def read_rollup(spark: SparkSession, root: str, name: str) -> DataFrame:
+    """A stored rollup (a name of ``ROLLUPS``) below ``root``."""
+    return spark.read.schema(ROLLUPS[name]).parquet(os.path.join(root, name)).filter(F.col("usage_us").isNotNull())
+
+
 class EventStore:
     """The stored raw table: base tables (read-only) plus an appendable folder."""
 
@@ -61,9 +85,13 @@ class EventStore:
         self.base = list(base or [])
         _ensure_table(spark, path, RAW_EVENT, ["event_date"])
 
+    def _appended(self) -> DataFrame:
+        """Appended rows with the log time of the record they come from (null where unknown)."""
+        schema = StructType([*RAW_EVENT.fields, StructField("logged_at", TimestampType()), StructField("event_date", DateType())])
+        return self.spark.read.schema(schema).parquet(self.path).filter(F.col("event_id").isNotNull())
+
     def appended(self) -> DataFrame:
-        schema = StructType(RAW_EVENT.fields + [StructField("event_date", DateType(), True)])
-        return self.spark.read.schema(schema).parquet(self.path)
+        return self._appended().drop("logged_at")
 
     def read(self) -> DataFrame:
         """Every stored row, base tables first, with ``event_date``."""
@@ -95,42 +123,25 @@ class EventStore:
         return out
 
     def append(self, rows: DataFrame) -> None:
-        write_partitioned(with_event_date(rows.select(*RAW_COLUMNS)), self.path, "event_date",
+        logged = [c for c in rows.columns if c == "logged_at"]
+        write_partitioned(with_event_date(rows.select(*RAW_COLUMNS, *logged)), self.path, "event_date",
                           ["device_id", "occurred_at"])
 
+    def put_earlier(self, rows: DataFrame, first_us: int, last_us: int) -> None:
+        """Put ``rows`` (occurring in the given range) in the place of appended rows whose records came later in the log."""
+        identity, place = ["event_id", "occurred_at"], ["logged_at", "kafka_partition", "kafka_offset"]
+        lo, hi = (F.to_date(F.timestamp_micros(F.lit(us))) for us in (first_us, last_us))
+        held = (self._appended().filter(F.col("logged_at").isNotNull() & F.col("event_date").between(lo, hi))
+                    .select(*identity, F.struct(*place).alias("_held")))
+        earlier = (with_event_date(rows).join(held, identity).filter(F.struct(*place) < F.col("_held"))
+                   .drop("_held").checkpoint(eager=True))
+        dates = [row[0] for row in earlier.select("event_date").distinct().collect()]
+        rest = self._appended().join(earlier.select(*identity), identity, "left_anti")
+        replace_dates(rest.unionByName(earlier), self.path, "event_date", ["device_id", "occurred_at"], dates)
+
     def session_history(self, bounds: DataFrame, margin_us: int) -> DataFrame:
-        """Stored events of each (device_id, app) in ``bounds`` from ``lo_us`` on, widened so that
-        every session overlapping ``[lo_us, ...)`` is read whole.
-
-        A session starts after any CLOSE, and with any event that has no other within ``margin_us``
-        (timeout plus debounce) before it.  So while a key has events in the band of that width below
-        its bound, the bound moves to just after the last CLOSE in the band, which settles it, or
-        else to the earliest event.  Each round reads only that band, with date pruning.  A CLOSE that
-        shares its instant with another event settles nothing, as their order is not told by time.
-        """
-        t = F.unix_micros("occurred_at")
-        key = ["device_id", "app"]
-        bound = bounds.select(*key, "lo_us").checkpoint(eager=True)
-        settled = bound.limit(0)
-        while (low := bound.agg(F.min("lo_us")).first()[0]) is not None:
-            first_date = F.to_date(F.timestamp_micros(F.lit(low - margin_us)))
-            instants = (self.read().filter(F.col("event_date") >= first_date).join(bound, key)
-                            .filter((t >= F.col("lo_us") - F.lit(margin_us)) & (t < F.col("lo_us")))
-                            .groupBy(*key, t.alias("_t"))
-                            .agg(F.count(F.lit(1)).alias("_n"), F.min("event_type").alias("_type")))
-            closed = F.max(F.when((F.col("_n") == 1) & (F.col("_type") == "CLOSE"), F.col("_t")))
-            band = instants.groupBy(*key).agg(F.min("_t").alias("_first"), closed.alias("_closed")).checkpoint(eager=True)
-            done = (bound.join(band, key, "left_anti")
-                         .unionByName(band.filter(F.col("_closed").isNotNull())
-                                          .select(*key, (F.col("_closed") + 1).alias("lo_us"))))
-            settled = settled.unionByName(done)
-            bound = band.filter(F.col("_closed").isNull()).select(*key, F.col("_first").alias("lo_us"))
-        settled = settled.checkpoint(eager=True)
-        events = self.read()
-        earliest = settled.agg(F.min("lo_us")).first()[0]
-        if earliest is not None:
-            events = events.filter(F.col("event_date") >= F.to_date(F.timestamp_micros(F.lit(earliest))))
-        return events.join(settled, key).filter(t >= F.col("lo_us")).drop("lo_us")
+        """Stored events from each key's bound on; see :func:`dwell.operators.sessions.session_history`."""
+        return session_history(self.read(), bounds, margin_us)
 
 
 class DeadLetterStore:
@@ -148,6 +159,56 @@ class DeadLetterStore:
         rows.select(*DEAD_LETTER_COLUMNS).write.mode("append").parquet(self.path)
 
 
-def read_sessions(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.schema(SESSION).parquet(path)
+class SessionStore:
+    """Sessions filed under every date they cover, so a period is answered from its own dates alone.
+
+    A completed session covers the local dates of ``tz`` between its ends; any other one, and one of no
+    length, the date of its first event.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, tz: str = "UTC"):
+        self.spark, self.path, self.tz = spark, path, tz
+        _ensure_table(spark, path, SESSION, ["covered_date"])
+
+    def _filed(self, sessions: DataFrame) -> DataFrame:
+        first = local_date(F.coalesce("started_at", "ended_at"), self.tz)
+        last = F.when((F.col("status") == "COMPLETED") & (F.col("duration_us") > 0),
+                      local_date(F.timestamp_micros(F.unix_micros("ended_at") - 1), self.tz)).otherwise(first)
+        return sessions.select(*SESSION_COLUMNS, F.explode(F.sequence(first, last)).alias("covered_date"))
+
+    def filed(self) -> DataFrame:
+        """Every session once for each date it covers."""
+        schema = StructType(SESSION.fields + [StructField("covered_date", DateType(), True)])
+        return self.spark.read.schema(schema).parquet(self.path).filter(F.col("session_id").isNotNull())
+
+    def append(self, sessions: DataFrame) -> None:
+        write_partitioned(self._filed(sessions), self.path, "covered_date", ["device_id", "app", "first_event_at"])
+
+    def since(self, first: dt.date, last: dt.date | None = None) -> DataFrame:
+        """Each session that covers a date from ``first`` to ``last`` once, read from those dates only."""
+        start, period = date_lit(first), F.col("covered_date") >= date_lit(first)
+        if last is not None:
+            period &= F.col("covered_date") <= date_lit(last)
+        began = local_date(F.coalesce("started_at", "ended_at"), self.tz)
+        return self.filed().filter(period & (F.col("covered_date") == F.greatest(began, start))).drop("covered_date")
+
+    def on_dates(self, dates: list[dt.date]) -> DataFrame:
+        """Each session that covers any of ``dates`` once."""
+        return (self.filed().filter(F.col("covered_date").isin(*map(date_lit, dates))).drop("covered_date")
+                    .dropDuplicates(["session_id", "first_event_at"]))
+
+    def dates_of(self, sessions: DataFrame) -> list[dt.date]:
+        """The dates that ``sessions`` cover: at most one per day of history."""
+        return sorted(row[0] for row in self._filed(sessions).select("covered_date").distinct().collect())
+
+    def replace(self, gone: DataFrame, come: DataFrame, dates: list[dt.date]) -> None:
+        """Take the sessions ``gone`` out and put ``come`` in; all of them lie on ``dates``, which are rewritten."""
+        identity = ["session_id", "first_event_at"]
+        kept = self.filed().filter(F.col("covered_date").isin(*map(date_lit, dates))).join(
+            gone.select(*identity), identity, "left_anti")
+        replace_dates(kept.unionByName(self._filed(come)), self.path, "covered_date",
+                      ["device_id", "app", "first_event_at"], dates)
 
+
+def read_sessions(spark: SparkSession, path: str) -> DataFrame:
+    return spark.read.schema(SESSION).parquet(path).filter(F.col("session_id").isNotNull())

@@ -9,52 +9,34 @@ incremented, so a retried batch cannot double-count.
 
 from __future__ import annotations
 
-import datetime as dt
 import os
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from dwell.functions.timeutil import local_date
 from dwell.plans.session_jobs import write_rollups
-from dwell.schemas import SESSION, SESSION_COLUMNS
-from dwell.sources.store import _ensure_table
+from dwell.schemas import ROLLUPS, SESSION_COLUMNS
+from dwell.sources.store import SessionStore, _ensure_table, read_rollup
 from dwell.streaming.runner import run_batches
 
 
 class RollupStream:
     def __init__(self, spark: SparkSession, root: str, tz: str = "UTC"):
         self.spark, self.root, self.tz = spark, root, tz
-        self.sessions_path = os.path.join(root, "sessions")
-        _ensure_table(spark, self.sessions_path, SESSION, None)
-
-    def stored(self) -> DataFrame:
-        return self.spark.read.schema(SESSION).parquet(self.sessions_path)
+        self.sessions = SessionStore(spark, os.path.join(root, "sessions"), tz)
+        _ensure_table(spark, os.path.join(root, "usage_daily"), ROLLUPS["usage_daily"], ["local_date"])
 
     def handle(self, batch: DataFrame, batch_id: int) -> None:
-        new = (batch.select(*SESSION_COLUMNS).dropDuplicates(["session_id", "first_event_at"])
-                    .join(self.stored().select("session_id", "first_event_at"),
-                          ["session_id", "first_event_at"], "left_anti"))
-        new.write.mode("append").parquet(self.sessions_path)
-        # Local dates the batch touches: its sessions' start dates and every date a span covers.
-        last = local_date(F.timestamp_micros(F.unix_micros(F.coalesce("ended_at", "started_at")) - 1), self.tz)
-        first = local_date(F.coalesce("started_at", "ended_at"), self.tz)
-        spans = batch.filter(F.col("started_at").isNotNull()).select(
-            F.explode(F.sequence(first, F.greatest(first, last))).alias("d"))
-        dates = sorted(r.d for r in spans.distinct().collect())
+        identity = ["session_id", "first_event_at"]
+        batch = batch.select(*SESSION_COLUMNS).dropDuplicates(identity).checkpoint(eager=True)
+        dates = self.sessions.dates_of(batch)
         if not dates:
             return
-        lo = dt.datetime.combine(dates[0], dt.time()) - dt.timedelta(days=1)
-        hi = dt.datetime.combine(dates[-1], dt.time()) + dt.timedelta(days=1)
-        lo_us = int((lo - dt.datetime(1970, 1, 1)).total_seconds() * 1e6)
-        hi_us = int((hi - dt.datetime(1970, 1, 1)).total_seconds() * 1e6)
-        near = self.stored().filter(
-            (F.unix_micros(F.coalesce("ended_at", "started_at")) >= F.lit(lo_us))
-            & (F.unix_micros(F.coalesce("started_at", "ended_at")) < F.lit(hi_us)))
-        write_rollups(near, self.root, mode="overwrite", tz=self.tz, dates=dates)
+        stored = self.sessions.since(dates[0], dates[-1]).select(*identity)
+        self.sessions.append(batch.join(stored, identity, "left_anti"))
+        write_rollups(self.sessions.on_dates(dates), self.root, tz=self.tz, dates=dates)
 
     def daily(self) -> DataFrame:
-        return self.spark.read.parquet(os.path.join(self.root, "usage_daily"))
+        return read_rollup(self.spark, self.root, "usage_daily")
 
     def run(self, sessions: DataFrame, checkpoint: str, **trigger):
         return run_batches(sessions, self.handle, checkpoint, **trigger)
