@@ -191,6 +191,43 @@ def night_change(nights: DataFrame, days: int = 7) -> DataFrame:
                       F.when(denom != 0, (F.col("recent_mean") - F.col("prior_mean")) / denom).alias("t"))
 
 
+def night_use_shift(events: DataFrame, hourly: DataFrame, least_nights: int = 7) -> DataFrame:
+    """Per device, the night from which its late use most likely differs for good, and whether it does.
+
+    A night runs from 22:00 to 06:00 UTC.  The series starts on the date of the device's first event and
+    has a value for every night that is over.  Of all splits into two parts of ``least_nights`` or more,
+    the one that leaves the least squared error around the parts' means is taken, found with running sums.
+    """
+    hour = F.hour("bucket_start")
+    used = (hourly.filter((hour >= 22) | (hour < 6))
+            .groupBy("device_id", F.to_date(F.col("bucket_start") - F.expr("INTERVAL 6 HOURS")).alias("night"))
+            .agg(F.sum("usage_us").alias("usage_us")))
+    last = F.to_date(events.agg(F.max("occurred_at")).scalar() - F.expr("INTERVAL 30 HOURS"))
+    spine = (events.groupBy("device_id").agg(F.to_date(F.min("occurred_at")).alias("first")).filter(F.col("first") <= last)
+             .select("device_id", F.explode(F.sequence("first", last)).alias("night")))
+    whole = Window.partitionBy("device_id")
+    upto = whole.orderBy("night").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    x = F.coalesce("usage_us", F.lit(0))
+    rows = (spine.join(used, ["device_id", "night"], "left")
+            .select("device_id", "night", x.alias("x"), (x - F.avg(x).over(whole)).alias("y"))
+            .select("device_id", "night", F.count(F.lit(1)).over(whole).alias("n"), F.count(F.lit(1)).over(upto).alias("k"),
+                    F.sum("x").over(upto).alias("x1"), F.sum("x").over(whole).alias("x"),
+                    F.sum("y").over(upto).alias("y1"), F.sum("y").over(whole).alias("y"),
+                    F.sum(F.col("y") * F.col("y")).over(whole).alias("squares")))
+    k, rest = F.col("k"), F.col("n") - F.col("k")
+    second = F.col("y") - F.col("y1")
+    splits = rows.filter((k >= least_nights) & (rest >= least_nights)).select(
+        "device_id", "night", "n", (F.col("x1") / k).alias("before"), ((F.col("x") - F.col("x1")) / rest).alias("after"),
+        (F.col("squares") - F.col("y") * F.col("y") / F.col("n")).alias("unsplit"),
+        F.greatest(F.col("squares") - F.col("y1") * F.col("y1") / k - second * second / rest, F.lit(0.0)).alias("error"))
+    good = splits.withColumn("least", F.min("error").over(whole)).filter(
+        F.col("error") <= F.col("least") + F.col("unsplit") / 1_000_000)
+    best = good.groupBy("device_id").agg(F.min_by(F.struct("*"), "night").alias("s")).select("s.*")
+    return best.select("device_id", F.col("n").cast("int").alias("nights"), F.date_add("night", 1).alias("change_date"),
+                       F.col("before").alias("mean_before_us"), F.col("after").alias("mean_after_us"),
+                       (F.col("unsplit") - F.col("error") > 13 * F.col("error") / (F.col("n") - 2)).alias("changed"))
+
+
 def evaluate(predictions: DataFrame, series: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Residual rows and per-model n, MAE, RMSE and bias against actual usage."""
     actual = series.select(*KEY, F.col(DAY).alias("target_date"), F.col("usage_us").cast("double").alias("actual_us"))

@@ -4,8 +4,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from dwell.operators import monitoring as M
+from dwell.config import new_run_dir
+from dwell.operators import coverage, monitoring as M, publishing
 from dwell.operators.ingest import check_records
+from dwell.operators.session_rules import compare_session_rules
 from dwell.plans.common import app_events, stored_sessions, usage_log
 from dwell.sources.tables import read_table
 
@@ -65,3 +67,31 @@ def stored_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 def collector_health(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each device's collector works: last report, invalid and repeated records, missed events."""
     return M.collector_health(check_records(usage_log(spark, data_dir)), stored_sessions(spark, data_dir))
+
+
+def log_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Offset ranges of each log partition that are loaded, pending or absent; see also ``load.reload_range``."""
+    states = coverage.offset_states(usage_log(spark, data_dir), app_events(spark, data_dir),
+                                    read_table(spark, data_dir, "dlq_records"))
+    return coverage.log_coverage(states)
+
+
+def session_rule_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sessions by status and usage under 12 choices of debounce and timeout."""
+    return compare_session_rules(app_events(spark, data_dir))
+
+
+def public_usage_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Usage totals of at least five devices each, stored apart from personal data."""
+    path = new_run_dir(spark, "public-usage")
+    totals = publishing.public_usage_totals(stored_sessions(spark, data_dir))
+    totals.write.parquet(path)
+    return spark.read.schema(totals.schema).parquet(path)
+
+
+def period_activity_approx(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Active devices and latency per app, week and month, from stored daily summaries alone."""
+    path = new_run_dir(spark, "daily-activity")
+    daily = publishing.daily_activity(app_events(spark, data_dir))
+    daily.write.parquet(path)
+    return publishing.period_activity(spark.read.schema(daily.schema).parquet(path))

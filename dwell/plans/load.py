@@ -93,6 +93,13 @@ def load_log(envelopes: DataFrame, store: EventStore, dead: DeadLetterStore,
     return added
 
 
+def reload_range(envelopes: DataFrame, partition: int, first_offset: int, last_offset: int, store: EventStore,
+                 dead: DeadLetterStore, known_dead: DataFrame | None = None) -> DataFrame:
+    """Load one range of log offsets (ends included) again; what is stored already is not repeated."""
+    chosen = (F.col("partition") == partition) & F.col("offset").between(first_offset, last_offset)
+    return load_log(envelopes.filter(chosen), store, dead, known_dead)
+
+
 def replay(dlq_records: DataFrame, store: EventStore, dead: DeadLetterStore) -> DataFrame:
     """Append the valid, not yet stored events of a dead-letter topic; a second run adds nothing."""
     checked = ingest.check_records(dlq_records)

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from dwell.config import new_run_dir
 from dwell.operators import analytics as A, models as Mo
-from dwell.plans.common import daily_series, hourly, hours_and_series, stored_sessions
+from dwell.plans.common import app_events, daily_series, hourly, hours_and_series, stored_sessions
 
 
 def _nights(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -73,6 +73,11 @@ def night_change(spark: SparkSession, data_dir: str) -> DataFrame:
     return Mo.night_change(_nights(spark, data_dir))
 
 
+def night_use_shift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The date on which each device's late-night usage most likely changed, and whether the change is real."""
+    return Mo.night_use_shift(app_events(spark, data_dir), hourly(spark, data_dir))
+
+
 def evaluate_forecasts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store forecasts by model and date and their residuals; returns per-model errors."""
     series = daily_series(spark, data_dir).checkpoint(eager=True)

@@ -1,9 +1,12 @@
 """Streams over several micro-batches, stopped and restarted, equal the batch results."""
 
+import datetime as dt
 import os
 import tempfile
+from itertools import groupby
 
 import pytest
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from dwell.operators import analytics as A
@@ -24,8 +27,7 @@ PARTS = 4
 
 def split_into_files(df, order_col, folder, parts=PARTS):
     """Write ``df`` as ``parts`` files in ``order_col`` order, one folder per part."""
-    ranked = df.withColumn("_part", F.ntile(parts).over(
-        __import__("pyspark.sql", fromlist=["Window"]).Window.orderBy(order_col)))
+    ranked = df.withColumn("_part", F.ntile(parts).over(Window.orderBy(order_col)))
     paths = []
     for p in range(1, parts + 1):
         path = os.path.join(folder, f"part-{p}")
@@ -52,11 +54,12 @@ def work(spark):
     return tempfile.mkdtemp(prefix="stream-", dir=spark.conf.get("spark.checkpoint.dir"))
 
 
-def test_ingest_stream_equals_batch_load(spark, sf001, work):
+@pytest.mark.parametrize("newest_first", [False, True])
+def test_ingest_stream_equals_batch_load(spark, sf001, work, newest_first):
     log = read_table(spark, sf001, "usage_log")
     base = read_table(spark, sf001, "app_events")
     known = dlq_positions(read_table(spark, sf001, "dlq_records"))
-    parts = split_into_files(log, "timestamp", os.path.join(work, "parts"))
+    parts = split_into_files(log, F.desc("timestamp") if newest_first else "timestamp", os.path.join(work, "parts"))
     store = EventStore(spark, os.path.join(work, "raw"), base=[base])
     dead = DeadLetterStore(spark, os.path.join(work, "dead"))
     landing, ckpt = os.path.join(work, "landing"), os.path.join(work, "ckpt")
@@ -79,36 +82,45 @@ def test_session_and_rollup_streams_equal_batch(spark, sf001, work):
     job = SessionStream(spark, os.path.join(work, "s"), lateness="400d")
     landing, ckpt = os.path.join(work, "landing"), os.path.join(work, "ckpt")
     for upto in (2, PARTS):
-        job.run(staged_stream(spark, RAW_EVENT, parts, landing, upto), ckpt, flush=(upto == PARTS))
+        job.run(staged_stream(spark, RAW_EVENT, parts, landing, upto), ckpt)
+    job.end_input()
     batch = sessionize(events).filter("status <> 'ACTIVE'")
     got = job.emitted().select(*SESSION_COLUMNS)
     assert got.groupBy("session_id", "first_event_at").count().filter("count > 1").count() == 0
     assert sorted(got.collect()) == sorted(batch.collect())
     roll = RollupStream(spark, os.path.join(work, "r"))
-    roll.run(spark.readStream.schema(SESSION).option("maxFilesPerTrigger", "1").parquet(job.sessions_path),
+    roll.run(spark.readStream.schema(SESSION).option("maxFilesPerTrigger", "3").parquet(job.sessions_path),
              os.path.join(work, "rckpt"))
     want = usage_daily(batch)
     assert sorted(roll.daily().select(want.columns).collect()) == sorted(want.collect())
 
 
-def test_late_events_are_left_out_not_misplaced(spark, sf001, work):
+def too_late(events, lateness=dt.timedelta(days=1)):
+    """Identities that occurred over ``lateness`` before the latest event received earlier."""
+    late, latest, rows = [], None, events.select("received_at", "occurred_at", "event_id").orderBy("received_at").collect()
+    for _, same in groupby(rows, key=lambda r: r.received_at):
+        same = list(same)
+        late += [(r.event_id, r.occurred_at) for r in same if latest and r.occurred_at < latest - lateness]
+        latest = max([r.occurred_at for r in same] + ([latest] if latest else []))
+    return late
+
+
+@pytest.mark.parametrize("parts", [1, PARTS])
+def test_lateness_does_not_depend_on_the_batches(spark, sf001, work, parts):
     events = read_table(spark, sf001, "app_events")
-    parts = split_into_files(events, "received_at", os.path.join(work, "parts"))
-    job = SessionStream(spark, os.path.join(work, "s"), lateness="1d")
-    job.run(staged_stream(spark, RAW_EVENT, parts, os.path.join(work, "landing"), PARTS), os.path.join(work, "c"))
-    # Events the stream must drop: older than a day before the latest event of earlier files.
-    late_keys, seen_max = set(), None
-    for p in parts:
-        part = spark.read.parquet(p)
-        if seen_max is not None:
-            cutoff = seen_max - __import__("datetime").timedelta(days=1)
-            late_keys |= {(r.device_id, r.app) for r in part.filter(F.col("occurred_at") < F.lit(cutoff)).collect()}
-        top = part.agg(F.max("occurred_at")).first()[0]
-        seen_max = top if seen_max is None or top > seen_max else seen_max
-    batch = sessionize(events)
-    differing = job.emitted().select(*SESSION_COLUMNS).exceptAll(batch).collect()
-    assert all((r.device_id, r.app) in late_keys for r in differing)
-    assert job.emitted().count() > 0.9 * batch.filter("status <> 'ACTIVE'").count()
+    paths = split_into_files(events, "received_at", os.path.join(work, "parts"), parts)
+    job, landing, ckpt = SessionStream(spark, os.path.join(work, "s")), os.path.join(work, "landing"), os.path.join(work, "c")
+    for upto in sorted({(parts + 1) // 2, parts}):
+        job.run(staged_stream(spark, RAW_EVENT, paths, landing, upto), ckpt)
+    late = too_late(events)
+    assert late
+    identity = ["event_id", "occurred_at"]
+    kept = events.join(spark.createDataFrame(late, "event_id string, occurred_at timestamp"), identity, "left_anti")
+    want = sorted(sessionize(kept).filter("status <> 'ACTIVE'").collect())
+    before_end = job.emitted().select(*SESSION_COLUMNS).collect()
+    assert set(before_end) < set(want) and len(before_end) == len(set(before_end))
+    job.end_input()
+    assert sorted(job.emitted().select(*SESSION_COLUMNS).collect()) == want
 
 
 def test_live_metrics_and_alerts_equal_batch(spark, sf001, work):
