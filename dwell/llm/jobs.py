@@ -7,6 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from dwell.config import new_run_dir
 from dwell.llm import (alignment, decontamination, fill_in_middle, language, licences, mixing, near_duplicates, nearest,
                        personal_data, quality, repeated_text, secret_scan, simhash)
 from dwell.llm.common import fold, read
@@ -34,9 +35,13 @@ def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
             .select("doc_id", (fold("doc_id", 5) == 0).alias("held_out"), "score", "predicted"))
 
 
-def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Credentials in every document: counts per kind and where they stand."""
-    findings, _ = secret_scan.scan_versions(read(spark, data_dir, "documents"))
+def document_secrets(spark: SparkSession, data_dir: str, ledger: str | None = None) -> DataFrame:
+    """Credentials in every document: counts per kind and where they stand.
+
+    ``ledger`` is the path of the table of scanned texts; give the same one to each run to scan only what
+    is new.  By default a run starts a ledger of its own.
+    """
+    findings = secret_scan.scan_with_ledger(read(spark, data_dir, "documents"), ledger or new_run_dir(spark, "scanned"))
     text = span_list(F.col("spans"))
     return findings.select("doc_id", *[count_kind(F.col("spans"), kind).alias(f"n_{kind}") for kind in secret_scan.KINDS],
                            F.sha2(text, 256).alias("base_sha256"), text.alias("spans"))

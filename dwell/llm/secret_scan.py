@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dwell.llm.common import small_slices, stage
+from dwell.streaming.runner import table_exists
 
 #: Kind, pattern, the group whose length counts, and its least length; in reporting order.
 RULES: tuple[tuple[str, str, int, int], ...] = (
@@ -68,7 +69,8 @@ def scan_versions(docs: DataFrame, ledger: DataFrame | None = None) -> tuple[Dat
     paths = addressed.select("doc_id", "blob")
     unseen = paths.groupBy("blob").agg(F.min(F.struct(F.col("doc_id").isNull(), "doc_id")).alias("first"))
     if ledger is not None:
-        known = ledger.where(F.col("rules_version") == RULES_VERSION)
+        # An entry may have been appended twice, by runs side by side or repeated ones.
+        known = ledger.where(F.col("rules_version") == RULES_VERSION).dropDuplicates(["blob"])
         unseen = unseen.join(known.select("blob"), "blob", "left_anti")
     unseen = unseen.select(F.col("first.doc_id").alias("_id"), F.col("blob").alias("_blob"))
     # One document stands for all copies of its blob; only its text goes to the scan.
@@ -77,3 +79,16 @@ def scan_versions(docs: DataFrame, ledger: DataFrame | None = None) -> tuple[Dat
     entries = stage(to_scan.mapInArrow(_scan, LEDGER_SCHEMA), "secret-ledger").dropDuplicates(["blob"])
     current = entries if ledger is None else known.select(*entries.columns).unionByName(entries)
     return paths.join(current.drop("rules_version"), "blob").select("doc_id", "blob", "spans"), entries
+
+
+def scan_with_ledger(docs: DataFrame, path: str) -> DataFrame:
+    """The findings of ``scan_versions`` with the ledger kept at ``path``, which may not exist yet.
+
+    What this run scans is appended there, so the next run with the same path only scans new texts, or
+    all of them once the rules change.
+    """
+    spark = docs.sparkSession
+    ledger = spark.read.schema(LEDGER_SCHEMA).parquet(path) if table_exists(spark, path) else None
+    findings, entries = scan_versions(docs, ledger)
+    entries.write.mode("append").parquet(path)
+    return findings
