@@ -144,6 +144,8 @@ def forecast_regression(features: DataFrame, cutoff: str = "2026-09-15", model_p
     train = assembler.transform(
         complete.filter((F.col("target_date") <= cut) & F.col("label_next_us").isNotNull())
                 .withColumn("label", F.col("label_next_us").cast("double")))
+    if train.isEmpty():
+        raise ValueError(f"no complete day with a label known by {cutoff} to learn from")
     model = LinearRegression(featuresCol="features", labelCol="label", regParam=0.0,
                              elasticNetParam=0.0, standardization=True).fit(train)
     if model_path:

@@ -32,7 +32,7 @@ def lookup_event(spark: SparkSession, data_dir: str, event_id: str | None = None
     """Stored rows of one id; by default the id of the earliest stored row."""
     raw = app_events(spark, data_dir)
     if event_id is None:
-        event_id = L.first_event_id(raw).first()[0]
+        event_id = L.first_event_id(raw).first()[0] or ""
     return L.lookup_event(raw, event_id)
 
 
