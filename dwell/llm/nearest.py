@@ -12,7 +12,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from dwell.llm.common import stage
@@ -158,15 +158,15 @@ def _search(k: int):
     return run
 
 
-def nearest_neighbours(vectors: DataFrame, queries: DataFrame, *, k: int = 20, recall: float = 0.95,
-                       sample_size: int = 8_000, part_size: int = 2_000, most_parts: int = 64,
-                       cell_vectors: int = 20_000, cell_queries: int = 4_000) -> DataFrame:
+def nearest_neighbours(vectors: DataFrame, queries: DataFrame, *, k: int = 20, recall: float = 0.97,
+                       sample_size: int = 8_000, part_sample: int = 200, cell_vectors: int = 20_000,
+                       cell_queries: int = 4_000) -> DataFrame:
     """``query_id, rank, vec_id, score``: for each query the ``k`` largest inner products found.
 
     Both tables have ``vec_id`` and ``embedding``.  Ties go to the smaller id and a query does not find
     its own id.  Unusable vectors take no part (``usable_vectors``), nor do those of another length than
-    most.  The index is fitted on at most ``sample_size`` vectors, the first in hash order; every vector
-    is then assigned.  Queries visit enough parts for the wanted ``recall`` on the sample, and always
+    most.  The index is fitted on at most ``sample_size`` vectors, the first in hash order, and has a part
+    for every ``part_sample`` of them; every vector is then assigned.  Queries visit enough parts for the wanted ``recall`` on the sample, and always
     enough to have ``k`` candidates.  Large parts are searched in cells, so a part may have any size.
     """
     spark = vectors.sparkSession
@@ -175,11 +175,11 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, *, k: int = 20, r
     schema = "query_id long, rank int, vec_id long, score double"
     if lengths is None:
         return spark.createDataFrame([], schema)
-    dimensions, total = lengths
+    dimensions = lengths["d"]
     usable, asking = (x.where(F.size("embedding") == dimensions) for x in (usable, asking))
     rows = usable.orderBy(F.xxhash64("vec_id"), "vec_id").limit(sample_size).select("embedding").toArrow()
     sample = rows["embedding"].combine_chunks().flatten().to_numpy().reshape(-1, dimensions)
-    parts = min(most_parts, max(1, round(total / part_size)))
+    parts = max(1, len(sample) // part_sample)
     shared = spark.sparkContext.broadcast(router := train_router(sample, parts, recall, k))
 
     def assign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -193,19 +193,26 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, *, k: int = 20, r
     kind = "vec_id long, vector binary, ranked array<int>"
     placed = stage(usable.mapInArrow(assign, kind).select("vec_id", "vector", F.col("ranked")[0].alias("part")), "vectors")
     asked = stage(asking.mapInArrow(assign, kind), "queries")
-    sizes = dict(placed.groupBy("part").count().collect())  # at most ``most_parts`` rows
+    sizes = dict(placed.groupBy("part").count().collect())  # one row per part
     smallest = np.cumsum(sorted(sizes.get(p, 0) for p in range(parts)))
     probes = min(parts, max(router.probes, int(np.searchsorted(smallest, k + 1)) + 1))
-    query_blocks = max(1, -(-asked.count() // cell_queries))
-    blocks = F.element_at(F.array(*[F.lit(max(1, -(-sizes.get(p, 0) // cell_vectors))) for p in range(parts)]),
-                          F.col("part") + 1)
-    candidates = placed.select(
-        "vec_id", "vector", F.lit(False).alias("asks"), "part", F.pmod(F.xxhash64("vec_id"), blocks).alias("block"),
-        F.explode(F.sequence(F.lit(0), F.lit(query_blocks - 1))).alias("query_block"))
-    routed = asked.select("vec_id", "vector", F.explode(F.slice("ranked", 1, probes)).alias("part")).select(
-        "vec_id", "vector", F.lit(True).alias("asks"), "part",
-        F.explode(F.sequence(F.lit(0).cast("long"), blocks.cast("long") - 1)).alias("block"),
-        F.pmod(F.xxhash64("vec_id"), F.lit(query_blocks)).cast("int").alias("query_block"))
+    routed = asked.select("vec_id", "vector", F.explode(F.slice("ranked", 1, probes)).alias("part"))
+    visits = dict(routed.groupBy("part").count().collect())
+
+    def cells(counts: dict[int, int], most: int) -> Column:
+        """Into how many blocks a part's rows are dealt."""
+        return F.element_at(F.array(*[F.lit(max(1, -(-counts.get(p, 0) // most))) for p in range(parts)]), F.col("part") + 1)
+
+    # A part's vectors meet its own visitors only, each pair of blocks in one cell.
+    blocks, query_blocks = cells(sizes, cell_vectors), cells(visits, cell_queries)
+
+    def dealt(rows: DataFrame, asks: bool, own: str, own_blocks: Column, other: str, other_blocks: Column) -> DataFrame:
+        return rows.select("vec_id", "vector", F.lit(asks).alias("asks"), "part",
+                           F.pmod(F.xxhash64("vec_id"), own_blocks).cast("int").alias(own),
+                           F.explode(F.sequence(F.lit(0), other_blocks - 1)).alias(other))
+
+    candidates = dealt(placed.where(F.col("part").isin(*visits)), False, "block", blocks, "query_block", query_blocks)
+    routed = dealt(routed, True, "query_block", query_blocks, "block", blocks)
     found = (candidates.unionByName(routed).groupBy("part", "block", "query_block")
              .applyInArrow(_search(k), "query_id long, part int, near array<struct<far:double,vec_id:long>>"))
 

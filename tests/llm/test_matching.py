@@ -129,7 +129,7 @@ def test_neighbours_recall_and_ties(spark):
     vectors = spark.createDataFrame(rows + odd, "vec_id long, embedding array<double>, score string")
     queries = vectors.where("vec_id % 20 = 0")
     found = {}
-    for r in nearest_neighbours(vectors, queries, part_size=300).collect():
+    for r in nearest_neighbours(vectors, queries, part_sample=300, cell_vectors=200, cell_queries=20).collect():
         found.setdefault(r.query_id, {})[r.rank] = (r.vec_id, r.score)
     hits = 0
     for q, ranks in found.items():
