@@ -45,7 +45,7 @@ def test_identity_rules(spark):
         (None, payload(occurredAt="2026-07-23T20:00:00+08:00"), 1, 3),     # same instant, other offset
         (None, payload(app="other"), 0, 4),                                # same identity, other payload
         (None, payload(occurredAt="2026-07-23T13:00:00Z"), 0, 5),          # id reused later: new identity
-        (b"someone-else", payload(eventId="8a10bddd-8e2c-4c89-bb41-8e03995a5c0d"), 0, 6),
+        (b"someone-else", payload(eventId="5f0c2b7e-91d4-4e6a-b3f8-27c6a1d09e54"), 0, 6),
     ]
     store, dead = stores(spark)
     added = load_log(env(spark, rows), store, dead).orderBy("occurred_at").collect()
