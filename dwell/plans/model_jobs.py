@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dwell.config import new_run_dir
-from dwell.operators import analytics as A, models as Mo
+from dwell.operators import analytics as A, habits, models as Mo
 from dwell.plans.common import app_events, daily_series, hourly, hours_and_series, stored_sessions
 
 
@@ -96,3 +96,8 @@ def next_day_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     forecast = Mo.next_day_forecast(daily_series(spark, data_dir).checkpoint(eager=True))
     forecast.write.parquet(path)
     return spark.read.schema(forecast.schema).parquet(path)
+
+
+def habit_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Orders in which apps are opened within a day, held by at least 1% of all device-days."""
+    return habits.habit_sequences(app_events(spark, data_dir))
