@@ -2,10 +2,11 @@
 
 Everything is built-in Spark expressions.  Tokens are summed per source, each source gets a target
 from its weight, and the ratio of the two is its repetition rate.  A document is emitted
-``floor(rate)`` times.  The rate's fraction is met by one more copy of the documents that come first in
-hash order: those whose middle lies in that fraction of the source's words.  Unlike independent draws,
-this meets the target within one document, but a document with more than twice the fraction of its
-source's words never gets the extra copy.
+``floor(rate)`` times, and once more with a probability equal to the rate's fraction.
+
+The extra copies are seeded by hashes and have that probability for every document, whatever its length.
+They are not drawn independently of each other, since a few long documents would then carry a small
+source far from its target: of documents of like length, every so many gets the copy, in hash order.
 """
 
 from __future__ import annotations
@@ -50,34 +51,29 @@ def source_targets(sizes: DataFrame, weights: tuple[int, ...] = (3, 1, 2), share
                          F.least("cap", level * F.col("weight")).alias("target"))
 
 
-def _rank_in_source(documents: DataFrame, seed: int, cells: int) -> DataFrame:
-    """``documents`` with ``draw``: a uniform number from the hash order of the source's words.
+def _place_in_source(documents: DataFrame, seed: int, cells: int) -> DataFrame:
+    """``documents`` with ``place``: how many of the source's documents come before this one.
 
-    The draw is the share of the source's words that come earlier in hash order (to the middle of
-    the document).  It is as random as the hash, but the copies of a source add up to its fraction
-    within one document.  Running sums go over hash cells first and then within a cell, so no
-    window holds more than one ``cells``-th of a source.
+    Documents go by length, in steps of a fifth, and in hash order within a step.  Places are counted over
+    the cells of the steps first and then within a cell, so no window holds more than one ``cells``-th of
+    a step.
     """
     hashed = (documents.withColumn("_h", F.xxhash64("_own", F.lit(seed)))
-              .withColumn("_cell", F.pmod("_h", F.lit(cells))))
-    cell_sizes = hashed.groupBy("source", "_cell").agg(F.sum("size").alias("_words"))
-    over_cells = Window.partitionBy("source").orderBy("_cell").rowsBetween(
-        Window.unboundedPreceding, -1)
-    cell_starts = cell_sizes.select(
+              .withColumn("_cell", F.struct(F.floor(F.log2(F.col("size") + 1) * 4).alias("step"),
+                                            F.pmod("_h", F.lit(cells)).alias("cell"))))
+    over_cells = Window.partitionBy("source").orderBy("_cell").rowsBetween(Window.unboundedPreceding, -1)
+    cell_starts = hashed.groupBy("source", "_cell").agg(F.count(F.lit(1)).alias("_n")).select(
         F.col("source").alias("_source"), F.col("_cell").alias("_of"),
-        F.coalesce(F.sum("_words").over(over_cells), F.lit(0)).alias("_start"))
-    inside = Window.partitionBy("source", "_cell").orderBy("_h", "doc_id").rowsBetween(
-        Window.unboundedPreceding, 0)
-    return (hashed.withColumn("_upto", F.sum("size").over(inside))
-            .join(cell_starts, F.col("source").eqNullSafe(F.col("_source"))
-                  & (F.col("_cell") == F.col("_of")))
-            .withColumn("draw", (F.col("_start") + F.col("_upto") - F.col("size") / 2)
-                        / F.greatest(F.col("source_size"), F.lit(1)))
-            .drop("_h", "_cell", "_words", "_source", "_of", "_start", "_upto"))
+        F.coalesce(F.sum("_n").over(over_cells), F.lit(0)).alias("_start"))
+    inside = Window.partitionBy("source", "_cell").orderBy("_h", "doc_id")
+    return (hashed.withColumn("_before", F.row_number().over(inside) - 1)
+            .join(cell_starts, F.col("source").eqNullSafe(F.col("_source")) & (F.col("_cell") == F.col("_of")))
+            .withColumn("place", F.col("_start") + F.col("_before"))
+            .drop("_h", "_cell", "_before", "_source", "_of", "_start"))
 
 
 def mix_sources(docs: DataFrame, weights: tuple[int, ...] = (3, 1, 2), share: float = 1.5,
-                max_repeats: int = 2, seed: int = 17, cells: int = 4096, keep: tuple[str, ...] = ()) -> DataFrame:
+                max_repeats: int = 2, seed: int = 17, cells: int = 512, keep: tuple[str, ...] = ()) -> DataFrame:
     """Per document how often the mix takes it.
 
     Returns ``doc_id, source, size, source_size, target, copies, taken``; ``size`` counts words
@@ -93,8 +89,11 @@ def mix_sources(docs: DataFrame, weights: tuple[int, ...] = (3, 1, 2), share: fl
     # One row per source; the planner broadcasts it only below its size limit.
     joined = (sizes.join(targets, F.col("source").eqNullSafe(F.col("_of"))).drop("_of"))
     rate = F.when(F.col("source_size") > 0, F.col("target") / F.col("source_size")).otherwise(0.0)
-    drawn = _rank_in_source(joined, seed, cells).withColumn("_rate", rate)
-    extra = (F.col("draw") < F.col("_rate") - F.floor("_rate")).cast("int")
+    drawn = _place_in_source(joined, seed, cells).withColumn("_rate", rate)
+    fraction = F.col("_rate") - F.floor("_rate")
+    # A number from 0 to 1 per source: where the count of extra copies starts.
+    start = F.pmod(F.xxhash64("source", F.lit(seed)), F.lit(2**32)) / F.lit(2.0**32)
+    extra = F.floor(start + (F.col("place") + 1) * fraction) - F.floor(start + F.col("place") * fraction)
     copies = F.when(F.col("size") > 0, F.floor("_rate") + extra).otherwise(0).cast("int")
     return (drawn.withColumn("copies", copies)
             .select("doc_id", "source", "size", "source_size", "target", "copies",
