@@ -71,10 +71,10 @@ def _signatures(n: int):
         for batch in small_slices(batches):
             sets = [shingles(text, n) for text in batch["text"].to_pylist()]
             yield pa.RecordBatch.from_arrays(
-                [batch["doc_id"],
+                [batch["doc_id"], batch["text_hash"],
                  pa.array([xxhash.xxh3_128_digest(s.tobytes()) if len(s) else None for s in sets], pa.binary()),
                  pa.array([minhash(s).tobytes() if len(s) else None for s in sets], pa.binary())],
-                names=["doc_id", "content", "signature"])
+                names=["doc_id", "text_hash", "content", "signature"])
     return run
 
 
@@ -226,20 +226,19 @@ def near_duplicates(docs: DataFrame, n: int = 5, threshold: float = 0.8, toleran
     Two documents are linked if the Jaccard similarity of their sets of ``n`` consecutive lower-case
     words is at least ``threshold``.  ``class_id`` is the least id that a document is connected to and
     ``n_links`` the number of documents linked to it, copies included.  A text of fewer than ``n`` words
-    is one n-gram.  Texts that are null or without words are linked to nothing and are their own class;
-    a row without an id joins the class of its text, which is null if no row of it has an id.
+    is one n-gram.  Texts that are null or without words are linked to nothing and are their own class.
+    Rows that share an id are compared each by its own text, and so are rows without an id; ``class_id``
+    is null if no row of the class has an id.
     """
-    signed = stage(docs.select("doc_id", "text").mapInArrow(
-        _signatures(n), "doc_id long, content binary, signature binary"), "signatures")
-    classes = (signed.where(F.col("content").isNotNull()).groupBy("content")
-               .agg(F.min("doc_id").alias("id"), F.count(F.lit(1)).alias("copies")))
-    classes = stage(classes.where(F.col("id").isNotNull()), "text-classes")
-
-    members = (signed.select("doc_id", "content", "signature")
-               .join(classes.select(F.col("id"), F.col("content").alias("_content")),
-                     (F.col("doc_id") == F.col("id")) & (F.col("content") == F.col("_content")))
-               .select("id", "signature").dropDuplicates(["id"]))
-    members = stage(members, "class-signatures")
+    text_hash = F.xxhash64("text").alias("text_hash")
+    signed = stage(docs.select("doc_id", "text", text_hash).mapInArrow(
+        _signatures(n), "doc_id long, text_hash long, content binary, signature binary"), "signatures")
+    # Equal n-gram sets have equal signatures.  ``first`` names the row whose text stands for the class.
+    classes = (signed.where(F.col("content").isNotNull()).groupBy("content", "signature")
+               .agg(F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "text_hash")).alias("first"),
+                    F.count(F.lit(1)).alias("copies")))
+    members = stage(classes.select(F.monotonically_increasing_id().alias("id"), "content", "signature", "first.doc_id",
+                                   "first.text_hash", "copies"), "text-classes")
     width = BAND * 2
     bands = members.select("id", F.posexplode(F.transform(
         F.sequence(F.lit(0), F.lit(VALUES // BAND - 1)),
@@ -254,9 +253,10 @@ def near_duplicates(docs: DataFrame, n: int = 5, threshold: float = 0.8, toleran
     groups = stage(connected_components(pruned), "candidate-groups")
 
     to_verify = (groups.select(F.col("node").alias("id"), F.col("component").alias("group"))
-                 .join(classes.select("id", "copies"), "id"))
-    texts = docs.select("doc_id", "text").where(F.col("doc_id").isNotNull())
-    sets = (texts.join(to_verify, F.col("doc_id") == F.col("id")).select("id", "group", "copies", "text")
+                 .join(members.select("id", "copies", F.col("doc_id").alias("_doc"), F.col("text_hash").alias("_hash")), "id"))
+    texts = docs.select("doc_id", "text", text_hash)
+    sets = (texts.join(to_verify, (F.col("text_hash") == F.col("_hash")) & F.col("doc_id").eqNullSafe(F.col("_doc")))
+            .select("id", "group", "copies", "text")
             .mapInArrow(_sets(n), "id long, group long, copies long, grams binary").dropDuplicates(["id"]))
     blocks = stage(_block_pairs(sets, "group", groups.groupBy(F.col("component").alias("group"))
                                 .agg(F.count(F.lit(1)).alias("n")), BLOCK // 2), "candidate-sets")
@@ -264,10 +264,12 @@ def near_duplicates(docs: DataFrame, n: int = 5, threshold: float = 0.8, toleran
                      .groupBy("shard").applyInArrow(_verify(threshold), "id long, parent long, links long"), "links")
     joined = connected_components(verified.select(F.col("id").alias("a"), F.col("parent").alias("b")))
     links = verified.groupBy("id").agg(F.sum("links").alias("links"))
-    described = (classes.join(joined, F.col("id") == F.col("node"), "left").join(
-        links.withColumnRenamed("id", "_id"), F.col("id") == F.col("_id"), "left")
-        .select(F.col("content").alias("_content"), F.coalesce("component", "id").alias("class_id"),
-                (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links")))
+    grouped = (members.join(joined, F.col("id") == F.col("node"), "left")
+               .select("id", "content", "doc_id", "copies", F.coalesce("component", "id").alias("component")))
+    least = grouped.groupBy("component").agg(F.min("doc_id").alias("class_id"))
+    described = (grouped.join(least, "component").join(links.withColumnRenamed("id", "_id"), F.col("id") == F.col("_id"), "left")
+                 .select(F.col("content").alias("_content"), "class_id",
+                         (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links")))
     return (signed.select("doc_id", "content").join(described, F.col("content") == F.col("_content"), "left")
             .select("doc_id", F.when(F.col("content").isNull(), F.col("doc_id")).otherwise(F.col("class_id")).alias("class_id"),
                     F.coalesce("n_links", F.lit(0)).alias("n_links")))

@@ -6,6 +6,7 @@ import re
 
 import numpy as np
 import pytest
+from pyspark.sql import Row
 
 from dwell.llm.decontamination import find_leaks, myers_distance, without_leaks
 from dwell.llm.nearest import nearest_neighbours
@@ -66,6 +67,16 @@ def test_near_copies_of_nothing_and_of_rows_without_id(spark):
     assert {(r.doc_id, r.class_id, r.n_links) for r in rows} == {(None, 3, 1), (3, 3, 1)}
 
 
+def test_near_copies_of_rows_that_share_an_id(spark):
+    rng = random.Random(12)
+    base = [prose(rng, 150) for _ in range(5)]
+    rows = [(1, t) for t in base[:3]] + [(2 + i, edited(rng, t, 1)) for i, t in enumerate(base[:3])]
+    rows += [(None, base[3]), (None, edited(rng, base[3], 1)), (None, base[4]), (9, edited(rng, base[4], 1)), (1, None)]
+    got = near_duplicates(spark.createDataFrame([(i, t, "clash", None) for i, t in rows], DOCS)).collect()
+    want = [(1, 1, 1)] * 3 + [(i, 1, 1) for i in (2, 3, 4)] + [(None, None, 1)] * 2 + [(None, 9, 1), (9, 9, 1), (1, 1, 0)]
+    assert sorted(map(str, got)) == sorted(str(Row(doc_id=i, class_id=c, n_links=n)) for i, c, n in want)
+
+
 def test_repeats_equal_brute_force(spark, texts):
     got = {r.doc_id: r[1:5] for r in remove_repeats(frame(spark, texts)).collect()}
     first = {}
