@@ -42,11 +42,6 @@ def fold(column: str, folds: int):
     return F.crc32(F.col(column).cast("string")) % folds
 
 
-def small_side(df: DataFrame, most_rows: int = 100_000) -> DataFrame:
-    """``df`` marked for broadcast if it has at most ``most_rows`` rows; a larger one is shuffled."""
-    return F.broadcast(df) if df.limit(most_rows + 1).count() <= most_rows else df
-
-
 def replace_spans(text: Column, spans: Column, name: Callable[[Column], Column]) -> Column:
     """``text`` with each span (``start``, ``end`` in code points, by start) replaced by ``<name>``.
 

@@ -18,7 +18,7 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from dwell.llm.common import small_slices
+from dwell.llm.common import small_slices, stage
 
 _WORD = re.compile(r"\w+")
 #: Shorter passages (in normalised characters) are only found unchanged.
@@ -152,8 +152,12 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, *, error_rate: float = 0.0
     the documents for each block, so a large benchmark needs more passes but no more memory.  Documents
     with a null id are reported with it; an item or document that occurs twice is reported once.
     """
-    found = None
+    found = before = None
     for shared in passage_blocks(benchmark, least_length, block_chars):
+        if before:  # its pass is written, so that only one block is in memory at a time
+            found = stage(found, "leaks")
+            before.destroy()
+        before = shared
 
         def search(batches: Iterator[pa.RecordBatch], shared=shared) -> Iterator[pa.RecordBatch]:
             finder = PassageFinder(shared.value, error_rate)
@@ -176,7 +180,12 @@ def without_leaks(docs: DataFrame, benchmark: DataFrame, *, error_rate: float =
 
     Documents with very short items go too; a higher ``least_length`` keeps them.
     """
+    before = None
     for shared in passage_blocks(benchmark, least_length, block_chars):
+        if before:  # its pass is written, so that only one block is in memory at a time
+            docs = stage(docs, "documents-without-leaks")
+            before.destroy()
+        before = shared
 
         def keep(batches: Iterator[pa.RecordBatch], shared=shared) -> Iterator[pa.RecordBatch]:
             finder = PassageFinder(shared.value, error_rate)

@@ -16,6 +16,7 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -141,12 +142,14 @@ def identify_languages(docs: DataFrame, profiles: Profiles) -> DataFrame:
 
 
 def keep_identified(docs: DataFrame, profiles: Profiles) -> DataFrame:
-    """The rows of ``docs`` with all their columns, without those whose language is undetermined."""
+    """The rows of ``docs`` whose language can be told, with all their columns; a null ``lang`` gets that language."""
     shared = docs.sparkSession.sparkContext.broadcast(profiles)
 
     def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in small_slices(batches):
-            known = [shared.value.predict(text)[0] != UNDETERMINED for text in batch["text"].to_pylist()]
-            yield batch.filter(pa.array(known, pa.bool_()))
+            found = pa.array([shared.value.predict(text)[0] for text in batch["text"].to_pylist()], pa.string())
+            place = batch.schema.get_field_index("lang")
+            lang = pc.coalesce(batch["lang"], found.cast(batch["lang"].type))
+            yield batch.set_column(place, batch.schema.field(place), lang).filter(pc.not_equal(found, UNDETERMINED))
 
     return docs.mapInArrow(keep, docs.schema)

@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from dwell.llm.common import replace_spans, small_side, stage
+from dwell.llm.common import replace_spans, stage
 
 KINDS = ("email", "ip", "card", "phone")
 TERM = "term"
@@ -98,7 +98,7 @@ def _distinct_texts(searched: DataFrame) -> DataFrame:
     """One row of each text (``row``, ``text``)."""
     repeated = (searched.groupBy(F.xxhash64("text").alias("_text")).agg(F.min("row").alias("_first"), F.count(F.lit(1)).alias("_n"))
                 .where("_n > 1").drop("_n"))
-    return (searched.join(small_side(stage(repeated, "repeated-texts")), F.xxhash64("text") == F.col("_text"), "left")
+    return (searched.join(stage(repeated, "repeated-texts"), F.xxhash64("text") == F.col("_text"), "left")
             .where(F.col("_first").isNull() | (F.col("row") == F.col("_first"))).drop("_text", "_first"))
 
 
@@ -107,9 +107,9 @@ def _pointing_terms(holders: DataFrame, counts: DataFrame, total: int, threshold
     values = holders.select("row", F.explode("values").alias("value"))
     known = (values.groupBy(F.col("value").alias("_value")).agg(F.count(F.lit(1)).alias("n_value"))
              .where((F.col("n_value") >= least_together) & (F.col("n_value") < total)))
-    shared = (values.join(small_side(stage(known, "shared-values")), F.col("value") == F.col("_value"))
+    shared = (values.join(stage(known, "shared-values"), F.col("value") == F.col("_value"))
               .groupBy(F.col("row").alias("_row")).agg(F.collect_list(F.struct("value", "n_value")).alias("shared")))
-    pairs = (holders.join(small_side(stage(shared, "value-places")), F.col("row") == F.col("_row"))
+    pairs = (holders.join(stage(shared, "value-places"), F.col("row") == F.col("_row"))
              .select(F.explode(_words(F.col("text"))).alias("term"), "shared")
              .select("term", F.explode("shared").alias("of"))
              .groupBy("term", "of").agg(F.count(F.lit(1)).alias("together")).where(F.col("together") >= least_together))
@@ -171,7 +171,7 @@ def find_personal_data(docs: DataFrame, *, threshold: float = 0.8, least_documen
                      .withColumn("row", F.monotonically_increasing_id()), "personal-data")
     terms = stage(disclosing_terms(_distinct_texts(searched), threshold=threshold, least_documents=least_documents,
                                    least_values=least_values, least_together=least_together), "disclosing-terms")
-    told = stage(searched.select("row", F.explode(_words(F.col("text"))).alias("term")).join(small_side(terms), "term")
+    told = stage(searched.select("row", F.explode(_words(F.col("text"))).alias("term")).join(terms, "term")
                  .groupBy(F.col("row").alias("_row")).agg(F.array_join(F.array_sort(F.collect_set("term")), "|").alias("words")),
                  "told-documents")
     pattern = F.concat(F.lit(r"(?iu)(?<!\p{L})(?:"), F.col("words"), F.lit(r")(?!\p{L})"))
@@ -182,6 +182,6 @@ def find_personal_data(docs: DataFrame, *, threshold: float = 0.8, least_documen
     named = F.transform("spans", lambda s: F.struct(
         F.element_at(F.array(*map(F.lit, (*KINDS, TERM))), s["kind"] + 1).alias("kind"),
         s["start"].alias("start"), s["end"].alias("end")))
-    return (searched.join(small_side(told), F.col("row") == F.col("_row"), "left").withColumn("spans", everything)
+    return (searched.join(told, F.col("row") == F.col("_row"), "left").withColumn("spans", everything)
             .select("doc_id", named.alias("spans"),
                     F.when(F.size("spans") > 0, replace_spans(F.col("text"), named, lambda s: s["kind"])).alias("sanitised")))

@@ -118,6 +118,16 @@ def test_leaks_with_edits_are_found(spark):
     assert find_leaks(docs, bench.limit(0)).count() == 0
 
 
+def test_a_benchmark_in_blocks_finds_the_same(spark):
+    rng = random.Random(18)
+    items = [prose(rng, 40) for _ in range(9)]
+    docs = spark.createDataFrame([(i, f"{prose(rng, 9)} {t}", "", "") for i, t in enumerate(items)] + [(9, prose(rng, 60), "", "")], DOCS)
+    bench = spark.createDataFrame(list(enumerate(items)), "item_id long, text string")
+    found = find_leaks(docs, bench, block_chars=len(items[0]) * 3).collect()
+    assert {(r.doc_id, r.item_id) for r in found} == {(i, i) for i in range(9)} and len(found) == 9
+    assert [r.doc_id for r in without_leaks(docs, bench, block_chars=len(items[0]) * 3).collect()] == [9]
+
+
 def test_short_leaks_are_found_as_whole_words(spark):
     texts = ["Quiz: what is the capital of France? Paris", "what is the capital of Frances", "what is the capitol of France",
              "请问法国的首都是哪里呢", "rows of 3 cats", "rows of 33 cats", "33 rows, 3"]
