@@ -10,11 +10,12 @@ key's next group starts within ``timeout`` of the last OPEN), ABANDONED
 (``as_of`` is more than ``timeout`` after the last OPEN), ACTIVE.
 
 Scale: a runaway device can hold a large share of all events, so no window
-is partitioned by the key alone.  Events are windowed per (key, time bucket);
-a small table with one row per (key, bucket) carries the previous event, the
-next event and the running group count across bucket edges.  Group totals
-then come from one hash aggregation on (key, group number), which spreads a
-hot key's sessions over many tasks.
+is partitioned by the key alone.  Events are windowed per (key, time bucket)
+and summed up there as pieces of sessions, which are all that is stored.  A
+small table with one row per (key, bucket) carries the previous event, the
+next event and the running group count across bucket edges.  Sessions then
+come from one aggregation of the pieces on (key, group number), which spreads
+a hot key's sessions over many tasks.
 """
 
 from __future__ import annotations
@@ -62,38 +63,20 @@ def sessionize(events: DataFrame, as_of=None, debounce="5s", timeout="4h",
                 .select(*KEY, "event_id", "occurred_at", "event_type",
                         *[c for c in tiebreak if c != "event_id"])
                 .withColumn("_t", t_us)
-                # Never null, so both uses of this frame plan (and share) one exchange.
-                .withColumn("_b", F.coalesce(F.floor(t_us / F.lit(width)), F.lit(0)))
+                .withColumn("_b", F.floor(t_us / F.lit(width)))
                 .withColumn("_open", F.col("event_type") == "OPEN"))
 
-    # Pass 1, inside each (key, bucket): neighbours, and group starts of every
-    # event but the bucket's first, which needs the previous bucket.
-    w = Window.partitionBy(*KEY, "_b").orderBy(*sort_columns(tiebreak))
-    inner_start = F.when(F.col("_prev_t").isNotNull(),
-                         _starts_group(F.col("_t"), F.col("_open"), F.col("_prev_t"),
-                                       F.col("_prev_open"), deb, tmo).cast("int")).otherwise(0)
-    ev = (ev.withColumn("_prev_t", F.lag("_t").over(w))
-            .withColumn("_prev_open", F.lag("_open").over(w))
-            .withColumn("_next_t", F.lead("_t").over(w))
-            .withColumn("_next_open", F.lead("_open").over(w))
-            .withColumn("_inner", inner_start)
-            .withColumn("_local", F.sum("_inner").over(
-                w.rowsBetween(Window.unboundedPreceding, Window.currentRow))))
-    # The event pass feeds the carry table and the group totals: materialise it
-    # once (reliably, in the shared checkpoint folder) instead of recomputing
-    # the scan, shuffle and sort for each consumer.
     checkpoint_root(events.sparkSession)
-    ev = ev.checkpoint(eager=True)
-
-    # Carry table, one row per (key, bucket): the bucket's edge events, the
-    # group-start flag of its first event, and the starts before it.  Only
-    # fixed-width aggregates, so it is a hash aggregation with partial sums.
-    edges = ev.groupBy(*KEY, "_b").agg(
-        F.min("_t").alias("_first_t"),
-        F.max(F.when(F.col("_prev_t").isNull(), F.col("_open"))).alias("_first_open"),
-        F.max("_t").alias("_last_t"),
-        F.max(F.when(F.col("_next_t").isNull(), F.col("_open"))).alias("_last_open"),
-        F.sum("_inner").alias("_inner_starts"))
+    # The pieces feed the carry table and the sessions: store them once (reliably, in the shared
+    # checkpoint folder) instead of recomputing the scan, shuffle and sort for each.
+    pieces = session_pieces(ev, deb, tmo, tiebreak).checkpoint(eager=True)
+
+    # Carry table, one row per (key, bucket): the bucket's edge events, whether its first event starts
+    # a group, and the starts before it.
+    edges = pieces.groupBy(*KEY, "_b").agg(
+        F.min("_first_t").alias("_first_t"), F.max("_first_open").alias("_first_open"),
+        F.max("_last_t").alias("_last_t"), F.max("_last_open").alias("_last_open"),
+        F.max("_local").alias("_inner_starts"))
     wb = Window.partitionBy(*KEY).orderBy("_b")
     edges = (edges.withColumn("_before_t", F.lag("_last_t").over(wb))
                   .withColumn("_before_open", F.lag("_last_open").over(wb))
@@ -105,29 +88,24 @@ def sessionize(events: DataFrame, as_of=None, debounce="5s", timeout="4h",
     edges = edges.withColumn("_starts_before", F.coalesce(F.sum(
         F.col("_first_start") + F.col("_inner_starts")).over(
         wb.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)))
-
-    ev = ev.join(edges.select(*KEY, "_b", "_after_t", "_after_open", "_first_start", "_starts_before"),
-                 [*KEY, "_b"])
-    is_first = F.col("_prev_t").isNull()
-    next_t = F.coalesce("_next_t", "_after_t")
-    next_open = F.when(F.col("_next_t").isNull(), F.col("_after_open")).otherwise(F.col("_next_open"))
-    # The next event starts a group after this one (or there is none): this ends a group.
-    ends = next_t.isNull() | _starts_group(next_t, next_open, F.col("_t"), F.col("_open"), deb, tmo)
-    ev = ev.select("*",
-                   (F.col("_starts_before") + F.col("_first_start") + F.col("_local")).alias("_group"),
-                   F.when(is_first, F.col("_first_start") == 1).otherwise(F.col("_inner") == 1).alias("_start"),
-                   F.when(ends, next_t).alias("_next_group_at"))
-
-    groups = ev.groupBy(*KEY, "_group").agg(
-        F.min("occurred_at").alias("_first_at"),
-        F.min(F.when(F.col("_open"), F.col("occurred_at"))).alias("started_at"),
-        F.max(F.when(~F.col("_open"), F.col("occurred_at"))).alias("ended_at"),
-        F.max(F.when(F.col("_open"), F.col("_t"))).alias("_last_open_t"),
-        F.count_if(F.col("_open")).alias("_opens"),
-        F.max("_next_group_at").alias("_next_group_t"),
-        F.max("_t").alias("_last_t"),
+    # The next bucket's first event starts a group after this bucket's last piece.
+    after = F.when(_starts_group(F.col("_after_t"), F.col("_after_open"), F.col("_last_t"), F.col("_last_open"),
+                                 deb, tmo), F.col("_after_t"))
+
+    joined = pieces.join(edges.select(*KEY, "_b", after.alias("_after_start"), "_first_start", "_starts_before"),
+                         [*KEY, "_b"])
+    starts = (F.col("_local") > 0) | (F.col("_first_start") == 1)
+    groups = joined.groupBy(*KEY, (F.col("_starts_before") + F.col("_first_start") + F.col("_local")).alias("_group")).agg(
+        F.min("_first_at").alias("_first_at"),
+        F.min("started_at").alias("started_at"),
+        F.max("ended_at").alias("ended_at"),
+        F.max("_last_open_t").alias("_last_open_t"),
+        F.sum("_opens").alias("_opens"),
+        F.max(F.when(F.col("_last_open").isNull(), F.col("_next_start")).otherwise(F.col("_after_start")))
+         .alias("_next_group_t"),
+        F.max("_last_t").alias("_last_t"),
         # The session id is the id of the group's first event; rollups do not ask for it.
-        F.max(F.when(F.col("_start"), F.col("event_id"))).alias("_sid"),
+        F.max(F.when(starts, F.col("_sid"))).alias("_sid"),
     )
     as_of_us = F.unix_micros(as_of_col)
     status = (F.when(F.col("_opens") == 0, F.lit(UNMATCHED_CLOSE))
@@ -151,6 +129,39 @@ def sessionize(events: DataFrame, as_of=None, debounce="5s", timeout="4h",
     return out.select(*SESSION_COLUMNS)
 
 
+def session_pieces(events: DataFrame, deb: int, tmo: int, tiebreak: list[str]) -> DataFrame:
+    """What each group has inside one (key, bucket ``_b``): one row per piece, numbered by ``_local`` from 0.
+
+    Piece 0 may go on from the bucket before.  ``_first_open`` is only set for a bucket's first piece and
+    ``_last_open`` only for its last: they tell the type of the bucket's edge events.
+    """
+    w = Window.partitionBy(*KEY, "_b").orderBy(*sort_columns(tiebreak))
+    # The bucket's first event is judged later, since it needs the bucket before.
+    starts = F.when(F.col("_prev_t").isNotNull(), _starts_group(
+        F.col("_t"), F.col("_open"), F.col("_prev_t"), F.col("_prev_open"), deb, tmo)).otherwise(F.lit(False))
+    ev = (events.withColumn("_prev_t", F.lag("_t").over(w))
+                .withColumn("_prev_open", F.lag("_open").over(w))
+                .withColumn("_next_t", F.lead("_t").over(w))
+                .withColumn("_next_open", F.lead("_open").over(w))
+                .withColumn("_start", starts)
+                .withColumn("_local", F.sum(F.col("_start").cast("int")).over(
+                    w.rowsBetween(Window.unboundedPreceding, Window.currentRow))))
+    first, last = F.col("_prev_t").isNull(), F.col("_next_t").isNull()
+    next_starts = ~last & _starts_group(F.col("_next_t"), F.col("_next_open"), F.col("_t"), F.col("_open"), deb, tmo)
+    return ev.groupBy(*KEY, "_b", "_local").agg(
+        F.min("occurred_at").alias("_first_at"),
+        F.min("_t").alias("_first_t"),
+        F.max("_t").alias("_last_t"),
+        F.max(F.when(first, F.col("_open"))).alias("_first_open"),
+        F.max(F.when(last, F.col("_open"))).alias("_last_open"),
+        F.min(F.when(F.col("_open"), F.col("occurred_at"))).alias("started_at"),
+        F.max(F.when(~F.col("_open"), F.col("occurred_at"))).alias("ended_at"),
+        F.max(F.when(F.col("_open"), F.col("_t"))).alias("_last_open_t"),
+        F.count_if(F.col("_open")).alias("_opens"),
+        F.max(F.when(next_starts, F.col("_next_t"))).alias("_next_start"),
+        F.max(F.when(F.col("_start") | first, F.col("event_id"))).alias("_sid"))
+
+
 def _starts_group(t: Column, is_open: Column, prev_t: Column, prev_open: Column,
                   deb: int, tmo: int) -> Column:
     """Whether an event at ``t`` starts a new group after the previous event."""

@@ -74,14 +74,15 @@ def load_log(envelopes: DataFrame, store: EventStore, dead: DeadLetterStore,
     if not letters.isEmpty():
         with_retries(lambda attempt: dead.append(letters if not attempt else letters.join(
             dead.read().select(*ingest.RECORD_ID), ingest.RECORD_ID, "left_anti")), attempts)
-    # First arrivals are materialised once; their time range then bounds the
-    # stored identities the anti-join has to read.
+    # First arrivals are materialised once; only the stored identities of their
+    # dates (at most one per day of history) are then compared.
     firsts = ingest.first_records(checked).checkpoint(eager=True)
-    first, last = firsts.agg(F.min(F.unix_micros("occurred_at")), F.max(F.unix_micros("occurred_at"))).first()
+    first, last, dates = firsts.agg(F.min(F.unix_micros("occurred_at")), F.max(F.unix_micros("occurred_at")),
+                                    F.collect_set(F.to_date("occurred_at"))).first()
     if first is None:
         return ingest.to_raw_rows(firsts, clock)
     # Materialise before appending to the table the anti-join read.
-    added = ingest.to_raw_rows(ingest.new_events(firsts, store.identities_between(first, last)), clock).checkpoint(eager=True)
+    added = ingest.to_raw_rows(ingest.new_events(firsts, store.identities_between(first, last, dates)), clock).checkpoint(eager=True)
     if earlier_wins:
         store.put_earlier(ingest.to_raw_rows(firsts, clock), first, last)
     if not added.isEmpty():
@@ -89,7 +90,7 @@ def load_log(envelopes: DataFrame, store: EventStore, dead: DeadLetterStore,
             before_append(added.select(*RAW_COLUMNS))
         # A failed attempt may have stored a part of the rows.
         with_retries(lambda attempt: store.append(added if not attempt else ingest.new_events(
-            added, store.identities_between(first, last))), attempts)
+            added, store.identities_between(first, last, dates))), attempts)
     return added
 
 

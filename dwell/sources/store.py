@@ -11,15 +11,19 @@ from __future__ import annotations
 
 import datetime as dt
 import os
+from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DateType, StructField, StructType, TimestampType
+from pyspark.sql.types import DateType, IntegerType, StringType, StructField, StructType, TimestampType
 
 from dwell.functions.timeutil import date_lit, local_date
 from dwell.operators.sessions import session_history
 from dwell.schemas import DEAD_LETTER, DEAD_LETTER_COLUMNS, RAW_COLUMNS, RAW_EVENT, ROLLUPS, SESSION, SESSION_COLUMNS
 
+#: On which dates each event id is stored.
+EVENT_DATES = StructType([StructField("event_id", StringType()), StructField("event_date", DateType())])
+
 
 def _ensure_table(spark: SparkSession, path: str, schema, partition_by: list[str] | None) -> None:
     """Create an empty table at ``path`` if nothing is there, so reads always work."""
@@ -77,13 +81,43 @@ def read_rollup(spark: SparkSession, root: str, name: str) -> DataFrame:
 
 
 class EventStore:
-    """The stored raw table: base tables (read-only) plus an appendable folder."""
+    """The stored raw table: base tables (read-only) plus an appendable folder.
+
+    With ``indexed``, a table beside the folder (``<path>-ids``) tells on which dates an id is stored, split
+    into ``ID_BUCKETS`` by the id's hash, so that :meth:`find` reads one bucket and those dates.  Use it
+    from a store's first load on.
+    """
+
+    ID_BUCKETS = 64
 
-    def __init__(self, spark: SparkSession, path: str, base: list[DataFrame] | None = None):
+    def __init__(self, spark: SparkSession, path: str, base: list[DataFrame] | None = None, indexed: bool = False):
         self.spark = spark
         self.path = path
         self.base = list(base or [])
+        self.indexed = indexed
         _ensure_table(spark, path, RAW_EVENT, ["event_date"])
+        if indexed:
+            _ensure_table(spark, self._ids_path, EVENT_DATES, None)
+
+    @property
+    def _ids_path(self) -> str:
+        return self.path.rstrip("/") + "-ids"
+
+    def _bucket(self, event_id: Column) -> Column:
+        return F.pmod(F.xxhash64(event_id), F.lit(self.ID_BUCKETS)).cast("int")
+
+    def find(self, event_id: str) -> DataFrame:
+        """The stored rows of one id (trimmed, any case)."""
+        wanted = F.lit(event_id.strip().lower())
+        appended = self.appended()
+        if self.indexed:
+            schema = StructType([*EVENT_DATES.fields, StructField("bucket", IntegerType())])
+            known = (self.spark.read.schema(schema).parquet(self._ids_path)
+                         .filter((F.col("bucket") == self._bucket(wanted)) & (F.col("event_id") == wanted)))
+            dates = [row[0] for row in known.select("event_date").distinct().collect()]
+            appended = appended.filter(F.col("event_date").isin(*map(date_lit, dates)) if dates else F.lit(False))
+        frames = [b.select(*RAW_COLUMNS) for b in self.base] + [appended.select(*RAW_COLUMNS)]
+        return reduce(DataFrame.unionByName, frames).filter(F.col("event_id") == wanted)
 
     def _appended(self) -> DataFrame:
         """Appended rows with the log time of the record they come from (null where unknown)."""
@@ -104,18 +138,22 @@ class EventStore:
     def identities(self) -> DataFrame:
         return self.read().select("event_id", "occurred_at", "event_date")
 
-    def identities_between(self, first_us: int, last_us: int) -> DataFrame:
-        """Stored identities with ``occurred_at`` in [first_us, last_us].
+    def identities_between(self, first_us: int, last_us: int, dates: list[dt.date] | None = None) -> DataFrame:
+        """Stored identities with ``occurred_at`` in [first_us, last_us], of the UTC ``dates`` if given.
 
         The bound prunes whole date partitions of the appended table and
         reaches base-table scans as a pushed filter (row-group skipping).
+        Base tables may give other dates of the range, too.
         """
         lo = F.to_date(F.timestamp_micros(F.lit(first_us)))
         hi = F.to_date(F.timestamp_micros(F.lit(last_us)))
         in_range = (F.col("occurred_at") >= F.timestamp_micros(F.lit(first_us))) & \
             (F.col("occurred_at") <= F.timestamp_micros(F.lit(last_us)))
         frames = [b.select("event_id", "occurred_at").filter(in_range) for b in self.base]
-        frames.append(self.appended().filter((F.col("event_date") >= lo) & (F.col("event_date") <= hi))
+        stored = self.appended()
+        if dates is not None:
+            stored = stored.filter(F.col("event_date").isin(*map(date_lit, dates)))
+        frames.append(stored.filter((F.col("event_date") >= lo) & (F.col("event_date") <= hi))
                           .select("event_id", "occurred_at").filter(in_range))
         out = frames[0]
         for f in frames[1:]:
@@ -124,6 +162,11 @@ class EventStore:
 
     def append(self, rows: DataFrame) -> None:
         logged = [c for c in rows.columns if c == "logged_at"]
+        if self.indexed:
+            # Before the events: if this run stops in between, a lookup reads a date in vain but misses nothing.
+            (with_event_date(rows).select("event_id", "event_date").distinct()
+                 .withColumn("bucket", self._bucket(F.col("event_id"))).repartition("bucket")
+                 .write.mode("append").partitionBy("bucket").parquet(self._ids_path))
         write_partitioned(with_event_date(rows.select(*RAW_COLUMNS, *logged)), self.path, "event_date",
                           ["device_id", "occurred_at"])
 

@@ -1,5 +1,6 @@
 """The idempotent load: first arrivals, insert-if-absent, dead letters, replay."""
 
+import glob
 import json
 import os
 import tempfile
@@ -90,3 +91,31 @@ def test_dead_letters_skip_known_positions(spark, sf001):
     assert letters.join(known, ingest.RECORD_ID, "left_semi").count() == 0
     assert letters.filter(F.size("violations") == 0).count() == 0
     assert letters.filter(F.col("reason") != F.col("violations")[0]).count() == 0
+
+
+def test_lookup_reads_one_bucket_and_the_dates_of_the_id(spark):
+    run = tempfile.mkdtemp(prefix="lookup-", dir=spark.conf.get("spark.checkpoint.dir"))
+    store = EventStore(spark, os.path.join(run, "raw"), indexed=True)
+    dead = DeadLetterStore(spark, os.path.join(run, "dead"))
+    ids = [f"5f0c2b7e-91d4-4e6a-b3f8-27c6a1d09{n:03x}" for n in range(40)]
+    load_log(env(spark, [(None, payload(eventId=e, occurredAt=f"2026-07-{1 + n % 20:02d}T12:00:00Z"), 0, n)
+                         for n, e in enumerate(ids)]), store, dead)
+    load_log(env(spark, [(None, payload(eventId=ids[3], occurredAt="2026-07-28T12:00:00Z"), 0, 90)]), store, dead)
+    assert store.find("absent").count() == 0
+    places = store.read().filter(F.col("event_id") == ids[3]).select("event_date").collect()
+    bucket = spark.range(1).select(F.pmod(F.xxhash64(F.lit(ids[3])), F.lit(store.ID_BUCKETS))).first()[0]
+    wanted = {f"event_date={p.event_date}" for p in places} | {f"bucket={bucket}"}
+    # Deliberately broken files, made for this test: reading any of them would fail.
+    spoilt = 0
+    for folder in glob.glob(os.path.join(run, "raw*", "*=*")):
+        if os.path.basename(folder) not in wanted:
+            for file in glob.glob(os.path.join(folder, "*.parquet")):
+                with open(file, "wb") as out:
+                    out.write(b"broken")
+                spoilt += 1
+    assert spoilt > 20
+    found = store.find(f" {ids[3].upper()} ").orderBy("occurred_at").collect()
+    assert [(r.event_id, r.occurred_at.day, r.kafka_offset) for r in found] == [(ids[3], 4, 3), (ids[3], 28, 90)]
+    # A load compares its events with those of their own dates only, not of the dates between.
+    again = env(spark, [(None, payload(eventId=ids[3], occurredAt=f"2026-07-{day:02d}T12:00:00Z"), 0, 91) for day in (4, 28)])
+    assert load_log(again, store, dead).count() == 0

@@ -3,9 +3,11 @@
 import datetime as dt
 
 import pytest
+from pyspark.sql import functions as F
 
+from dwell.functions.ordering import DEFAULT_TIEBREAK
 from dwell.operators import rollups
-from dwell.operators.sessions import sessionize
+from dwell.operators.sessions import session_pieces, sessionize
 
 BASE = dt.datetime(2026, 8, 10)
 CASES = {
@@ -47,6 +49,15 @@ def test_session_cases(spark, bucket):
         assert got[f"dev{i:02d}"] == expected
 
 
+def test_events_are_summed_up_before_they_are_stored(spark):
+    # Two sessions: 30 opens in a row with their close, and a close alone.
+    df = events(spark, [" ".join(f"O{4 * i}" for i in range(30)) + " C130 C140"]).select(
+        "*", F.unix_micros("occurred_at").alias("_t"), F.lit(0).alias("_b"), (F.col("event_type") == "OPEN").alias("_open"))
+    pieces = session_pieces(df, 5_000_000, 1_800_000_000, DEFAULT_TIEBREAK).orderBy("_local").collect()
+    assert [(p._local, p._opens, p._sid, p._first_open, p._last_open) for p in pieces] == \
+        [(0, 30, "e00-0", True, None), (1, 0, "e00-31", None, False)]
+
+
 def test_rows_out_of_order_give_same_sessions(spark):
     df = events(spark, CASES)
     a = sessionize(df, as_of=BASE + dt.timedelta(seconds=10000), debounce=5, timeout=1800)
