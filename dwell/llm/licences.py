@@ -1,14 +1,16 @@
 """Find licence notices with a trained paragraph classifier.
 
-A logistic regression on hashed word n-grams names the licence family of each line or ``unknown``.
-How sure it must be is calibrated on lines of the corpus, and each find is confirmed by comparing
-the line with the family's templates.  Notices that are wrapped over several lines, also behind comment
-marks, are found in windows around the line breaks of each paragraph.
+A logistic regression on hashed word n-grams names the licence family of each line or ``unknown``, and the
+find is confirmed by comparing the line with the family's templates: its name or most of a usual wording
+must be there.  How sure the classifier must be is calibrated on every line of the corpus.  Notices that
+are wrapped over several lines, also behind comment marks, are found in windows around the line breaks of
+each paragraph.
 """
 
 from __future__ import annotations
 
 import re
+from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -17,29 +19,31 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from dwell.llm.common import small_slices
+from dwell.llm.common import small_slices, stage
 from dwell.llm.words import ngram_hashes, word_hashes
 
-#: Usual wordings of licence notices by family (SPDX names without versions).
+#: Names and usual wordings of licence notices by family (SPDX names without versions).
 TEMPLATES: dict[str, tuple[str, ...]] = {
-    "Apache": ("Licensed under the Apache License, Version 2.0.",
+    "Apache": ("Apache License", "Licensed under the Apache License, Version 2.0.",
                "Licensed under the Apache License, Version 2.0 (the \"License\"); you may not use this file except in compliance with the License.",
                "SPDX-License-Identifier: Apache-2.0"),
-    "MIT": ("Released under the MIT License.", "This project is licensed under the terms of the MIT license.",
+    "MIT": ("MIT License", "Released under the MIT License.", "This project is licensed under the terms of the MIT license.",
             "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files",
             "SPDX-License-Identifier: MIT"),
-    "GPL": ("This work is licensed under the GNU General Public License, version 3.",
+    "GPL": ("GNU General Public License", "This work is licensed under the GNU General Public License, version 3.",
             "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General Public License as published by the Free Software Foundation",
             "SPDX-License-Identifier: GPL-3.0-or-later"),
-    "LGPL": ("This library is licensed under the GNU Lesser General Public License, version 2.1.",
+    "LGPL": ("GNU Lesser General Public License", "This library is licensed under the GNU Lesser General Public License, version 2.1.",
              "you can redistribute it and/or modify it under the terms of the GNU Lesser General Public License",
              "SPDX-License-Identifier: LGPL-2.1-or-later"),
-    "AGPL": ("This program is licensed under the GNU Affero General Public License, version 3.",
+    "AGPL": ("GNU Affero General Public License",
+             "This program is licensed under the GNU Affero General Public License, version 3.",
+             "This program is free software: you can redistribute it and/or modify it under the terms of the GNU Affero General Public License as published by the Free Software Foundation",
              "SPDX-License-Identifier: AGPL-3.0-only"),
-    "BSD": ("Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met",
+    "BSD": ("BSD License", "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met",
             "Use of this source code is governed by a BSD-style license that can be found in the LICENSE file.",
             "Released under the BSD 3-Clause License.", "SPDX-License-Identifier: BSD-3-Clause"),
-    "MPL": ("This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.",
+    "MPL": ("Mozilla Public License", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.",
             "SPDX-License-Identifier: MPL-2.0"),
     "CC-BY": ("Licensed under CC BY 4.0.", "This work is licensed under a Creative Commons Attribution 4.0 International License."),
     "CC-BY-SA": ("Licensed under CC BY-SA 4.0.",
@@ -48,6 +52,12 @@ TEMPLATES: dict[str, tuple[str, ...]] = {
                  "This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 International License."),
     "CC0": ("This work is dedicated to the public domain under CC0 1.0 Universal.",
             "This is free and unencumbered software released into the public domain."),
+    "ISC": ("ISC License", "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted",
+            "SPDX-License-Identifier: ISC"),
+    "EPL": ("Eclipse Public License",
+            "This program and the accompanying materials are made available under the terms of the Eclipse Public License 2.0",
+            "SPDX-License-Identifier: EPL-2.0"),
+    "BSL": ("Boost Software License", "Distributed under the Boost Software License, Version 1.0.", "SPDX-License-Identifier: BSL-1.0"),
 }
 UNKNOWN = "unknown"
 CLASSES = (UNKNOWN, *TEMPLATES)
@@ -56,6 +66,8 @@ BITS = 16
 WINDOW = 60
 #: Words read before and after a line break, so that short notices too fill much of a window.
 REACHES = (6, 12, 20, 30)
+#: Text with this share of a template's word pairs may be part of a notice: no example of other text.
+RESEMBLING = 0.25
 _TOKEN = re.compile(r"\w+|\n")
 _WORD = re.compile(r"\w+")
 
@@ -107,19 +119,27 @@ def template_similarity(family: str, words: list[str]) -> float:
     return max(len(template & pairs) / len(template) for template in _PAIRS[family])
 
 
-def _matching_part(family: str, words: list[str]) -> tuple[int, int]:
-    """From the first to the last (exclusive) word that the words share with the most similar template."""
+def _matching_part(family: str, words: list[str], least_similarity: float) -> tuple[int, int, int, float] | None:
+    """Number of pairs shared with the longest template that the words confirm, the part that holds them, similarity."""
     pairs = list(zip(words, words[1:]))
-    template = max(_PAIRS[family], key=lambda t: len(t.intersection(pairs)) / len(t))
-    shared = [i for i, pair in enumerate(pairs) if pair in template]
-    return shared[0], shared[-1] + 2
+    held = set(pairs)
+    confirmed = [(len(t & held), len(t & held) / len(t), i) for i, t in enumerate(_PAIRS[family])
+                 if len(t & held) >= least_similarity * len(t)]
+    if not confirmed:
+        return None
+    shared, similarity, number = max(confirmed)
+    places = [i for i, pair in enumerate(pairs) if pair in _PAIRS[family][number]]
+    return shared, places[0], places[-1] + 2, similarity
+
+
+#: Family, start and end in code points, probability, similarity to a template.
+Notice = tuple[str, int, int, float, float]
 
 
 @dataclass(frozen=True)
 class LicenceModel:
     weights: np.ndarray
     bias: np.ndarray
-    least_probability: float = 0.5
     least_similarity: float = 0.75
 
     def probabilities(self, hashes: np.ndarray, windows: list[tuple[int, int]]) -> np.ndarray:
@@ -135,52 +155,52 @@ class LicenceModel:
         chance = np.exp(scores - scores.max(axis=1, keepdims=True))
         return chance / chance.sum(axis=1, keepdims=True)
 
-    def find(self, text: str | None) -> list[tuple[str, int, int, float, float]]:
-        """(family, start, end, probability, similarity) of each notice, places in code points."""
+    def find(self, text: str | None) -> tuple[list[Notice], np.ndarray]:
+        """The notices in a text, and how likely each window that resembles none was taken for one."""
         low = (text or "").lower()
         tokens = _TOKEN.findall(low)
         words = [t for t in tokens if t != "\n"]
         if not words:
-            return []
-        hashes = word_hashes(words)
+            return [], np.empty(0)
         breaks = np.flatnonzero(np.fromiter((t == "\n" for t in tokens), bool, len(tokens)))
         ends = np.append(breaks - np.arange(len(breaks)), len(words))
-        found: list[tuple[str, int, int, float, float]] = []
-        for family, start, end, chance, similarity in self._confirmed(words, hashes, _windows(ends)):
-            if found and found[-1][0] == family and found[-1][2] > start:  # overlapping windows
-                last = found.pop()
-                start, chance, similarity = last[1], max(last[3], chance), max(last[4], similarity)
-            found.append((family, start, end, chance, similarity))
-        wrapped = []
-        for family, start, end, chance, similarity in self._confirmed(words, hashes, _wrapped_windows(ends)):
-            first, last = _matching_part(family, words[start:end])
-            wrapped.append((family, start + first, start + last, chance, similarity))
-        # The most similar windows first; the others around the same notice overlap with them.
-        taken = np.zeros(len(words), bool)
-        for _, start, end, _, _ in found:
-            taken[start:end] = True
-        for notice in sorted(wrapped, key=lambda w: (-w[4], -w[3], w[1])):
-            if not taken[notice[1]:notice[2]].any():
-                taken[notice[1]:notice[2]] = True
-                found.append(notice)
-        if not found:
-            return []
+        windows = _windows(ends) + _wrapped_windows(ends)
+        chances = self.probabilities(word_hashes(words), windows)
+        likeliest, chance = chances.argmax(axis=1), chances[:, 1:].max(axis=1)
+        found, resembling = [], np.zeros(len(windows), bool)
+        for i in np.flatnonzero(likeliest > 0).tolist():
+            (start, end), family = windows[i], CLASSES[likeliest[i]]
+            part = _matching_part(family, words[start:end], self.least_similarity)
+            if part:
+                shared, first, last, similarity = part
+                found.append((-shared, -similarity, start + first, start + last, family, float(chance[i])))
+            else:
+                resembling[i] = template_similarity(family, words[start:end]) >= RESEMBLING
+        # The longest match first; other windows around the same notice only tell how likely it is.
+        owner, notices = np.full(len(words), -1), []
+        for _, similarity, start, end, family, probability in sorted(found):
+            owners = np.unique(owner[start:end]).tolist()
+            if owners == [-1]:
+                owner[start:end] = len(notices)
+                notices.append([start, end, family, probability, -similarity])
+            for known in owners:
+                if known >= 0 and notices[known][2] == family:
+                    notices[known][3] = max(notices[known][3], probability)
+        taken = np.append(0, np.cumsum(owner >= 0))
+        start, end = np.array(windows).T
+        plain = chance[(taken[end] == taken[start]) & ~resembling]
+        if not notices:
+            return [], plain
+        merged: list[list] = []
+        for notice in sorted(notices):
+            last = merged[-1] if merged else None
+            if last and last[2] == notice[2] and notice[0] - last[1] < WINDOW:
+                last[1], last[3], last[4] = notice[1], max(last[3], notice[3]), max(last[4], notice[4])
+            else:
+                merged.append(notice)
         places = [m.span() for m in _WORD.finditer(text if len(text) == len(low) else low)]
-        return [(family, places[start][0], places[end - 1][1], chance, similarity)
-                for family, start, end, chance, similarity in sorted(found, key=lambda n: n[1:3])]
-
-    def _confirmed(self, words: list[str], hashes: np.ndarray, windows: list[tuple[int, int]]
-                   ) -> Iterator[tuple[str, int, int, float, float]]:
-        """(family, first word, end, probability, similarity) of the windows that hold a notice."""
-        if not windows:
-            return
-        chances = self.probabilities(hashes, windows)
-        best = chances.argmax(axis=1)
-        for i in np.flatnonzero((best > 0) & (chances.max(axis=1) >= self.least_probability)):
-            (start, end), family = windows[i], CLASSES[best[i]]
-            similarity = template_similarity(family, words[start:end])
-            if similarity >= self.least_similarity:
-                yield family, start, end, float(chances[i].max()), similarity
+        return [(family, places[start][0], places[end - 1][1], probability, similarity)
+                for start, end, family, probability, similarity in merged], plain
 
 
 def _examples(paragraphs: list[list[str]], rng: np.random.Generator, variants: int):
@@ -189,7 +209,7 @@ def _examples(paragraphs: list[list[str]], rng: np.random.Generator, variants: i
         for template in TEMPLATES[family]:
             words = re.findall(r"\w+", template.lower())
             for _ in range(variants):
-                kept = [w for w in words if rng.random() > 0.08]
+                kept = [w for w in words if len(words) < 5 or rng.random() > 0.08]
                 around = paragraphs[rng.integers(len(paragraphs))][:rng.integers(0, 12)] if paragraphs else []
                 yield (around + kept if rng.random() < 0.5 else kept + around) or words, number
     for words in paragraphs:
@@ -197,14 +217,15 @@ def _examples(paragraphs: list[list[str]], rng: np.random.Generator, variants: i
 
 
 def learn_licences(docs: DataFrame, *, sample_documents: int = 600, variants: int = 60, epochs: int = 4,
-                   false_alarms: float = 0.001, seed: int = 11) -> LicenceModel:
-    """Train on the templates and on lines of at most ``sample_documents`` documents, first in hash order.
+                   seed: int = 11) -> LicenceModel:
+    """Train on the templates and on lines of at most ``sample_documents`` ids, first in hash order.
 
-    Lines that match a template, alone or with their neighbours, are left out of the unknown class.  A
-    fifth of the lines is held out to set the least probability: at most a share of ``false_alarms`` of them reaches it.
+    Lines that match a template, alone or with their neighbours, are left out of the unknown class.
     """
     texts = docs.select("doc_id", "text").where(F.col("text").isNotNull())
-    chosen = texts.orderBy(F.xxhash64("doc_id"), "doc_id").limit(sample_documents).select("text").toArrow()
+    ids = (texts.select(F.col("doc_id").alias("_id")).distinct().orderBy(F.xxhash64("_id"), "_id").limit(sample_documents))
+    chosen = (texts.join(ids, F.col("doc_id").eqNullSafe(F.col("_id")), "left_semi")
+              .orderBy("doc_id", F.xxhash64("text")).select("text").toArrow())
     paragraphs = []
     for text in chosen["text"].to_pylist():
         lines = [[], *(_WORD.findall(line) for line in text.lower().split("\n")), []]
@@ -213,9 +234,8 @@ def learn_licences(docs: DataFrame, *, sample_documents: int = 600, variants: in
             if line and all(template_similarity(f, near) < 0.5 for f in TEMPLATES):
                 paragraphs.append(line[:WINDOW])
     rng = np.random.default_rng(seed)
-    held_out, known = paragraphs[::5], [p for i, p in enumerate(paragraphs) if i % 5]
     prepared = []
-    for words, label in _examples(known, rng, variants):
+    for words, label in _examples(paragraphs, rng, variants):
         numbers = np.concatenate(_features(word_hashes(words)))
         prepared.append((numbers, label))
     weights, bias = np.zeros((2**BITS, len(CLASSES)), np.float32), np.zeros(len(CLASSES))
@@ -231,27 +251,56 @@ def learn_licences(docs: DataFrame, *, sample_documents: int = 600, variants: in
             squares[numbers] += (error @ error) * value**2
             weights[numbers] -= (error * value)[None, :] / np.sqrt(squares[numbers])[:, None] * 0.5
             bias -= 0.01 * error
-    model = LicenceModel(weights, bias)
-    doubts = sorted((1 - float(model.probabilities(h, [(0, len(h))])[0, 0]) for h in map(word_hashes, held_out)), reverse=True)
-    limit = doubts[int(len(doubts) * false_alarms)] if doubts else 0.0
-    return LicenceModel(weights, bias, min(0.95, max(0.5, limit)))
+    return LicenceModel(weights, bias)
+
+
+def _step(probability: np.ndarray) -> np.ndarray:
+    """Tenths of log odds, so that probabilities close to 1 are told apart."""
+    safe = np.clip(probability, 1e-9, 1 - 1e-9)
+    return np.floor(10 * np.log(safe / (1 - safe))).astype(np.int64)
 
 
-def find_licences(docs: DataFrame, model: LicenceModel) -> DataFrame:
+def least_probability(windows: dict[int, int], false_alarms: float) -> float:
+    """The probability that at most a share of ``false_alarms`` of the windows reaches, given their number per step."""
+    allowed = false_alarms * sum(windows.values())
+    for step in sorted(windows, reverse=True):
+        allowed -= windows[step]
+        if allowed < 0:
+            return float(1 / (1 + np.exp(-(step + 1) / 10)))
+    return 0.0
+
+
+def find_licences(docs: DataFrame, model: LicenceModel, *, false_alarms: float = 0.001) -> DataFrame:
     """``doc_id, family, start, end, probability, similarity``, one row per licence notice.
 
-    Whole texts are read; null and empty texts have no notices.  A notice that stands twice is reported
-    twice, and so are the notices of repeated rows.
+    Whole texts are read; null and empty texts have no notices.  Mentions of one family with fewer than
+    ``WINDOW`` words between them are one notice; the notices of repeated rows are repeated.  A notice must
+    be likelier than ``unknown``, and so likely that at most a share of ``false_alarms`` of all windows that
+    resemble no notice, in all documents, is taken for one.
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)
-    kinds = (pa.int64(), pa.string(), pa.int32(), pa.int32(), pa.float64(), pa.float64())
-    names = ["doc_id", "family", "start", "end", "probability", "similarity"]
+    kinds = (pa.int64(), pa.string(), pa.int32(), pa.int32(), pa.float64(), pa.float64(), pa.int64(), pa.int64())
+    names = ["doc_id", "family", "start", "end", "probability", "similarity", "step", "windows"]
+
+    def rows_of(rows: list[tuple]) -> pa.RecordBatch:
+        return pa.RecordBatch.from_arrays([pa.array([r[i] for r in rows], kind) for i, kind in enumerate(kinds)], names=names)
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        steps: Counter[int] = Counter()
         for batch in small_slices(batches):
-            rows = [(doc, *notice) for doc, text in zip(batch["doc_id"].to_pylist(), batch["text"].to_pylist())
-                    for notice in shared.value.find(text)]
-            yield pa.RecordBatch.from_arrays([pa.array([r[i] for r in rows], kind) for i, kind in enumerate(kinds)], names=names)
-
-    return docs.select("doc_id", "text").mapInArrow(
-        find, "doc_id long, family string, start int, end int, probability double, similarity double")
+            rows = []
+            for doc, text in zip(batch["doc_id"].to_pylist(), batch["text"].to_pylist()):
+                notices, plain = shared.value.find(text)
+                rows += [(doc, *notice, None, None) for notice in notices]
+                values, counts = np.unique(_step(plain), return_counts=True)
+                steps.update(dict(zip(values.tolist(), counts.tolist())))
+            yield rows_of(rows)
+        yield rows_of([(None,) * 6 + item for item in steps.items()])
+
+    found = stage(docs.select("doc_id", "text").mapInArrow(
+        find, "doc_id long, family string, start int, end int, probability double, similarity double, step long, windows long"),
+        "licence-notices")
+    # A few hundred steps at most.
+    windows = dict(map(tuple, found.where("step is not null").groupBy("step").agg(F.sum("windows")).collect()))
+    return (found.where(F.col("step").isNull() & (F.col("probability") >= least_probability(windows, false_alarms)))
+            .drop("step", "windows"))
