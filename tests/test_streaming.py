@@ -13,8 +13,9 @@ from dwell.operators import analytics as A
 from dwell.operators.ingest import dlq_positions
 from dwell.operators.rollups import densify_daily, usage_daily
 from dwell.operators.sessions import sessionize
+from dwell.plans import stream_jobs
 from dwell.plans.load import load_log
-from dwell.schemas import ENVELOPE, RAW_COLUMNS, RAW_EVENT, SESSION, SESSION_COLUMNS
+from dwell.schemas import ENVELOPE, RAW_COLUMNS, RAW_EVENT, SESSION, SESSION_COLUMNS, TABLE_SCHEMAS
 from dwell.sources.store import DeadLetterStore, EventStore
 from dwell.sources.tables import read_table
 from dwell.streaming.ingest import ingest_stream
@@ -139,3 +140,31 @@ def test_live_metrics_and_alerts_equal_batch(spark, sf001, work):
                 .select("device_id", "app", "local_date", "usage_us", "score"))
     got = alerts.alerts().select(flagged.columns)
     assert sorted(got.collect()) == sorted(flagged.collect())
+
+
+@pytest.fixture()
+def landed(spark, work):
+    """A data folder whose tables are one file per device, each over the same ten days."""
+    start, devices = dt.datetime(2026, 7, 1, 8), ["desk", "phone", "tablet"]
+    for name in ("app_events", "usage_log", "dlq_records"):
+        path = os.path.join(work, "data", f"{name}.parquet")
+        spark.createDataFrame([], TABLE_SCHEMAS[name]).coalesce(1).write.parquet(path)
+        for partition, device in enumerate(devices):
+            times = [start + dt.timedelta(days=day, minutes=10 * part) for day in range(10) for part in range(2)]
+            if name == "app_events":
+                rows = [(f"{device}-{i}", t, t, ("OPEN", "CLOSE")[i % 2], "reader", "test", device, partition, i, t)
+                        for i, t in enumerate(times)]
+            elif name == "usage_log":  # payloads are left out: these records are counted or dead-lettered
+                rows = [(device.encode(), None, "log", partition, i, t) for i, t in enumerate(times)]
+            else:
+                continue
+            spark.createDataFrame(rows, TABLE_SCHEMAS[name]).coalesce(1).write.mode("append").parquet(path)
+    return os.path.join(work, "data")
+
+
+@pytest.mark.parametrize("job", ["anomaly_alerts_stream"])
+def test_small_files_share_a_micro_batch(spark, work, landed, monkeypatch, job):
+    run = os.path.join(work, "run")
+    monkeypatch.setattr(stream_jobs, "new_run_dir", lambda *_: run)
+    getattr(stream_jobs, job)(spark, landed).collect()
+    assert [f for f in os.listdir(os.path.join(run, "checkpoint", "commits")) if f.isdigit()] == ["0"]
