@@ -162,7 +162,7 @@ def landed(spark, work):
     return os.path.join(work, "data")
 
 
-@pytest.mark.parametrize("job", ["anomaly_alerts_stream", "live_metrics"])
+@pytest.mark.parametrize("job", ["anomaly_alerts_stream", "live_metrics", "ingest_usage_stream"])
 def test_small_files_share_a_micro_batch(spark, work, landed, monkeypatch, job):
     run = os.path.join(work, "run")
     monkeypatch.setattr(stream_jobs, "new_run_dir", lambda *_: run)
