@@ -168,3 +168,10 @@ def test_small_files_share_a_micro_batch(spark, work, landed, monkeypatch, job):
     monkeypatch.setattr(stream_jobs, "new_run_dir", lambda *_: run)
     getattr(stream_jobs, job)(spark, landed).collect()
     assert [f for f in os.listdir(os.path.join(run, "checkpoint", "commits")) if f.isdigit()] == ["0"]
+
+
+def test_sessions_of_files_that_overlap_in_time(spark, landed):
+    """Which file a row lies in says nothing about when it arrived, so no row is too late for that."""
+    want = sessionize(read_table(spark, landed, "app_events"))
+    assert want.count() == 30
+    assert sorted(stream_jobs.sessionize_stream(spark, landed).collect()) == sorted(want.collect())
