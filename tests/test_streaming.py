@@ -175,3 +175,9 @@ def test_sessions_of_files_that_overlap_in_time(spark, landed):
     want = sessionize(read_table(spark, landed, "app_events"))
     assert want.count() == 30
     assert sorted(stream_jobs.sessionize_stream(spark, landed).collect()) == sorted(want.collect())
+
+
+def test_counts_of_files_that_overlap_in_time(spark, landed):
+    counts = stream_jobs.throughput_stream(spark, landed)
+    # 20 times of 3 records, each in the 5 windows that hold it.
+    assert counts.agg(F.count("records"), F.sum("records")).first() == (100, 300)
