@@ -181,3 +181,8 @@ def test_counts_of_files_that_overlap_in_time(spark, landed):
     counts = stream_jobs.throughput_stream(spark, landed)
     # 20 times of 3 records, each in the 5 windows that hold it.
     assert counts.agg(F.count("records"), F.sum("records")).first() == (100, 300)
+
+
+def test_rollups_of_files_that_overlap_in_time(spark, landed):
+    want = usage_daily(sessionize(read_table(spark, landed, "app_events")))
+    assert sorted(stream_jobs.rollups_stream(spark, landed).select(want.columns).collect()) == sorted(want.collect())
