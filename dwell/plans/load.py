@@ -16,7 +16,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from dwell.config import new_run_dir
+from dwell.config import kept
 from dwell.operators import ingest
 from dwell.schemas import DEAD_LETTER_COLUMNS, RAW_COLUMNS
 from dwell.sources.store import DeadLetterStore, EventStore
@@ -39,9 +39,7 @@ def checked_once(envelopes: DataFrame, profile: str = "contract") -> DataFrame:
     failed = ~F.col("valid")
     rows = checked.select(*ingest.RECORD_ID, "timestamp", *[F.when(failed, F.col(c)).alias(c) for c in ("key", "value")],
                           "valid", "reason", "violations", *ingest.EVENT_FIELDS)
-    path = new_run_dir(envelopes.sparkSession, "checked")
-    rows.write.parquet(path)
-    return envelopes.sparkSession.read.schema(rows.schema).parquet(path)
+    return kept(rows, "checked")
 
 
 def dead_letter_rows(checked: DataFrame, dead: DeadLetterStore | None,
@@ -76,13 +74,13 @@ def load_log(envelopes: DataFrame, store: EventStore, dead: DeadLetterStore,
             dead.read().select(*ingest.RECORD_ID), ingest.RECORD_ID, "left_anti")), attempts)
     # First arrivals are materialised once; only the stored identities of their
     # dates (at most one per day of history) are then compared.
-    firsts = ingest.first_records(checked).checkpoint(eager=True)
+    firsts = kept(ingest.first_records(checked), "firsts")
     first, last, dates = firsts.agg(F.min(F.unix_micros("occurred_at")), F.max(F.unix_micros("occurred_at")),
                                     F.collect_set(F.to_date("occurred_at"))).first()
     if first is None:
         return ingest.to_raw_rows(firsts, clock)
     # Materialise before appending to the table the anti-join read.
-    added = ingest.to_raw_rows(ingest.new_events(firsts, store.identities_between(first, last, dates)), clock).checkpoint(eager=True)
+    added = kept(ingest.to_raw_rows(ingest.new_events(firsts, store.identities_between(first, last, dates)), clock), "added")
     if earlier_wins:
         store.put_earlier(ingest.to_raw_rows(firsts, clock), first, last)
     if not added.isEmpty():

@@ -9,9 +9,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
+from dwell.config import kept
 from dwell.functions.timeutil import date_lit, micros
 from dwell.operators.ingest import dlq_positions
-from dwell.operators.sessions import ACTIVE, KEY, sessionize
+from dwell.operators.sessions import ACTIVE, EVENT_COLUMNS, KEY, sessionize
 from dwell.plans.common import usage_log
 from dwell.plans.ingest_jobs import event_stores
 from dwell.plans.load import load_log
@@ -28,6 +29,14 @@ UNFINISHED = StructType([StructField("device_id", StringType()), StructField("ap
                          StructField("lo_us", LongType()), StructField("load", StringType())])
 
 
+def differences(old: DataFrame, new: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The rows only ``old`` has and those only ``new`` has, copies counted, from one comparison of both."""
+    both = old.withColumn("_n", F.lit(-1)).unionByName(new.withColumn("_n", F.lit(1)))
+    changed = kept(both.groupBy(*old.columns).agg(F.sum("_n").alias("_n")).filter("_n <> 0")
+                       .withColumn("_copy", F.explode(F.sequence(F.lit(1), F.abs("_n")))), "changed")
+    return tuple(changed.filter(side).select(*old.columns) for side in ("_n < 0", "_n > 0"))
+
+
 class UsageTables:
     """Sessions by covered date and rollups by date of an event store, below ``root``.
 
@@ -49,7 +58,7 @@ class UsageTables:
     def build(self) -> None:
         """Fill the empty tables from every stored event."""
         events = self.events.read()
-        sessions = sessionize(events, **self.rules).checkpoint(eager=True)
+        sessions = kept(sessionize(events, **self.rules), "sessions")
         self.sessions.append(sessions)
         write_rollups(sessions, self.root)
         latest = events.agg(F.max(F.unix_micros("occurred_at"))).first()[0]
@@ -103,14 +112,14 @@ class UsageTables:
             unfinished = self.spark.read.schema(UNFINISHED).parquet(self.open_path).filter(F.col("load") == before.load)
             bounds = bounds.unionByName(unfinished.drop("load")).groupBy(*KEY).agg(F.min("lo_us").alias("lo_us"))
         margin = micros(self.rules["timeout"]) + micros(self.rules["debounce"])
-        history = self.events.session_history(bounds, margin).checkpoint(eager=True)
-        fresh = sessionize(history, F.timestamp_micros(F.lit(as_of_us)), **self.rules).checkpoint(eager=True)
+        history = kept(self.events.session_history(bounds, margin).select(*EVENT_COLUMNS), "history")
+        fresh = kept(sessionize(history, F.timestamp_micros(F.lit(as_of_us)), **self.rules), "sessions")
 
         since = history.groupBy(*KEY).agg(F.min("occurred_at").alias("_since")).checkpoint(eager=True)
         earliest = since.agg(F.to_date(F.min("_since"))).first()[0]
         stored = (self.sessions.since(earliest).join(since, KEY)
-                      .filter(F.col("first_event_at") >= F.col("_since")).select(*SESSION_COLUMNS).checkpoint(eager=True))
-        gone, come = stored.exceptAll(fresh).checkpoint(eager=True), fresh.exceptAll(stored).checkpoint(eager=True)
+                      .filter(F.col("first_event_at") >= F.col("_since")).select(*SESSION_COLUMNS))
+        gone, come = differences(stored, fresh)
         dates = self.sessions.dates_of(gone.unionByName(come))
         touched = F.col("local_date").isin(*map(date_lit, dates)) if dates else F.lit(False)
         old = self.daily().filter(touched).checkpoint(eager=True)
