@@ -4,6 +4,8 @@ import datetime as dt
 
 import pytest
 
+from dwell.operators import analytics as A
+from dwell.operators.models import predict_busy_hours
 from dwell.plans.usage_tables import differences
 
 DAY = dt.date(2026, 7, 6)
@@ -22,6 +24,13 @@ def hours_and_days(spark):
             spark.createDataFrame([("phone", "reader", d) for d in days], "device_id string, app string, local_date date"))
 
 
+def test_busy_hours_shuffle_dates_not_hours(hours_and_days):
+    busy = predict_busy_hours(A.dense_hourly(*hours_and_days))
+    assert [(r.weekday, r.rank, r.local_hour) for r in busy.orderBy("weekday").collect()] == [(d, 1, 9) for d in range(1, 8)]
+    dense = plan(A.dense_hourly(*hours_and_days))
+    assert "Exchange" not in dense[:dense.index("Generate")] and "Join" not in dense
+
+
 def test_differences_count_copies(spark):
     old = spark.createDataFrame([("a", 1), ("b", None), ("b", None), ("c", 3)], "name string, n int")
     new = spark.createDataFrame([("a", 1), ("b", None), ("d", 4), ("d", 4)], "name string, n int")
