@@ -31,6 +31,13 @@ def test_busy_hours_shuffle_dates_not_hours(hours_and_days):
     assert "Exchange" not in dense[:dense.index("Generate")] and "Join" not in dense
 
 
+def test_spikes_shuffle_dates_not_hours(hours_and_days):
+    spikes = A.usage_spikes(*hours_and_days)
+    assert [(r.bucket_start, r.usage_us) for r in spikes.collect()] == [(dt.datetime(2026, 7, 26, 9), 1002)]
+    steps = plan(A.usage_spikes(*hours_and_days))
+    assert "Exchange" not in steps[:steps.index("Generate")]
+
+
 def test_differences_count_copies(spark):
     old = spark.createDataFrame([("a", 1), ("b", None), ("b", None), ("c", 3)], "name string, n int")
     new = spark.createDataFrame([("a", 1), ("b", None), ("d", 4), ("d", 4)], "name string, n int")
