@@ -6,6 +6,7 @@ import pytest
 
 from dwell.operators import analytics as A
 from dwell.operators.models import predict_busy_hours
+from dwell.operators.sessions import sessions_reaching
 from dwell.plans.usage_tables import differences
 
 DAY = dt.date(2026, 7, 6)
@@ -44,3 +45,13 @@ def test_differences_count_copies(spark):
     gone, come = differences(old, new)
     assert sorted(map(str, gone.collect())) == sorted(map(str, old.exceptAll(new).collect()))
     assert sorted(map(str, come.collect())) == sorted(map(str, new.exceptAll(old).collect()))
+
+
+def test_sessions_near_a_period_are_built_once(spark):
+    noon = dt.datetime.combine(DAY, dt.time(12))
+    rows = [(f"e{i}", noon + dt.timedelta(minutes=i), kind, "reader", "phone", 0, i) for i, kind in enumerate(("OPEN", "CLOSE"))]
+    events = spark.createDataFrame(rows, "event_id string, occurred_at timestamp, event_type string, app string, device_id string, "
+                                         "kafka_partition int, kafka_offset long")
+    sessions = sessions_reaching(events, str(DAY), str(DAY + dt.timedelta(days=1)))
+    assert "Aggregate" not in plan(sessions)
+    assert [(r.session_id, r.status) for r in sessions.collect()] == [("e0", "COMPLETED")]
