@@ -14,7 +14,7 @@ from dwell.operators import analytics as A, rollups, sessions as S
 from dwell.plans.common import app_events, stored_sessions
 from dwell.plans.ingest_jobs import stored_events_after_load
 from dwell.schemas import SESSION_COLUMNS
-from dwell.sources.store import read_rollup, read_sessions, replace_dates, write_partitioned
+from dwell.sources.store import clear_dates, read_rollup, read_sessions, replace_dates, write_partitioned, write_sorted
 
 DEFAULT_REBUILD_DATES = ("2026-09-20", "2026-09-23")
 
@@ -29,17 +29,19 @@ def write_rollups(sessions: DataFrame, root: str, tz: str = "UTC", dates: list[d
 
     With ``dates``, only those dates are written, in place of what is stored there.
     """
-    tables = {"usage_minute": rollups.usage_minute(sessions), "usage_hourly": rollups.usage_hourly(sessions, tz),
-              "usage_daily": rollups.usage_daily(sessions, tz)}
-    for name, rows in tables.items():
+    tables = {"usage_minute": rollups.usage_minute, "usage_hourly": lambda filed: rollups.usage_hourly(filed, tz),
+              "usage_daily": lambda filed: rollups.usage_daily(filed, tz)}
+    for name, rollup in tables.items():
         by, order = ("local_date", ["device_id", "app"]) if name == "usage_daily" else (
             "bucket_date", ["device_id", "app", "bucket_start"])
-        if by == "bucket_date":
-            rows = rows.withColumn(by, F.to_date("bucket_start"))
-        if dates is None:
-            write_partitioned(rows, os.path.join(root, name), by, order)
-        else:
-            replace_dates(rows, os.path.join(root, name), by, order, dates)
+        path, filed = os.path.join(root, name), rollups.filed_by_date(sessions, name, tz)
+        if dates is not None:
+            filed = filed.filter(F.col(by).isin(*map(date_lit, dates)))
+        rows = rollup(filed.repartitionByRange(by, "device_id", "app"))
+        write_sorted(rows, path, by, order, "append" if dates is None else "overwrite")
+        if dates is not None:
+            present = {row[0] for row in filed.select(by).distinct().collect()}
+            clear_dates(rows, path, by, [d for d in dates if d not in present])
 
 
 def sessionize(spark: SparkSession, data_dir: str) -> DataFrame:

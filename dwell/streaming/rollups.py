@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from dwell.plans.session_jobs import write_rollups
 from dwell.schemas import ROLLUPS, SESSION_COLUMNS
-from dwell.sources.store import SessionStore, _ensure_table, read_rollup
+from dwell.sources.store import SessionStore, _ensure_table, read_rollup, without_known
 from dwell.streaming.runner import run_batches
 
 
@@ -27,12 +27,11 @@ class RollupStream:
 
     def handle(self, batch: DataFrame, batch_id: int) -> None:
         identity = ["session_id", "first_event_at"]
-        batch = batch.select(*SESSION_COLUMNS).dropDuplicates(identity).checkpoint(eager=True)
+        batch = batch.select(*SESSION_COLUMNS)
         dates = self.sessions.dates_of(batch)
         if not dates:
             return
-        stored = self.sessions.since(dates[0], dates[-1]).select(*identity)
-        self.sessions.append(batch.join(stored, identity, "left_anti"))
+        self.sessions.append(without_known(batch, self.sessions.since(dates[0], dates[-1]), identity), once=True)
         write_rollups(self.sessions.on_dates(dates), self.root, tz=self.tz, dates=dates)
 
     def daily(self) -> DataFrame:

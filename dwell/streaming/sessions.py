@@ -19,38 +19,44 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, Row, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
+from dwell.config import kept
 from dwell.functions.timeutil import micros
-from dwell.operators.sessions import (ABANDONED, COMPLETED, KEY, SUPERSEDED, UNMATCHED_CLOSE,
+from dwell.operators.sessions import (ABANDONED, ACTIVE, COMPLETED, KEY, SUPERSEDED, UNMATCHED_CLOSE,
                                       sessionize)
 from dwell.schemas import RAW_COLUMNS, SESSION, SESSION_COLUMNS
-from dwell.sources.store import EventStore, _ensure_table
+from dwell.sources.store import EventStore, _ensure_table, without_known
 from dwell.streaming.runner import run_batches, table_exists
 
 #: Up to each batch: the last arrival, the latest event, and the latest event among earlier arrivals.
 PROGRESS = StructType([StructField(name, LongType()) for name in ("batch_id", "received_us", "max_us", "before_us")])
 
 
-def on_time(rows: DataFrame, lateness, seen: Row | None = None, cell="1m") -> DataFrame:
-    """``rows`` without those that occurred over ``lateness`` before the latest event received earlier.
+def late_times(rows: DataFrame, lateness, seen: Row | None = None, cell="1m") -> DataFrame:
+    """``received_at, occurred_at`` of ``rows`` that occurred over ``lateness`` before the latest event received earlier.
 
     ``seen`` (a row of ``PROGRESS``) stands for what came before ``rows``.  The running maximum is taken
     within ``cell`` of arrival time and carried over from cell to cell, so no window holds all rows.
     """
-    rows = (rows.withColumn("_t", F.unix_micros("occurred_at")).withColumn("_r", F.unix_micros("received_at"))
-                .withColumn("_cell", F.floor(F.col("_r") / F.lit(micros(cell)))))
-    cells = rows.groupBy("_cell").agg(F.max("_t").alias("_most")).select(
+    times = rows.select("received_at", "occurred_at", F.unix_micros("occurred_at").alias("_t"), F.unix_micros("received_at").alias("_r"))
+    times = times.withColumn("_cell", F.floor(F.col("_r") / F.lit(micros(cell))))
+    cells = times.groupBy("_cell").agg(F.max("_t").alias("_most")).select(
         "_cell", F.max("_most").over(Window.orderBy("_cell").rowsBetween(Window.unboundedPreceding, -1)).alias("_cells_before"))
     within = Window.partitionBy("_cell").orderBy("_r").rangeBetween(Window.unboundedPreceding, -1)
     carried = F.lit(None).cast("long") if seen is None else (
         F.when(F.col("_r") > seen.received_us, F.lit(seen.max_us)).otherwise(F.lit(seen.before_us).cast("long")))
     latest = F.greatest("_before", "_cells_before", carried)
-    return (rows.withColumn("_before", F.max("_t").over(within)).join(cells, "_cell")
-                .filter(latest.isNull() | (F.col("_t") >= latest - F.lit(micros(lateness))))
-                .drop("_t", "_r", "_cell", "_before", "_cells_before"))
+    late = (times.withColumn("_before", F.max("_t").over(within)).join(cells, "_cell")
+                 .filter(F.col("_t") < latest - F.lit(micros(lateness)))
+                 .select("received_at", "occurred_at").distinct())
+    return kept(late, "late")
+
+
+def without(rows: DataFrame, late: DataFrame) -> DataFrame:
+    return rows.join(late, ["received_at", "occurred_at"], "left_anti").select(*rows.columns)
 
 
 class SessionStream:
@@ -100,14 +106,15 @@ class SessionStream:
         return opened.filter(F.col("batch_id") == latest).select(*KEY, "resume_us")
 
     # -- one micro-batch ------------------------------------------------------
-    def _final(self, sessions: DataFrame, watermark_us: int | None) -> DataFrame:
+    def _final(self, watermark_us: int | None) -> Column:
+        """Whether a session can no longer change."""
         if watermark_us is None:
-            return sessions.filter(F.col("status") != "ACTIVE")
+            return F.col("status") != ACTIVE
         wm = F.lit(watermark_us)
         ended = F.col("status").isin(COMPLETED, UNMATCHED_CLOSE) & (F.col("last_event_us") < wm)
         superseded = (F.col("status") == SUPERSEDED) & (F.col("next_group_us") < wm)
         abandoned = (F.col("status") == ABANDONED) & (F.col("last_event_us") + F.lit(self.timeout_us) < wm)
-        return sessions.filter(ended | superseded | abandoned)
+        return F.coalesce(ended | superseded | abandoned, F.lit(False))
 
     def _emit(self, bounds: DataFrame, as_of_us: int, watermark_us: int | None, batch_id: int) -> None:
         """Sessionize each key of ``bounds`` from its ``resume_us`` on and emit what is final.
@@ -117,7 +124,7 @@ class SessionStream:
         context, since an older event cannot join a session starting there.
         """
         margin = self.timeout_us + micros(self.debounce)
-        bounds = bounds.groupBy(*KEY).agg(F.min("resume_us").alias("resume_us")).checkpoint(eager=True)
+        bounds = kept(bounds.groupBy(*KEY).agg(F.min("resume_us").alias("resume_us")), "bounds")
         low = bounds.agg(F.min("resume_us")).first()[0]
         if low is None:
             return
@@ -129,29 +136,30 @@ class SessionStream:
                               timeout=self.timeout, keep_extent=True)
         sessions = (sessions.join(bounds, KEY)
                             .filter(F.unix_micros("first_event_at") >= F.col("resume_us"))
-                            .drop("resume_us").checkpoint(eager=True))
-        final = self._final(sessions, watermark_us)
-        new = final.select(*SESSION_COLUMNS).join(self.emitted().select("session_id", "first_event_at"),
-                                                  ["session_id", "first_event_at"], "left_anti")
+                            .withColumn("final", self._final(watermark_us)).drop("resume_us"))
+        new = without_known(sessions.filter("final").select(*SESSION_COLUMNS),
+                            self.emitted().filter(F.col("first_event_at") >= F.timestamp_micros(F.lit(low))),
+                            ["session_id", "first_event_at"])
         new.write.mode("append").parquet(self.sessions_path)
-        unfinished = sessions.join(final.select("session_id", "first_event_at"),
-                                   ["session_id", "first_event_at"], "left_anti")
+        unfinished = sessions.filter("not final")
         (unfinished.groupBy(*KEY).agg(F.min(F.unix_micros("first_event_at")).alias("resume_us"))
                    .withColumn("batch_id", F.lit(batch_id))
                    .write.mode("overwrite").parquet(os.path.join(self.open_path, f"batch_id={batch_id}")))
 
     def handle(self, batch: DataFrame, batch_id: int) -> None:
         seen = self._seen(batch_id)
-        batch = batch.select(*RAW_COLUMNS).checkpoint(eager=True)
-        now = self._advance(batch, batch_id, seen)
+        # Who was active when is asked several times: keep these columns, which are a small part of the rows.
+        times = kept(batch.select("received_at", "occurred_at", *KEY), "times")
+        now = self._advance(times, batch_id, seen)
         if now is None:
             return
-        rows = on_time(batch, self.lateness, seen).checkpoint(eager=True)
-        first, last = rows.agg(F.min(F.unix_micros("occurred_at")), F.max(F.unix_micros("occurred_at"))).first()
+        late = late_times(times, self.lateness, seen)
+        occurred = F.unix_micros("occurred_at")
+        keys = kept(without(times, late).groupBy(*KEY).agg(F.min(occurred).alias("resume_us"), F.max(occurred).alias("last_us")), "keys")
+        first, last = keys.agg(F.min("resume_us"), F.max("last_us")).first()
         if first is not None:
-            known = self.events.identities_between(first, last)
-            self.events.append(rows.join(known, ["event_id", "occurred_at"], "left_anti"))
-        bounds = rows.groupBy(*KEY).agg(F.min(F.unix_micros("occurred_at")).alias("resume_us"))
+            self.events.append(without_known(without(batch.select(*RAW_COLUMNS), late), self.events.identities_between(first, last), ["event_id", "occurred_at"]))
+        bounds = keys.drop("last_us")
         still_open = self._open_keys(batch_id)
         if still_open is not None:
             bounds = bounds.unionByName(still_open)

@@ -6,6 +6,7 @@ import pytest
 
 from dwell.operators import analytics as A
 from dwell.operators.models import predict_busy_hours
+from dwell.operators.rollups import filed_by_date, usage_daily, usage_hourly, usage_minute
 from dwell.operators.sessions import sessions_reaching
 from dwell.plans.usage_tables import differences
 
@@ -55,3 +56,18 @@ def test_sessions_near_a_period_are_built_once(spark):
     sessions = sessions_reaching(events, str(DAY), str(DAY + dt.timedelta(days=1)))
     assert "Aggregate" not in plan(sessions)
     assert [(r.session_id, r.status) for r in sessions.collect()] == [("e0", "COMPLETED")]
+
+
+@pytest.mark.parametrize("tz", ["UTC", "Asia/Kolkata"])
+def test_rollups_shuffle_sessions_not_minutes(spark, tz):
+    midnight = dt.datetime.combine(DAY, dt.time())
+    spans = [(-10, 10), (-3000, 35), (20, 20), (29, 31), (1439, 1441), (1, 1440)]
+    rows = [("phone", "reader", midnight + dt.timedelta(minutes=a), midnight + dt.timedelta(minutes=b), (b - a) * 60_000_000, "COMPLETED")
+            for a, b in spans] + [("phone", "reader", midnight, None, None, "ABANDONED")]
+    sessions = spark.createDataFrame(rows, "device_id string, app string, started_at timestamp, ended_at timestamp, duration_us long, status string")
+    for name, date, rollup in (("usage_minute", "bucket_date", usage_minute), ("usage_hourly", "bucket_date", lambda s: usage_hourly(s, tz)),
+                               ("usage_daily", "local_date", lambda s: usage_daily(s, tz))):
+        spread = rollup(filed_by_date(sessions, name, tz).repartitionByRange(date, "device_id", "app"))
+        want = rollup(sessions)
+        assert sorted(map(str, spread.select(want.columns).collect())) == sorted(map(str, want.collect()))
+        assert plan(spread).count("Exchange") == 1
