@@ -9,6 +9,7 @@ from dwell.operators.models import predict_busy_hours
 from dwell.operators.rollups import filed_by_date, usage_daily, usage_hourly, usage_minute
 from dwell.operators.sessions import sessions_reaching
 from dwell.plans.usage_tables import differences
+from dwell.sources.store import without_known
 
 DAY = dt.date(2026, 7, 6)
 
@@ -71,3 +72,9 @@ def test_rollups_shuffle_sessions_not_minutes(spark, tz):
         want = rollup(sessions)
         assert sorted(map(str, spread.select(want.columns).collect())) == sorted(map(str, want.collect()))
         assert plan(spread).count("Exchange") == 1
+
+
+def test_rows_are_not_shuffled_when_nothing_is_stored(spark):
+    rows = spark.createDataFrame([("a", 1, "x"), ("b", 2, "y")], "event_id string, n int, app string")
+    assert "Exchange" not in plan(without_known(rows, rows.limit(0), ["event_id", "n"]))
+    assert [tuple(r) for r in without_known(rows, rows.limit(1), ["event_id", "n"]).collect()] == [("b", 2, "y")]
