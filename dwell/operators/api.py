@@ -19,14 +19,12 @@ JSON_TIMESTAMP_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSS'Z'"
 
 def admit(requests: DataFrame) -> DataFrame:
     """Requests with ``status`` and, when accepted, the typed event fields."""
-    rec = C.check_payload(F.col("body"), None, "contract")
     media = F.lower(F.trim(F.split(F.col("content_type"), ";").getItem(0)))
     status = (F.when(~F.col("token_ok"), F.lit(401))
                .when(F.col("content_type").isNull() | (media != "application/json"), F.lit(415))
                .when(~F.col("valid"), F.lit(400))
                .otherwise(F.lit(202)))
-    # Checked once per request (see ``check_records``).
-    out = requests.select(*requests.columns, F.inline(F.array(rec))).withColumn("status", status)
+    out = C.with_checks(requests, F.col("body")).withColumn("status", status)
     return out.select("request_id", "received_at", "status", *C.EVENT_FIELD_NAMES)
 
 

@@ -74,15 +74,16 @@ def load_log(envelopes: DataFrame, store: EventStore, dead: DeadLetterStore,
             dead.read().select(*ingest.RECORD_ID), ingest.RECORD_ID, "left_anti")), attempts)
     # First arrivals are materialised once; only the stored identities of their
     # dates (at most one per day of history) are then compared.
-    firsts = kept(ingest.first_records(checked), "firsts")
+    firsts = kept(ingest.to_raw_rows(ingest.first_records(checked), clock), "firsts")
     first, last, dates = firsts.agg(F.min(F.unix_micros("occurred_at")), F.max(F.unix_micros("occurred_at")),
                                     F.collect_set(F.to_date("occurred_at"))).first()
     if first is None:
-        return ingest.to_raw_rows(firsts, clock)
-    # Materialise before appending to the table the anti-join read.
-    added = kept(ingest.to_raw_rows(ingest.new_events(firsts, store.identities_between(first, last, dates)), clock), "added")
+        return firsts
+    held = store.identities_between(first, last, dates)
+    # Materialise before appending to the table the anti-join read; with nothing to compare, all are new.
+    added = firsts if held.isEmpty() else kept(ingest.new_events(firsts, held), "added")
     if earlier_wins:
-        store.put_earlier(ingest.to_raw_rows(firsts, clock), first, last)
+        store.put_earlier(firsts, first, last)
     if not added.isEmpty():
         if before_append:
             before_append(added.select(*RAW_COLUMNS))

@@ -1,6 +1,7 @@
 """The event contract: hand-worked cases and a brute-force comparison on the log."""
 
 import json
+import re
 
 import pytest
 
@@ -108,3 +109,13 @@ def test_decode_keeps_bytes_and_exact_text(spark):
     out = ingest.decode_events(spark.createDataFrame(rows, ENVELOPE)).first()
     assert out.app == "Instagram " and out.parsed and out.key_text == "laptop-study"
     assert bytes(out.value) == with_(app="Instagram ").encode()
+
+
+def test_check_is_compiled(spark, sf001, capsys):
+    checked = ingest.check_records(read_table(spark, sf001, "usage_log"))
+    capsys.readouterr()
+    checked.explain("codegen")
+    code = capsys.readouterr().out
+    assert "Generate inline" in code and "lambda" not in code.lower()
+    # The JVM never compiles larger methods.
+    assert max(map(int, re.findall(r"maxMethodCodeSize:(\d+)", code))) < 8000
